@@ -5,13 +5,14 @@ when it is exactly one JSON value under strict rules: double-quoted names and
 strings, no NaN or Infinity literals, no single quotes, and nothing but JSON
 whitespace around the value. Spark's ``from_json`` enforces most of this with
 the options below, but it stops reading after the first complete value, so
-trailing text is checked separately here with regular expressions and a
-bracket-depth fold. Everything stays inside Catalyst: no Python runs per row.
+the text is also parsed inside two wrappers that make trailing text an error
+(see ``strict_single_value``). Everything stays inside Catalyst and its
+generated code: no Python runs per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Parser options that make from_json reject non-standard JSON.
@@ -29,14 +30,6 @@ STRICT_JSON_OPTIONS = {
 
 # JSON whitespace is exactly space, tab, line feed and carriage return.
 _EDGE_WS = r"^[ \t\n\r]+|[ \t\n\r]+$"
-# Valid JSON escape sequences. They are blanked first so that a string literal
-# becomes a plain run without backslashes; matching runs with a possessive
-# character class keeps the regex engine iterative on very long texts.
-_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_SCALAR = rf"^(?:{_PLAIN_STRING}|{_NUMBER}|true|false|null)$"
-
 # Top-level fields of a record payload. Each is parsed as a variant so that the
 # JSON type of the value (string, number, boolean, null, object, array) is kept.
 RECORD_FIELDS = ("id", "text", "label")
@@ -46,58 +39,60 @@ def _trimmed(payload: Column) -> Column:
     return F.regexp_replace(payload, _EDGE_WS, "")
 
 
-def _single_container(trimmed: Column) -> Column:
-    """True when the first bracketed value closes exactly at the end of the text.
+def strict_single_value(trimmed: Column) -> Column:
+    """True when the text is exactly one strict JSON value (surrounding whitespace already removed).
 
-    String literals are blanked out first so brackets inside strings do not
-    count; the remaining brackets must return to depth zero only once, at the
-    final character.
+    ``from_json`` stops after the first complete value, so the text is parsed
+    inside two wrappers. Inside ``[ ... ]`` anything after the value must be
+    a comma (giving a second element) or a closing bracket; inside
+    ``{"v": ... }`` a closing bracket is an error. Requiring exactly one
+    element from the first and a clean parse of the second leaves no room
+    for trailing text, at any nesting depth.
     """
-    skeleton = F.regexp_replace(F.regexp_replace(trimmed, _ESCAPE, "_"), _PLAIN_STRING, "0")
-    brackets = F.regexp_replace(skeleton, r"[^\[\]{}]", "")
-    # The common flat case needs no fold.
-    closes_once = F.when(brackets.isin("{}", "[]"), F.lit(True)).otherwise(_closes_once(brackets))
-    return skeleton.rlike(r"[\]}]$") & closes_once
-
-
-def _closes_once(brackets: Column) -> Column:
-    """Depth fold over a bracket-only string: ends at depth 0, reaching 0 exactly once."""
-
-    def step(acc, c):
-        delta = F.when(c.isin("{", "["), 1).when(c.isin("}", "]"), -1).otherwise(0)
-        depth = acc["d"] + delta
-        return F.struct(depth.alias("d"), (acc["z"] + F.when(depth == 0, 1).otherwise(0)).alias("z"))
-
-    res = F.aggregate(
-        F.split(brackets, ""),
-        F.struct(F.lit(0).alias("d"), F.lit(0).alias("z")),
-        step,
+    in_array = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), "array<string>", STRICT_JSON_OPTIONS)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), trimmed, F.lit("}")), "v string, _corrupt string", STRICT_JSON_OPTIONS)
+    return (
+        F.coalesce(F.size(in_array) == 1, F.lit(False))
+        & in_object.isNotNull()
+        & in_object["_corrupt"].isNull()
     )
-    return (res["d"] == 0) & (res["z"] == 1)
 
 
-def parse_payload(payload: Column, fields=RECORD_FIELDS) -> Column:
-    """Parse a payload column into a struct describing it.
+def parse_payloads(df: DataFrame, payload: str = "payload", fields=RECORD_FIELDS, out: str = "_p") -> DataFrame:
+    """Add a struct column ``out`` describing each payload.
 
-    Fields of the result:
+    Fields of the struct:
       kind   'object', 'array', 'scalar' or 'invalid' (invalid = not strict JSON)
       one variant per name in ``fields``: that top-level key's value, SQL null when absent
+
+    The work is split over projections so that the trimmed text and the
+    parsed object are computed once per row, and later filters cannot pull
+    the parse into their own condition.
     """
-    trimmed = _trimmed(payload)
-    first = F.substring(trimmed, 1, 1)
     schema = ", ".join(f"`{f}` variant" for f in fields) + ", _corrupt string"
-    obj = F.from_json(trimmed, schema, STRICT_JSON_OPTIONS)
-    arr = F.from_json(trimmed, "array<string>", STRICT_JSON_OPTIONS)
-    obj_ok = (first == "{") & obj.isNotNull() & obj["_corrupt"].isNull() & _single_container(trimmed)
-    arr_ok = (first == "[") & arr.isNotNull() & _single_container(trimmed)
-    scalar_ok = F.regexp_replace(trimmed, _ESCAPE, "_").rlike(_SCALAR)
+    t = df.withColumn("_jt", _trimmed(F.col(payload)))
+    t = t.select(*df.columns, "_jt", strict_single_value(F.col("_jt")).alias("_jv"), F.substring("_jt", 1, 1).alias("_jf"))
+    t = t.select(
+        *df.columns,
+        "_jv",
+        "_jf",
+        F.when(F.col("_jv") & (F.col("_jf") == "{"), F.from_json(F.col("_jt"), schema, STRICT_JSON_OPTIONS)).alias("_jo"),
+    )
+    ok_object = F.col("_jo").isNotNull() & F.col("_jo._corrupt").isNull()
     kind = (
-        F.when(obj_ok, "object")
-        .when(arr_ok, "array")
-        .when(scalar_ok, "scalar")
-        .otherwise("invalid")
+        F.when(~F.col("_jv"), "invalid")
+        .when(F.col("_jf") == "{", F.when(ok_object, "object").otherwise("invalid"))
+        .when(F.col("_jf") == "[", "array")
+        .otherwise("scalar")
+    )
+    t = t.select(*df.columns, kind.alias("_jk"), "_jo")
+    parsed = F.struct(
+        F.col("_jk").alias("kind"), *[F.when(F.col("_jk") == "object", F.col("_jo")[f]).alias(f) for f in fields]
     )
-    return F.struct(kind.alias("kind"), *[F.when(obj_ok, obj[f]).alias(f) for f in fields])
+    # Emitting the result through a one-row generator keeps later filters on
+    # it above this point: pushed below, the optimizer would inline the whole
+    # parse into the filter condition, several times over.
+    return t.select(*df.columns, F.inline(F.array(F.struct(parsed.alias(out)))))
 
 
 def variant_kind(v: Column) -> Column:
@@ -115,9 +110,12 @@ def variant_kind(v: Column) -> Column:
     )
 
 
-def variant_text(v: Column) -> Column:
-    """A string value unescaped; any other value as compact JSON text; JSON null as SQL null."""
-    k = variant_kind(v)
+def variant_text(v: Column, k: Column | None = None) -> Column:
+    """A string value unescaped; any other value as compact JSON text; JSON null as SQL null.
+
+    ``k`` is the value's kind when already computed.
+    """
+    k = variant_kind(v) if k is None else k
     return (
         F.when(k == "string", F.variant_get(v, "$", "string"))
         .when(k == "null", F.lit(None).cast("string"))
@@ -145,9 +143,9 @@ def text_label(s: Column) -> Column:
     return truncated_binary(d)
 
 
-def variant_label(v: Column) -> Column:
+def variant_label(v: Column, k: Column | None = None) -> Column:
     """Label from a JSON value: a number or numeric string truncating to 0 or 1; booleans are invalid."""
-    k = variant_kind(v)
+    k = variant_kind(v) if k is None else k
     return (
         F.when(k == "number", truncated_binary(F.variant_get(v, "$", "double")))
         .when(k == "string", text_label(F.variant_get(v, "$", "string")))

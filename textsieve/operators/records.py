@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsieve.functions.jsonval import parse_payload, variant_kind, variant_label, variant_text
+from textsieve.functions.jsonval import parse_payloads, variant_kind, variant_label, variant_text
 
 # Quarantine reasons of a training run, in the order they are tested.
 LABELLED_REASONS = ["unparsable", "not_object", "no_id", "bad_id", "no_text", "null_text", "no_label", "bad_label"]
@@ -24,21 +24,31 @@ def decode_payloads(lists: DataFrame) -> DataFrame:
     unescaped, other values as compact JSON, JSON null as SQL null); label
     (0 or 1 when the value is a number or numeric string truncating to it).
     """
-    parsed = lists.withColumn("_p", parse_payload(F.col("payload")))
+    parsed = parse_payloads(lists, "payload", out="_p")
     p = F.col("_p")
-    return parsed.select(
-        *[c for c in lists.columns],
+    typed = parsed.select(
+        *lists.columns,
         p["kind"].alias("kind"),
-        p["id"].isNotNull().alias("has_id"),
-        p["text"].isNotNull().alias("has_text"),
-        p["label"].isNotNull().alias("has_label"),
+        p["id"].alias("_vid"),
+        p["text"].alias("_vtext"),
+        p["label"].alias("_vlabel"),
         variant_kind(p["id"]).alias("id_kind"),
         variant_kind(p["text"]).alias("text_kind"),
         variant_kind(p["label"]).alias("label_kind"),
-        variant_text(p["id"]).alias("id"),
-        variant_text(p["text"]).alias("text"),
-        variant_text(p["label"]).alias("label_text"),
-        variant_label(p["label"]).alias("label"),
+    )
+    return typed.select(
+        *lists.columns,
+        "kind",
+        F.col("_vid").isNotNull().alias("has_id"),
+        F.col("_vtext").isNotNull().alias("has_text"),
+        F.col("_vlabel").isNotNull().alias("has_label"),
+        "id_kind",
+        "text_kind",
+        "label_kind",
+        variant_text(F.col("_vid"), F.col("id_kind")).alias("id"),
+        variant_text(F.col("_vtext"), F.col("text_kind")).alias("text"),
+        variant_text(F.col("_vlabel"), F.col("label_kind")).alias("label_text"),
+        variant_label(F.col("_vlabel"), F.col("label_kind")).alias("label"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsieve.functions.jsonval import parse_payload, variant_kind, variant_text
+from textsieve.functions.jsonval import parse_payloads, variant_kind, variant_text
 from textsieve.operators.metrics import binned_auc, confusion_metrics, exact_auc
 from textsieve.operators.records import labelled_records, unlabelled_records
 from textsieve.plans.list_reports import tenant_of
@@ -19,8 +19,7 @@ def prediction_elements(pred_lists: DataFrame) -> DataFrame:
     A prediction element is one strict JSON object with a string id, pred 0
     or 1, a numeric prob and a ts (kept as stored); other elements are ignored.
     """
-    p = parse_payload(F.col("payload"), PREDICTION_FIELDS)
-    d = pred_lists.select("list_key", "pos", p.alias("_p"))
+    d = parse_payloads(pred_lists.select("list_key", "pos", "payload"), "payload", PREDICTION_FIELDS, "_p")
     pred_num = F.variant_get(F.col("_p.pred"), "$", "double")
     ok = (
         (F.col("_p.kind") == "object")

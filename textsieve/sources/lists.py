@@ -28,9 +28,22 @@ from textsieve.operators.ordering import dense_index
 LIST_COLUMNS = ["list_key", "pos", "payload"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core when a scan yields fewer partitions than the cluster has.
+
+    A small file is one Parquet row group and so one task; decoding JSON in it
+    is CPU-bound. Large inputs already have more splits than cores and are
+    left as they are, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_list_table(spark: SparkSession, path: str) -> DataFrame:
     """A list dump ``(list_key, pos, payload)`` stored as Parquet."""
-    return spark.read.parquet(path).select(*LIST_COLUMNS)
+    return spread(spark.read.parquet(path).select(*LIST_COLUMNS))
 
 
 def list_elements(lists: DataFrame) -> DataFrame:
