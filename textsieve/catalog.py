@@ -9,10 +9,19 @@ outputs in a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.operators import features as feat
+from textsieve.operators import model as M
+from textsieve.operators.columns import map_columns
+from textsieve.operators.metrics import exact_auc
+from textsieve.plans import scoring, training
+from textsieve.session import checkpoint_root, new_work_dir
+from textsieve.sources.lists import ListStore, StatusLog
 from textsieve.operators.records import decoded_objects, labelled_records, quarantined_records, unlabelled_records
 from textsieve.operators.split import assign_side, with_fallback
 from textsieve.plans import list_reports, prediction_reports, status_reports
@@ -215,3 +224,226 @@ def holdout_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     sided = assign_side(lab, ["id", "text", "label"], 0.0, 42)
     marked, used = with_fallback(sided, ["pos"])
     return marked.select("pos", "in_train", "in_test", F.lit(used).alias("fallback"))
+
+
+# ---------------------------------------------------------------- model jobs
+
+
+HOT_TENANT = "mailgate"
+# Run time used by jobs whose output shows it, so results are repeatable.
+FIXED_RUN_TIME = datetime(2026, 7, 1, 12, 0, 0, 250000, tzinfo=timezone.utc)
+
+_TRAINED: dict = {}
+
+
+def _trained_list_model(spark: SparkSession, tables_dir: str, in_key: str = f"{HOT_TENANT}:train"):
+    """Train (once per session and folder) the list-preset model of one training list."""
+    key = (id(spark), checkpoint_root(spark), tables_dir, in_key)
+    if key not in _TRAINED:
+        wd = new_work_dir(spark, "train-list")
+        log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
+        res = training.train_from_list(
+            spark, _lists(spark, tables_dir, "train_list"), in_key, f"{wd}/model", log, run_id=wd,
+            quarantine_dir=f"{wd}/quarantine",
+        )
+        _TRAINED[key] = res
+    return _TRAINED[key]
+
+
+def train_from_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the list preset on mailgate's training list; one report row (none under the row gate)."""
+    return training.report_frame(spark, [_trained_list_model(spark, tables_dir)])
+
+
+def _usable_infer(spark, tables_dir, key=None):
+    rec = unlabelled_records(_lists(spark, tables_dir, "infer_list"))
+    return rec if key is None else rec.where(F.col("list_key") == key)
+
+
+def logreg_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Margin, probability and class of every record to score, from mailgate's list-preset model."""
+    res = _trained_list_model(spark, tables_dir)
+    model = M.load(res.model_dir)
+    return M.score(model, _usable_infer(spark, tables_dir)).select("list_key", "pos", "margin", "prob", "pred")
+
+
+def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reload the stored mailgate model and score mailgate's records to score."""
+    res = _trained_list_model(spark, tables_dir)
+    model = M.load(res.model_dir)
+    return M.score(model, _usable_infer(spark, tables_dir, f"{HOT_TENANT}:infer")).select(
+        "pos", "id", "margin", "prob", "pred"
+    )
+
+
+def positive_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    res = _trained_list_model(spark, tables_dir)
+    model = M.load(res.model_dir)
+    return M.score(model, _usable_infer(spark, tables_dir, f"{HOT_TENANT}:infer")).select(
+        "pos", F.col("prob0"), F.col("prob").alias("prob1")
+    )
+
+
+def prediction_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prediction records of mailgate's records to score, with one fixed run time."""
+    res = _trained_list_model(spark, tables_dir)
+    model = M.load(res.model_dir)
+    scored = M.score(model, _usable_infer(spark, tables_dir, f"{HOT_TENANT}:infer"))
+    out = scored.select("pos", "id", "pred", "prob", F.lit(scoring.run_timestamp(FIXED_RUN_TIME)).alias("ts"))
+    return out.withColumn("payload", scoring.prediction_payload())
+
+
+def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the list preset on all of mailgate's labelled records, store it twice (replacing), read IDF back."""
+    lab = labelled_records(_lists(spark, tables_dir, "train_list")).where(F.col("list_key") == f"{HOT_TENANT}:train")
+    fitted = M.fit(lab, M.LIST_PRESET)
+    path = f"{new_work_dir(spark, 'save-model')}/model"
+    M.save(fitted, path)
+    M.save(fitted, path)
+    idf = M.idf_model(M.load(path))
+    dfs, idfs = idf.docFreq, idf.idf.toArray()
+    rows = [(i, int(dfs[i]), float(idfs[i])) for i in range(len(idfs))]
+    return spark.createDataFrame(rows, "bucket int, df bigint, idf double")
+
+
+def logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit summary of mailgate's unregularised logistic regression on TF-IDF features."""
+    lab = labelled_records(_lists(spark, tables_dir, "train_list")).where(F.col("list_key") == f"{HOT_TENANT}:train")
+    fitted = M.fit(lab, M.LIST_PRESET)
+    lr = M.logistic_stage(fitted)
+    scored = M.score(fitted, lab)
+    auc = exact_auc(scored, [], "label", "margin").first()["auc"]
+    coef = lr.coefficients.toArray()
+    row = (int(lab.count()), int(lr.summary.totalIterations), float(lr.intercept), int((coef != 0).sum()), auc)
+    return spark.createDataFrame(
+        [row], "rows_fit bigint, iterations int, intercept double, nonzero_coefficients bigint, train_auc double"
+    )
+
+
+def _corpus_records(spark, tables_dir):
+    mapped = map_columns(table(spark, tables_dir, "corpus_rows"), "msg_id", "body", "label")
+    return mapped.where(F.col("text").isNotNull() & F.col("label").isin(0, 1))
+
+
+def fit_text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit both presets as saved units; report rows, size, iterations and AUC on their own training rows."""
+    lab = labelled_records(_lists(spark, tables_dir, "train_list")).where(F.col("list_key") == f"{HOT_TENANT}:train")
+    inputs = {"list": (lab.select("id", "text", "label"), M.LIST_PRESET), "files": (_corpus_records(spark, tables_dir), M.FILES_PRESET)}
+    wd = new_work_dir(spark, "fit-text-model")
+    rows = []
+    for name, (data, preset) in inputs.items():
+        fitted = M.fit(data, preset)
+        path = M.save(fitted, f"{wd}/{name}")
+        reloaded = M.load(path)
+        auc = exact_auc(M.score(reloaded, data), [], "label", "margin").first()["auc"]
+        lr = M.logistic_stage(fitted)
+        rows.append((name, int(data.count()), preset.num_features, preset.max_iter, int(lr.summary.totalIterations), auc))
+    return spark.createDataFrame(
+        rows, "preset string, rows_fit bigint, num_buckets int, max_iter int, iterations int, train_auc double"
+    )
+
+
+def train_from_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the files preset on the message export; unrounded hold-out metrics."""
+    rec = _corpus_records(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wd = new_work_dir(spark, "train-corpus")
+        res = training.fit_and_evaluate(rec, M.FILES_PRESET, f"{wd}/model", ["id", "text", "label"], fallback=False)
+    finally:
+        rec.unpersist()
+    return training.report_frame(spark, [res], rounded=False).drop("used_fallback")
+
+
+def preset_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both presets on the same corpus split (25% test, seed 42); hold-out quality of each."""
+    rec = _corpus_records(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    wd = new_work_dir(spark, "preset-comparison")
+    rows = []
+    try:
+        for preset in (M.LIST_PRESET, M.FILES_PRESET):
+            res = training.fit_and_evaluate(
+                rec, preset, f"{wd}/{preset.name}", ["id", "text", "label"], test_size=M.FILES_PRESET.test_size,
+                fallback=False,
+            )
+            rows.append((preset.name, res.rows_train, res.rows_test, res.auc, res.f1, res.accuracy))
+    finally:
+        rec.unpersist()
+    return spark.createDataFrame(rows, "preset string, rows_train bigint, rows_test bigint, auc double, f1 double, accuracy double")
+
+
+_TENANT_MODELS: dict = {}
+
+
+def _tenant_models(spark: SparkSession, tables_dir: str):
+    key = (id(spark), checkpoint_root(spark), tables_dir)
+    if key not in _TENANT_MODELS:
+        wd = new_work_dir(spark, "train-per-tenant")
+        log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
+        results = training.train_per_tenant(spark, _lists(spark, tables_dir, "train_list"), f"{wd}/models", log, wd)
+        _TENANT_MODELS[key] = (wd, results)
+    return _TENANT_MODELS[key]
+
+
+def train_per_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One list-preset model per tenant training list; per-tenant hold-out metrics."""
+    _, results = _tenant_models(spark, tables_dir)
+    r4 = training._r4
+    rows = []
+    for key, r in sorted(results.items()):
+        if r.ok:
+            rows.append((key, True, r.rows_total, r.rows_train, r.rows_test, r4(r.auc), r4(r.f1), r4(r.accuracy)))
+        else:
+            rows.append((key, False, r.rows_total, None, None, None, None, None))
+    return spark.createDataFrame(
+        rows,
+        "list_key string, ok boolean, rows_total bigint, rows_train bigint, rows_test bigint, auc double, f1 double, accuracy double",
+    )
+
+
+def tenant_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring weights of every tenant that has a model (tenant, w, intercept)."""
+    _, results = _tenant_models(spark, tables_dir)
+    rows = [
+        scoring.weight_row(key.rsplit(":", 1)[0], M.load(r.model_dir)) for key, r in sorted(results.items()) if r.ok
+    ]
+    return spark.createDataFrame(rows, scoring.WEIGHTS_SCHEMA)
+
+
+def predict_all_tenants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every tenant's inference list with its own model in one pass; append each tenant's predictions."""
+    wd = new_work_dir(spark, "predict-all")
+    store = ListStore(spark, f"{wd}/lists", base=_lists(spark, tables_dir, "prediction_list"))
+    log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
+    return scoring.predict_all_tenants(
+        spark, _lists(spark, tables_dir, "infer_list"), tenant_weights(spark, tables_dir), store, log, wd,
+        FIXED_RUN_TIME, wd,
+    )
+
+
+def _predict_mailgate(spark, tables_dir, stop_after=None, run_dir=None):
+    res = _trained_list_model(spark, tables_dir)
+    wd = run_dir or new_work_dir(spark, "predict-list")
+    store = ListStore(spark, f"{wd}/lists", base=_lists(spark, tables_dir, "prediction_list"))
+    log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
+    out = scoring.predict_list(
+        spark, _lists(spark, tables_dir, "infer_list"), f"{HOT_TENANT}:infer", res.model_dir, store, log,
+        run_id=wd, run_time=FIXED_RUN_TIME, run_dir=f"{wd}/run", stop_after=stop_after,
+    )
+    if out is None:
+        return spark.createDataFrame([], scoring.PREDICTION_COLUMNS), wd
+    return out, wd
+
+
+def predict_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score mailgate's inference list with its saved model and append to its prediction list."""
+    return _predict_mailgate(spark, tables_dir)[0]
+
+
+def predict_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop a scoring run after it has scored, start it again with the same run id, and return its rows."""
+    wd = new_work_dir(spark, "predict-resume")
+    try:
+        _predict_mailgate(spark, tables_dir, stop_after="score", run_dir=wd)
+    except InterruptedError:
+        pass
+    return _predict_mailgate(spark, tables_dir, run_dir=wd)[0]

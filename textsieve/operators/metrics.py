@@ -57,6 +57,13 @@ def confusion_metrics(df: DataFrame, groups: Sequence[str], label: str = "label"
     )
 
 
+def _keyed(df: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Give an ungrouped computation a constant key, so joins below always have one."""
+    if groups:
+        return df, list(groups)
+    return df.withColumn("_all", F.lit(0)), ["_all"]
+
+
 def _score_counts(df: DataFrame, groups: Sequence[str], label: str, score: str) -> DataFrame:
     """Distinct scores per group with their label counts and ascending rank among distinct scores."""
     per = df.groupBy(*groups, F.col(score).alias("_s")).agg(
@@ -74,6 +81,8 @@ def _score_counts(df: DataFrame, groups: Sequence[str], label: str, score: str)
 
 def exact_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
     """p, q and exact ROC AUC (ties half) per group."""
+    out_groups = list(groups)
+    df, groups = _keyed(df, groups)
     per = _score_counts(df, groups, label, score)
     agg = per.groupBy(*groups).agg(
         F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / 2.0)).alias("_num"),
@@ -81,7 +90,7 @@ def exact_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score:
         F.sum("_neg").cast("bigint").alias("q"),
     )
     return agg.select(
-        *groups, "p", "q",
+        *out_groups, "p", "q",
         F.when((F.col("p") > 0) & (F.col("q") > 0), F.col("_num") / (F.col("p") * F.col("q"))).alias("auc"),
     )
 
@@ -93,6 +102,8 @@ def binned_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score
     is at least 2; otherwise every distinct score is its own point and the
     result is exact. Only groups with both classes get a row.
     """
+    out_groups = list(groups)
+    df, groups = _keyed(df, groups)
     per = _score_counts(df, groups, label, score)
     distinct = per.groupBy(*groups).agg(F.count(F.lit(1)).alias("_d"))
     per = per.join(distinct, list(groups))
@@ -111,5 +122,5 @@ def binned_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score
         F.sum("_cn").alias("_N"),
     )
     return tot.where((F.col("_P") > 0) & (F.col("_N") > 0)).select(
-        *groups, (F.col("_area") / (F.col("_P") * F.col("_N"))).alias("auc")
+        *out_groups, (F.col("_area") / (F.col("_P") * F.col("_N"))).alias("auc")
     )

@@ -11,6 +11,9 @@ a key-value store. Here every list lives in one table, partitioned by
 * ``write_id`` names the write that added a row. A write whose id is already
   present is skipped, so a retried job never adds an element twice; a retried
   task is covered by Spark's commit protocol.
+* Every write lands in its own ``batch=<uuid>`` folder, so concurrent jobs
+  never share a commit folder; a lock serialises position assignment within
+  one process.
 
 The run log is a table of stream entries with ids ``<unix-ms>-<seq>`` that
 grow within each stream, like a log stream of a key-value store.
@@ -18,7 +21,9 @@ grow within each stream, like a log stream of a key-value store.
 
 from __future__ import annotations
 
+import threading
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,18 +64,33 @@ def list_lengths(lists: DataFrame) -> DataFrame:
 class ListStore:
     """Append-only Parquet table holding many record lists (see module docs)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None):
+        """``base`` is an optional read-only list dump (list_key, pos, payload) that the store starts from."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
+        self._lock = threading.Lock()
 
-    def _raw(self) -> DataFrame | None:
+    SCHEMA = "gen bigint, pos bigint, payload string, write_id string, batch string, list_key string"
+
+    def _own(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.root)
+            return self.spark.read.schema(self.SCHEMA).parquet(self.root)
         except Exception as exc:  # no table yet
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
 
+    def _raw(self) -> DataFrame | None:
+        own = self._own()
+        if self.base is None:
+            return own
+        base = self.base.select(
+            F.lit(0).cast("bigint").alias("gen"), "pos", "payload",
+            F.lit(None).cast("string").alias("write_id"), F.lit(None).cast("string").alias("batch"), "list_key",
+        )
+        return base if own is None else base.unionByName(own)
+
     def read(self) -> DataFrame:
         """Current contents: list_key, pos, payload (latest generation of each list)."""
         raw = self._raw()
@@ -79,7 +99,7 @@ class ListStore:
         latest = raw.groupBy("list_key").agg(F.max("gen").alias("gen"))
         return (
             raw.join(latest, ["list_key", "gen"], "left_semi")
-            .where(F.col("payload").isNotNull())
+            .where(F.col("payload").isNotNull() & (F.col("pos") >= 0))
             .select(*LIST_COLUMNS)
         )
 
@@ -88,7 +108,7 @@ class ListStore:
         return list_elements(self.read())
 
     def _written(self, write_id: str) -> bool:
-        raw = self._raw()
+        raw = self._own()
         return raw is not None and not raw.where(F.col("write_id") == write_id).limit(1).isEmpty()
 
     def _state(self) -> DataFrame:
@@ -105,18 +125,20 @@ class ListStore:
     def _write(self, rows: DataFrame) -> None:
         (
             rows.select("list_key", "gen", "pos", "payload", "write_id")
-            .write.mode("append")
+            .write.mode("errorifexists")
             .partitionBy("list_key")
-            .parquet(self.root)
+            .parquet(f"{self.root}/batch={uuid.uuid4().hex}")
         )
-        # Reading back must see the files just written.
-        self.spark.catalog.clearCache()
 
     def append(self, new: DataFrame, write_id: str, order: str = "pos") -> bool:
         """Append ``new`` (list_key, ``order``, payload) after each list's elements, in ``order``.
 
         Returns False when this write_id was already applied.
         """
+        with self._lock:
+            return self._append(new, write_id, order)
+
+    def _append(self, new: DataFrame, write_id: str, order: str) -> bool:
         if self._written(write_id):
             return False
         ranked = dense_index(new.select("list_key", order, "payload"), ["list_key"], order, "_i")
@@ -139,6 +161,10 @@ class ListStore:
 
         Lists not named are untouched; a named list with no new rows becomes empty.
         """
+        with self._lock:
+            return self._replace(keys, new, write_id, order)
+
+    def _replace(self, keys: list[str], new: DataFrame, write_id: str, order: str) -> bool:
         if self._written(write_id):
             return False
         state = self._state()
@@ -179,10 +205,13 @@ class StatusLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self._lock = threading.Lock()
+
+    SCHEMA = "stream_key string, entry_id string, stage string, ok string, msg string, write_id string, batch string"
 
     def _own(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.root)
+            return self.spark.read.schema(self.SCHEMA).parquet(self.root)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
                 return None
@@ -192,7 +221,7 @@ class StatusLog:
         own = self._own()
         if own is None:
             return self.spark.createDataFrame([], "stream_key string, entry_id string, stage string, ok string, msg string, write_id string")
-        return own
+        return own.drop("batch")
 
     def read(self) -> DataFrame:
         own = self.appended().select(*self.COLUMNS)
@@ -208,6 +237,10 @@ class StatusLog:
         ``order``; ``blocks`` cut a stream into bounded, ordered blocks (see
         ``dense_index``). Returns False when this write_id was already applied.
         """
+        with self._lock:
+            return self._append(events, write_id, order, blocks, now_ms)
+
+    def _append(self, events, write_id, order, blocks, now_ms) -> bool:
         own = self._own()
         if own is not None and not own.where(F.col("write_id") == write_id).limit(1).isEmpty():
             return False
@@ -230,5 +263,5 @@ class StatusLog:
             "msg",
             F.lit(write_id).alias("write_id"),
         )
-        rows.write.mode("append").parquet(self.root)
+        rows.write.mode("errorifexists").parquet(f"{self.root}/batch={uuid.uuid4().hex}")
         return True
