@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 
 from textsieve.operators import features as feat
 from textsieve.operators import model as M
-from textsieve.operators.columns import map_columns
+from textsieve.functions.jsonval import text_label
+from textsieve.operators.columns import encode_json, map_columns, surrogate_ids, truncated_label
+from textsieve.operators.ordering import dense_index, int_blocks
+from textsieve.operators.records import decode_payloads
+from textsieve.sources import uploads as up
 from textsieve.operators.metrics import exact_auc
 from textsieve.plans import scoring, training
 from textsieve.session import checkpoint_root, new_work_dir
@@ -447,3 +451,218 @@ def predict_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame
     except InterruptedError:
         pass
     return _predict_mailgate(spark, tables_dir, run_dir=wd)[0]
+
+
+# ---------------------------------------------------------------- uploads (CSV files as lines)
+
+
+def _upload_lines(spark, d):
+    return table(spark, d, "upload_lines").select("file_name", "line_no", "line")
+
+
+def scan_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of every upload whose header has id and text, values exactly as written."""
+    t = up.upload_table(_upload_lines(spark, tables_dir)).where(up.has_columns(["id", "text"]))
+    return t.select("file_name", "rec_no", up.field("id").alias("id"), up.field("text").alias("text"), up.field("label").alias("label"))
+
+
+def require_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upload: its kind and which required columns its header lacks."""
+    h = up.headers(_upload_lines(spark, tables_dir))
+    missing = F.filter(up.required_names(F.col("kind")), lambda n: ~F.array_contains(F.col("header"), n))
+    return h.select("file_name", "kind", missing.alias("missing"), (F.size(missing) == 0).alias("ok"))
+
+
+def _checked_uploads(spark, tables_dir, kind: str):
+    t = up.upload_table(_upload_lines(spark, tables_dir)).where(F.col("kind") == kind)
+    names = ["id", "text", "label"] if kind == "train" else ["id", "text"]
+    return up.check_records(t.where(up.has_columns(names)), labelled=(kind == "train"))
+
+
+def _ingest(spark, tables_dir, kind: str) -> DataFrame:
+    from textsieve.plans import ingest
+
+    wd = new_work_dir(spark, f"ingest-{kind}")
+    store = ListStore(spark, f"{wd}/lists")
+    log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
+    return ingest.ingest_uploads(spark, _upload_lines(spark, tables_dir), kind, store, log, wd, f"{wd}/quarantine")
+
+
+def ingest_labelled_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load labelled uploads into their tenants' training lists; one push event per file."""
+    return _ingest(spark, tables_dir, "train")
+
+
+def ingest_unlabelled_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load inference uploads into their tenants' inference lists; one push event per file."""
+    return _ingest(spark, tables_dir, "infer")
+
+
+def binary_label_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of labelled uploads whose label truncates to 0 or 1, with that label."""
+    t = up.upload_table(_upload_lines(spark, tables_dir)).where(up.has_columns(["id", "text", "label"]))
+    lab = t.select("file_name", "rec_no", text_label(up.field("label")).alias("label"))
+    return lab.where(F.col("label").isNotNull())
+
+
+def missing_label_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of uploads without a label column, each given a null label and has_label false."""
+    t = up.upload_table(_upload_lines(spark, tables_dir))
+    t = t.where(up.has_columns(["id", "text"]) & ~F.array_contains(F.col("header"), "label"))
+    t = t.where(F.col("n_fields") >= F.col("n_header"))
+    return t.select(
+        "file_name", "rec_no", up.field("id").alias("id"), up.field("text").alias("text"),
+        F.lit(None).cast("int").alias("label"), F.lit(False).alias("has_label"),
+    )
+
+
+def upload_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upload: lines, records, header check, accepted and quarantined counts by reason."""
+    lines = _upload_lines(spark, tables_dir)
+    n_lines = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    h = up.headers(lines)
+    h = h.withColumn(
+        "header_ok", F.size(F.filter(up.required_names(F.col("kind")), lambda n: ~F.array_contains(F.col("header"), n))) == 0
+    )
+    t = up.upload_table(lines)
+    checked = up.check_records(t, labelled=True)
+    reason = F.when(F.col("reason") == "bad_label", F.when(F.col("kind") == "train", "bad_label")).otherwise(F.col("reason"))
+    per = checked.withColumn("reason", reason).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).alias("accepted"),
+        F.sum(F.when(F.col("reason") == "short_row", 1).otherwise(0)).alias("short_rows"),
+        F.sum(F.when(F.col("reason") == "empty_text", 1).otherwise(0)).alias("empty_text"),
+        F.sum(F.when(F.col("reason") == "bad_label", 1).otherwise(0)).alias("bad_label"),
+    )
+    j = h.join(n_lines, "file_name", "left").join(per, "file_name", "left")
+
+    def count(c):
+        return F.when(F.col("header_ok"), F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+
+    return j.select(
+        "file_name", "kind", F.col("lines").cast("bigint"), F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        "header_ok", count("accepted").alias("accepted"), count("short_rows").alias("short_rows"),
+        count("empty_text").alias("empty_text"), count("bad_label").alias("bad_label"),
+    )
+
+
+_INT_TEXT = r"^[+-]?[0-9]+$"
+_NUM_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+
+
+def scan_csv_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads with header exactly id,text,label as one table; each column typed from all its values."""
+    t = up.upload_table(_upload_lines(spark, tables_dir)).where(
+        F.array_join(F.col("header"), "\u0000") == "id\u0000text\u0000label"
+    )
+    vals = t.select("file_name", "rec_no", *[F.nullif(F.try_element_at("fields", F.lit(i + 1)), F.lit("")).alias(c) for i, c in enumerate(["id", "text", "label"])])
+    vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
+    stats = vals.agg(*[
+        F.struct(
+            F.bool_and(F.coalesce(F.col(c).rlike(_INT_TEXT), F.lit(True))).alias("int"),
+            F.bool_and(F.coalesce(F.col(c).rlike(_NUM_TEXT), F.lit(True))).alias("num"),
+        ).alias(c)
+        for c in ["id", "text", "label"]
+    ]).first()
+    cols = []
+    for c in ["id", "text", "label"]:
+        s = stats[c]
+        if s is not None and s["int"]:
+            cols.append(F.col(c).try_cast("bigint").alias(c))
+        elif s is not None and s["num"]:
+            cols.append(F.col(c).try_cast("double").alias(c))
+        else:
+            cols.append(F.col(c))
+    return vals.select("file_name", "rec_no", *cols)
+
+
+def train_from_csv_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write labelled uploads as a folder of CSV files, read them with a declared dialect, train the files preset."""
+    from textsieve.plans import ingest
+
+    wd = new_work_dir(spark, "train-csv")
+    rec = ingest.read_upload_folder(spark, _upload_lines(spark, tables_dir), f"{wd}/files").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        res = training.fit_and_evaluate(rec, M.FILES_PRESET, f"{wd}/model", ["id", "text", "label"], fallback=False)
+    finally:
+        rec.unpersist()
+    return training.report_frame(spark, [res], rounded=False).drop("used_fallback")
+
+
+# ---------------------------------------------------------------- message export (columnar)
+
+
+def scan_parquet(spark: SparkSession, tables_dir: str, fmt: str = "PARQUET") -> DataFrame:
+    """The message export read with its stored schema; the format name is case-insensitive."""
+    from textsieve.sources.datasets import read_dataset
+
+    return read_dataset(spark, f"{tables_dir.rstrip('/')}/corpus_rows.parquet", fmt)
+
+
+def map_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export mapped to id (msg_id), text (body), label (truncated integer)."""
+    return map_columns(table(spark, tables_dir, "corpus_rows"), "msg_id", "body", "label")
+
+
+def surrogate_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export without msg_id, each row given a unique generated string id."""
+    return surrogate_ids(table(spark, tables_dir, "corpus_rows").select("body", "label"))
+
+
+def encode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable export rows as JSON payloads {id, text, label} ready to push."""
+    src = table(spark, tables_dir, "corpus_rows")
+    rows = src.select(
+        "msg_id",
+        F.col("msg_id").cast("string").alias("id"),
+        F.col("body").alias("text"),
+        truncated_label(F.col("label"), dict((f.name, f.dataType) for f in src.schema.fields)["label"]).alias("label"),
+    ).where(F.col("text").isNotNull() & F.col("label").isin(0, 1))
+    return rows.select("msg_id", encode_json(rows, ["id", "text", "label"]).alias("payload"))
+
+
+# ---------------------------------------------------------------- list writes
+
+
+def append_record_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tenant, a list <tenant>:all holding its training elements followed by its inference elements."""
+    from textsieve.plans import ingest
+
+    wd = new_work_dir(spark, "append-lists")
+    return ingest.append_lists(
+        spark, _lists(spark, tables_dir, "train_list"), _lists(spark, tables_dir, "infer_list"), ListStore(spark, f"{wd}/lists"), wd
+    )
+
+
+def replace_record_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All training lists, with mailgate's replaced by mailgate's inference elements."""
+    from textsieve.plans import ingest
+
+    wd = new_work_dir(spark, "replace-list")
+    store = ListStore(spark, f"{wd}/lists", base=_lists(spark, tables_dir, "train_list"))
+    return ingest.replace_list(
+        store, f"{HOT_TENANT}:train",
+        _lists(spark, tables_dir, "infer_list").where(F.col("list_key") == f"{HOT_TENANT}:infer"), wd,
+    )
+
+
+def append_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log one read failure per unparsable inference element after the existing run-log entries.
+
+    Returns the appended events with the position of the element each one
+    reports, matched by order: events and elements are both numbered in
+    (list, pos) order.
+    """
+    wd = new_work_dir(spark, "append-status")
+    log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
+    decoded = decode_payloads(_lists(spark, tables_dir, "infer_list"))
+    training.log_read_failures(log, decoded, f"{wd}:read")
+    ms = F.split("entry_id", "-").getItem(0).cast("bigint")
+    seq = F.split("entry_id", "-").getItem(1).cast("bigint")
+    events = log.appended().select("stream_key", "stage", "ok", "msg", ms.alias("_ms"), seq.alias("_seq"))
+    events = dense_index(events, ["stream_key"], ["_ms", "_seq"], "_i", blocks=[F.col("_ms"), int_blocks("_seq")])
+    bad = decoded.where(F.col("kind") == "invalid").select("list_key", "pos")
+    bad = dense_index(bad, [], ["list_key", "pos"], "_i", blocks=[F.col("list_key"), int_blocks("pos")])
+    return events.join(bad, "_i").select(
+        "stream_key", "stage", "ok", F.get_json_object("msg", "$.key").alias("key"), "pos"
+    )
