@@ -666,3 +666,46 @@ def append_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.join(bad, "_i").select(
         "stream_key", "stage", "ok", F.get_json_object("msg", "$.key").alias("key"), "pos"
     )
+
+
+# ---------------------------------------------------------------- streams
+
+
+def quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training-list elements read as a stream, split into accepted and quarantined tables."""
+    from textsieve.streaming import jobs
+
+    wd = new_work_dir(spark, "quarantine-stream")
+    src = jobs.table_stream(spark, tables_dir, "train_list.parquet", jobs.LIST_SCHEMA)
+    return jobs.quarantine_stream(spark, src, wd)
+
+
+def status_event_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run-log events read as a stream, counted per hour, stream, stage and outcome."""
+    from textsieve.streaming import jobs
+
+    wd = new_work_dir(spark, "status-stream")
+    src = jobs.table_stream(spark, tables_dir, "status_stream.parquet", jobs.STATUS_SCHEMA)
+    return jobs.status_event_counts(spark, src, wd)
+
+
+def predict_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inference elements read as a stream and scored with each tenant's model."""
+    from textsieve.streaming import jobs
+
+    wd = new_work_dir(spark, "predict-stream")
+    src = jobs.table_stream(spark, tables_dir, "infer_list.parquet", jobs.LIST_SCHEMA)
+    store = ListStore(spark, f"{wd}/lists", base=_lists(spark, tables_dir, "prediction_list"))
+    log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
+    return jobs.predict_stream(spark, src, tenant_weights(spark, tables_dir), store, log, wd, M.LIST_PRESET.num_features)
+
+
+def ingest_upload_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads landing as files in a watched folder, each loaded into its tenant's list once."""
+    from textsieve.streaming import jobs
+
+    wd = new_work_dir(spark, "upload-stream")
+    up.write_upload_files(_upload_lines(spark, tables_dir), f"{wd}/landing")
+    store = ListStore(spark, f"{wd}/lists")
+    log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
+    return jobs.ingest_upload_stream(spark, f"{wd}/landing", store, log, wd)
