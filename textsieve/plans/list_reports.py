@@ -94,3 +94,12 @@ def conflicting_labels(train_lists: DataFrame) -> DataFrame:
 def tenant_of(list_key_col: str = "list_key"):
     """Tenant part of a list key ``<tenant>:<kind>``."""
     return F.regexp_extract(F.col(list_key_col), r"^(.*):[^:]*$", 1)
+
+
+# Reference SQL (DuckDB) for the duplicate report over both list dumps.
+DUPLICATE_PAYLOADS_SQL = """
+SELECT list_key, payload, count(*) AS copies, min(pos) AS first_pos, max(pos) AS last_pos
+FROM (SELECT list_key, pos, payload FROM infer_list UNION ALL SELECT list_key, pos, payload FROM train_list)
+GROUP BY list_key, payload
+HAVING count(*) >= 2
+"""

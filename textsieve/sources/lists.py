@@ -265,3 +265,17 @@ class StatusLog:
         )
         rows.write.mode("errorifexists").parquet(f"{self.root}/batch={uuid.uuid4().hex}")
         return True
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the list reads above.
+LIST_LENGTHS_SQL = """
+SELECT list_key, count(*) AS length
+FROM (SELECT list_key FROM train_list UNION ALL SELECT list_key FROM infer_list
+      UNION ALL SELECT list_key FROM prediction_list)
+GROUP BY list_key
+"""
+
+LIST_ELEMENTS_SQL = """
+SELECT list_key, row_number() OVER (PARTITION BY list_key ORDER BY pos) - 1 AS idx, payload
+FROM infer_list
+"""
