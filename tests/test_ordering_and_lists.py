@@ -46,3 +46,18 @@ def test_status_ids_grow_after_existing_entries(spark, scratch):
     ids = [r.entry_id for r in log.appended().collect()]
     assert sorted(ids) == ["9999999999999-5", "9999999999999-6", "9999999999999-7"]
     assert log.append(ev, "r1", order=["list_key", "pos"]) is False
+
+
+def test_uncommitted_batch_is_ignored(spark, scratch):
+    import os
+
+    store = ListStore(spark, f"{scratch}/lists")
+    rows = spark.createDataFrame([("k", 0, "a")], "list_key string, pos bigint, payload string")
+    store.append(rows, "w1")
+    # A folder left by a write that never committed: same layout, no _SUCCESS marker.
+    partial = f"{scratch}/lists/batch=unfinished"
+    spark.createDataFrame([(0, 1, "ghost", "w2", "k")], "gen bigint, pos bigint, payload string, write_id string, list_key string").write.partitionBy("list_key").parquet(partial)
+    os.remove(os.path.join(partial, "_SUCCESS"))
+    assert [r.payload for r in store.read().collect()] == ["a"]
+    assert store.append(rows.withColumn("payload", F.lit("b")), "w2") is True
+    assert sorted(r.payload for r in store.read().collect()) == ["a", "b"]

@@ -33,6 +33,27 @@ from textsieve.operators.ordering import dense_index
 LIST_COLUMNS = ["list_key", "pos", "payload"]
 
 
+def committed_batches(spark: SparkSession, root: str) -> list[str]:
+    """Paths of ``batch=...`` folders under ``root`` whose write job committed (``_SUCCESS`` present).
+
+    A job that died while committing can leave a folder without the marker;
+    such a folder is ignored, and the retried write (same write id) lands in
+    a new folder. Only folder names are listed on the driver.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    out = []
+    for st in fs.listStatus(path):
+        p = st.getPath()
+        if st.isDirectory() and p.getName().startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+            out.append(p.toString())
+    return sorted(out)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Use every core when a scan yields fewer partitions than the cluster has.
 
@@ -74,12 +95,10 @@ class ListStore:
     SCHEMA = "gen bigint, pos bigint, payload string, write_id string, batch string, list_key string"
 
     def _own(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(self.SCHEMA).parquet(self.root)
-        except Exception as exc:  # no table yet
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        batches = committed_batches(self.spark, self.root)
+        if not batches:
+            return None
+        return self.spark.read.schema(self.SCHEMA).option("basePath", self.root).parquet(*batches)
 
     def _raw(self) -> DataFrame | None:
         own = self._own()
@@ -210,12 +229,10 @@ class StatusLog:
     SCHEMA = "stream_key string, entry_id string, stage string, ok string, msg string, write_id string, batch string"
 
     def _own(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(self.SCHEMA).parquet(self.root)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        batches = committed_batches(self.spark, self.root)
+        if not batches:
+            return None
+        return self.spark.read.schema(self.SCHEMA).option("basePath", self.root).parquet(*batches)
 
     def appended(self) -> DataFrame:
         own = self._own()
