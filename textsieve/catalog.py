@@ -98,11 +98,10 @@ def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Texts of inference records with string text, whitespace runs collapsed to one space."""
-    from textsieve.operators.records import decode_payloads, with_reason
+    """Texts of inference elements (objects with an id and a string text), whitespace runs collapsed."""
 
-    r = with_reason(decode_payloads(_lists(spark, tables_dir, "infer_list")), labelled=False)
-    ok = r.where(F.col("reason").isNull() & (F.col("text_kind") == "string"))
+    r = decode_payloads(_lists(spark, tables_dir, "infer_list"))
+    ok = r.where((F.col("kind") == "object") & F.col("has_id") & (F.col("text_kind") == "string"))
     return ok.select("list_key", "pos", feat.collapse_whitespace(F.col("text")).alias("text"))
 
 
@@ -709,3 +708,29 @@ def ingest_upload_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = ListStore(spark, f"{wd}/lists")
     log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
     return jobs.ingest_upload_stream(spark, f"{wd}/landing", store, log, wd)
+
+
+def ingest_train_predict_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the documented cycle on one key: ingest a labelled upload, train, ingest an unlabelled upload, predict.
+
+    The labelled upload is the hot tenant's first training upload (by name) whose header has id, text
+    and label, else the first such upload of any tenant; the unlabelled one is the first inference
+    upload whose header has id and text.
+    """
+    from textsieve.plans import ingest
+
+    lines = _upload_lines(spark, tables_dir)
+    h = up.headers(lines)
+    train_files = h.where((F.col("kind") == "train") & up.has_columns(["id", "text", "label"]))
+    pick = train_files.orderBy(F.col("file_name").startswith(f"uploads/{HOT_TENANT}/").desc(), "file_name").select("file_name").first()
+    infer_pick = h.where((F.col("kind") == "infer") & up.has_columns(["id", "text"])).orderBy("file_name").select("file_name").first()
+    empty = spark.createDataFrame([], "rec_no bigint, id string, pred int, prob double, ts string")
+    if pick is None or infer_pick is None:
+        return empty
+    wd = new_work_dir(spark, "cycle")
+    store = ListStore(spark, f"{wd}/lists")
+    log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
+    out = ingest.ingest_train_predict_cycle(
+        spark, lines, pick["file_name"], infer_pick["file_name"], "cycle:input", store, log, wd, FIXED_RUN_TIME, wd
+    )
+    return empty if out is None else out

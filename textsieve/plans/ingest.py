@@ -149,3 +149,55 @@ def replace_list(store: ListStore, key: str, new: DataFrame, run_id: str) -> Dat
         raise ValueError("replacement rows need a payload and a position")
     store.replace([key], new.withColumn("list_key", F.lit(key)), f"{run_id}:replace")
     return store.elements()
+
+
+def ingest_train_predict_cycle(
+    spark: SparkSession,
+    lines: DataFrame,
+    train_file: str,
+    infer_file: str,
+    key: str,
+    store: ListStore,
+    log: StatusLog,
+    run_id: str,
+    run_time,
+    work: str,
+) -> DataFrame | None:
+    """Replace ``key`` with a labelled upload, train on it, replace it with an unlabelled upload, score it.
+
+    Returns one row per accepted record of ``infer_file`` in file order
+    (rec_no, id, pred, prob, ts), or None when training stopped at the row gate.
+    """
+    from textsieve.plans import scoring, training
+
+    def load(file_name: str, kind: str, step: str) -> DataFrame:
+        one = lines.where(F.col("file_name") == file_name)
+        checked, _ = accepted_uploads(one, kind)
+        cols = ["id", "text", "label"] if kind == "train" else ["id", "text"]
+        acc = checked.where(F.col("reason").isNull()).select(F.lit(key).alias("list_key"), "rec_no", *cols)
+        staged = f"{work}/{step}"
+        acc.write.mode("overwrite").parquet(staged)
+        acc = spark.read.parquet(staged)
+        payloads = acc.select("list_key", F.col("rec_no").alias("_seq"), encode_json(acc, cols).alias("payload"))
+        store.replace([key], payloads, f"{run_id}:{step}", order="_seq")
+        n = acc.count()
+        training.log_event(spark, log, OPS_STREAM, "push", 1, {"key": key, "rows": n}, f"{run_id}:{step}:push")
+        return acc
+
+    load(train_file, "train", "ingest-train")
+    res = training.train_from_list(
+        spark, store.read(), key, f"{work}/model", log, f"{run_id}:train", status_key=key.rsplit(":", 1)[0] + ":status"
+    )
+    if not res.ok:
+        return None
+    infer = load(infer_file, "infer", "ingest-infer")
+    out = scoring.predict_list(
+        spark, store.read(), key, res.model_dir, store, log, f"{run_id}:predict", run_time, f"{work}/predict"
+    )
+    if out is None:
+        return None
+    # Stored positions are the accepted records' ranks in file order.
+    from textsieve.operators.ordering import dense_index
+
+    ranked = dense_index(infer.select("rec_no"), [], "rec_no", "pos")
+    return out.join(ranked, "pos").select("rec_no", "id", "pred", "prob", "ts")
