@@ -49,7 +49,10 @@ def running_totals(
     local = b
     for out, src in values.items():
         local = local.withColumn(f"_loc_{out}", F.coalesce(F.sum(src).over(frame), F.lit(0)))
-    sums = b.groupBy(*keys, *bnames).agg(*[F.sum(src).alias(f"_bs_{out}") for out, src in values.items()])
+    # Block totals come from the windowed rows, which are already partitioned
+    # by (keys, block): no second shuffle of the data and no second pass over
+    # its lineage.
+    sums = local.groupBy(*keys, *bnames).agg(*[F.sum(src).alias(f"_bs_{out}") for out, src in values.items()])
     earlier = Window.partitionBy(*keys).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(
         *keys, *bnames, *[F.coalesce(F.sum(f"_bs_{o}").over(earlier), F.lit(0)).alias(f"_off_{o}") for o in values]

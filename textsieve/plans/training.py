@@ -116,8 +116,12 @@ def fit_and_evaluate(
     t0 = time.time()
     model = M.fit(marked.where("in_train"), preset)
     fit_sec = time.time() - t0
-    scored = M.score(model, marked.where("in_test").select("id", "text", "label"))
-    metrics = _evaluate(scored) if counts["test"] else {"auc": None, "f1": None, "accuracy": None}
+    scored = M.score(model, marked.where("in_test").select("id", "text", "label")).select("label", "pred", "margin")
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        metrics = _evaluate(scored) if counts["test"] else {"auc": None, "f1": None, "accuracy": None}
+    finally:
+        scored.unpersist()
     M.save(model, model_dir)
     lr = M.logistic_stage(model)
     return TrainResult(
