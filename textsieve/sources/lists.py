@@ -130,10 +130,13 @@ class ListStore:
         raw = self._own()
         return raw is not None and not raw.where(F.col("write_id") == write_id).limit(1).isEmpty()
 
-    def _state(self) -> DataFrame:
+    def _state(self, keys: DataFrame | None = None) -> DataFrame:
+        """Current generation and next position of each list (only of ``keys`` when given)."""
         raw = self._raw()
         if raw is None:
             return self.spark.createDataFrame([], "list_key string, gen bigint, next_pos bigint")
+        if keys is not None:
+            raw = raw.join(keys, "list_key", "left_semi")
         latest = raw.groupBy("list_key").agg(F.max("gen").alias("gen"))
         return (
             raw.join(latest, ["list_key", "gen"], "left_semi")
@@ -161,7 +164,7 @@ class ListStore:
         if self._written(write_id):
             return False
         ranked = dense_index(new.select("list_key", order, "payload"), ["list_key"], order, "_i")
-        state = self._state()
+        state = self._state(new.select("list_key").distinct())
         rows = (
             ranked.join(state, "list_key", "left")
             .select(
@@ -186,8 +189,8 @@ class ListStore:
     def _replace(self, keys: list[str], new: DataFrame, write_id: str, order: str) -> bool:
         if self._written(write_id):
             return False
-        state = self._state()
         key_df = self.spark.createDataFrame([(k,) for k in keys], "list_key string")
+        state = self._state(key_df)
         gens = key_df.join(state, "list_key", "left").select(
             "list_key", (F.coalesce("gen", F.lit(-1)) + 1).cast("bigint").alias("gen")
         )
