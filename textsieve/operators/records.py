@@ -100,3 +100,68 @@ def decoded_objects(lists: DataFrame) -> DataFrame:
     return d.where(F.col("kind") == "object").select(
         "list_key", "pos", "has_id", "has_text", "has_label", "id", "text", F.col("label_text").alias("label")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names). The shared part
+# classifies every element of a list table the way the column expressions
+# above do: strict JSON (DuckDB's parser plus checks for NaN, Infinity and
+# trailing commas outside strings), key presence, value types and the label
+# rule; ``infer_reason`` stops before the label checks.
+_RECORD_CHECKS_SQL = r"""
+WITH src AS (SELECT list_key, pos, payload, regexp_replace(payload, '"(?:[^"\\]|\\.)*"', '""', 'g') AS bare FROM __LIST_TABLE__),
+strict AS (
+  SELECT *, json_valid(payload)
+         AND NOT regexp_matches(bare, '(NaN|Infinity|,[ \t\n\r]*[\]}])')
+         AND NOT regexp_matches(payload, '^[ \t\n\r]*$') AS ok
+  FROM src),
+guarded AS (SELECT *, CASE WHEN ok THEN payload END AS p FROM strict),
+typed AS (
+  SELECT list_key, pos, payload, ok,
+    CASE WHEN ok THEN json_type(p) END AS jtype,
+    CASE WHEN ok AND json_type(p) = 'OBJECT' THEN list_contains(json_keys(p), 'id') END AS has_id,
+    CASE WHEN ok AND json_type(p) = 'OBJECT' THEN list_contains(json_keys(p), 'text') END AS has_text,
+    CASE WHEN ok AND json_type(p) = 'OBJECT' THEN list_contains(json_keys(p), 'label') END AS has_label,
+    CASE WHEN ok AND json_type(p) = 'OBJECT' THEN json_type(p, '$.id') END AS id_type,
+    CASE WHEN ok AND json_type(p) = 'OBJECT' THEN json_type(p, '$.text') END AS text_type,
+    CASE WHEN ok AND json_type(p) = 'OBJECT' THEN json_type(p, '$.label') END AS label_type,
+    CASE WHEN ok AND json_type(p) = 'OBJECT' THEN json_extract_string(p, '$.id') END AS id,
+    CASE WHEN ok AND json_type(p) = 'OBJECT' THEN json_extract_string(p, '$.text') END AS text,
+    CASE WHEN ok AND json_type(p) = 'OBJECT' THEN json_extract_string(p, '$.label') END AS label_raw
+  FROM guarded),
+labelled AS (
+  SELECT *,
+    CASE WHEN label_type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(label_raw AS DOUBLE)
+         WHEN label_type = 'VARCHAR' AND regexp_matches(regexp_replace(label_raw, '^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$', '', 'g'),
+              '^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$')
+              THEN TRY_CAST(regexp_replace(label_raw, '^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$', '', 'g') AS DOUBLE) END AS label_num
+  FROM typed),
+classified AS (
+  SELECT *,
+    CASE WHEN label_num > -1 AND label_num < 1 THEN 0 WHEN label_num >= 1 AND label_num < 2 THEN 1 END AS label,
+    CASE WHEN NOT ok THEN 'unparsable'
+         WHEN jtype <> 'OBJECT' THEN 'not_object'
+         WHEN NOT has_id THEN 'no_id'
+         WHEN id_type NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN 'bad_id'
+         WHEN NOT has_text THEN 'no_text'
+         WHEN text_type NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN 'null_text' END AS infer_reason
+  FROM labelled),
+records AS (
+  SELECT *, CASE WHEN infer_reason IS NOT NULL THEN infer_reason
+                 WHEN NOT has_label THEN 'no_label'
+                 WHEN label IS NULL THEN 'bad_label' END AS reason
+  FROM classified)
+"""
+TRAIN_RECORD_CHECKS_SQL = _RECORD_CHECKS_SQL.replace("__LIST_TABLE__", "train_list")
+INFER_RECORD_CHECKS_SQL = _RECORD_CHECKS_SQL.replace("__LIST_TABLE__", "infer_list")
+
+LABELLED_RECORDS_SQL = TRAIN_RECORD_CHECKS_SQL + """
+SELECT list_key, pos, id, text, label FROM records WHERE reason IS NULL
+"""
+
+UNLABELLED_RECORDS_SQL = INFER_RECORD_CHECKS_SQL + """
+SELECT list_key, pos, id, text FROM records WHERE infer_reason IS NULL
+"""
+
+QUARANTINED_RECORDS_SQL = TRAIN_RECORD_CHECKS_SQL + """
+SELECT list_key, pos, reason, payload FROM records WHERE reason IS NOT NULL
+"""

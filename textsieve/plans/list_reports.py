@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsieve.operators.records import decode_payloads, labelled_records, with_reason
+from textsieve.operators.records import (
+    INFER_RECORD_CHECKS_SQL,
+    TRAIN_RECORD_CHECKS_SQL,
+    decode_payloads,
+    labelled_records,
+    with_reason,
+)
 
 TRAIN_MIN_ROWS = 10
 
@@ -103,3 +109,39 @@ FROM (SELECT list_key, pos, payload FROM infer_list UNION ALL SELECT list_key, p
 GROUP BY list_key, payload
 HAVING count(*) >= 2
 """
+
+ROW_COUNTS_SQL = """
+WITH t AS (""" + TRAIN_RECORD_CHECKS_SQL + """
+  SELECT list_key, count(*) AS elements, count(*) FILTER (WHERE jtype = 'OBJECT') AS objects,
+         count(*) FILTER (WHERE reason IS NULL) AS usable FROM records GROUP BY list_key),
+i AS (""" + INFER_RECORD_CHECKS_SQL + """
+  SELECT list_key, count(*) AS elements, count(*) FILTER (WHERE jtype = 'OBJECT') AS objects,
+         count(*) FILTER (WHERE infer_reason IS NULL) AS usable FROM records GROUP BY list_key)
+SELECT list_key, elements, objects, usable, elements - usable AS quarantined FROM t
+UNION ALL
+SELECT list_key, elements, objects, usable, elements - usable AS quarantined FROM i
+"""
+
+LABEL_BALANCE_SQL = TRAIN_RECORD_CHECKS_SQL + """
+SELECT list_key, count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1,
+       count(*) FILTER (WHERE label = 1) / count(*) AS share1
+FROM records WHERE reason IS NULL GROUP BY list_key
+"""
+
+INPUT_GATE_SQL = """
+WITH t AS (""" + TRAIN_RECORD_CHECKS_SQL + """
+  SELECT list_key, count(*) FILTER (WHERE reason IS NULL) AS rows FROM records GROUP BY list_key),
+i AS (""" + INFER_RECORD_CHECKS_SQL + """
+  SELECT list_key, count(*) FILTER (WHERE ok) AS rows FROM records GROUP BY list_key)
+SELECT list_key, 'train' AS stage, rows, rows >= 10 AS ok, CASE WHEN rows < 10 THEN 'not_enough_rows' END AS error FROM t
+UNION ALL
+SELECT list_key, 'predict' AS stage, rows, rows >= 1 AS ok, CASE WHEN rows < 1 THEN 'empty_input' END AS error FROM i
+"""
+
+CONFLICTING_LABELS_SQL = TRAIN_RECORD_CHECKS_SQL + """
+SELECT list_key, id, count(*) AS records, list_sort(list_distinct(list(label))) AS labels,
+       count(DISTINCT text) AS texts
+FROM records WHERE reason IS NULL
+GROUP BY list_key, id
+HAVING count(DISTINCT label) >= 2 OR count(DISTINCT text) >= 2
+"""
