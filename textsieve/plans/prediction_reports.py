@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from textsieve.functions.jsonval import parse_payloads, variant_kind, variant_text
 from textsieve.operators.metrics import binned_auc, confusion_metrics, exact_auc
-from textsieve.operators.records import labelled_records, unlabelled_records
+from textsieve.operators.records import (
+    INFER_RECORD_CHECKS_SQL,
+    TRAIN_RECORD_CHECKS_SQL,
+    labelled_records,
+    unlabelled_records,
+)
 from textsieve.plans.list_reports import tenant_of
 
 PREDICTION_FIELDS = ("id", "pred", "prob", "ts")
@@ -131,3 +136,92 @@ def stored_prediction_quality(train_lists: DataFrame, preds: DataFrame) -> DataF
             F.coalesce("stale_predictions", F.lit(0)).cast("bigint").alias("stale_predictions"),
         )
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names). The shared part
+# keeps prediction elements the way ``prediction_elements`` does: a strict
+# JSON object (DuckDB's parser plus checks for NaN, Infinity and trailing
+# commas outside strings) with a string id, pred 0 or 1, a numeric prob and a
+# non-null ts kept as written.
+_PREDICTION_ELEMENTS_SQL = r"""
+WITH src AS (SELECT list_key, pos, payload, regexp_replace(payload, '"(?:[^"\\]|\\.)*"', '""', 'g') AS bare
+             FROM prediction_list),
+strict AS (SELECT *, json_valid(payload) AND NOT regexp_matches(bare, '(NaN|Infinity|,[ \t\n\r]*[\]}])')
+                     AND NOT regexp_matches(payload, '^[ \t\n\r]*$') AS ok FROM src),
+guarded AS (SELECT *, CASE WHEN ok THEN payload END AS p0 FROM strict),
+objects AS (SELECT *, CASE WHEN json_type(p0) = 'OBJECT' THEN p0 END AS p FROM guarded),
+fields AS (
+  SELECT list_key, pos, json_extract_string(p, '$.id') AS id,
+         TRY_CAST(json_extract_string(p, '$.pred') AS DOUBLE) AS pred_num,
+         TRY_CAST(json_extract_string(p, '$.prob') AS DOUBLE) AS prob,
+         json_extract_string(p, '$.ts') AS ts,
+         json_type(p, '$.id') AS id_type, json_type(p, '$.pred') AS pred_type,
+         json_type(p, '$.prob') AS prob_type, json_type(p, '$.ts') AS ts_type
+  FROM objects WHERE p IS NOT NULL),
+prediction_elements AS (
+  SELECT list_key, pos, id, CAST(pred_num AS INTEGER) AS pred, prob, ts FROM fields
+  WHERE id_type = 'VARCHAR' AND pred_type IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND pred_num IN (0, 1)
+    AND prob_type IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND ts_type IS NOT NULL AND ts_type <> 'NULL')
+"""
+
+LATEST_PREDICTION_PER_ID_SQL = _PREDICTION_ELEMENTS_SQL + """
+SELECT list_key, id, arg_max(pred, pos) AS pred, arg_max(prob, pos) AS prob, arg_max(ts, pos) AS ts,
+       max(pos) AS pos, count(*) AS copies
+FROM prediction_elements GROUP BY list_key, id
+"""
+
+PREDICTION_SUMMARY_SQL = _PREDICTION_ELEMENTS_SQL + r"""
+, dated AS (
+  SELECT *, CASE WHEN regexp_matches(ts, '^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}Z| \d{2}:\d{2}:\d{2})$')
+                 THEN TRY_CAST(substr(ts, 1, 10) AS DATE) END AS day
+  FROM prediction_elements)
+SELECT list_key, day, count(*) AS scored, count(DISTINCT id) AS distinct_ids,
+       count(*) FILTER (WHERE pred = 1) AS flagged, count(*) FILTER (WHERE pred = 1) / count(*) AS flagged_share,
+       avg(prob) AS mean_prob
+FROM dated GROUP BY list_key, day
+"""
+
+UNSCORED_BACKLOG_SQL = """
+WITH r AS (""" + INFER_RECORD_CHECKS_SQL + """
+  SELECT list_key, pos, id, regexp_extract(list_key, '^(.*):[^:]*$', 1) AS tenant FROM records WHERE infer_reason IS NULL),
+s AS (""" + _PREDICTION_ELEMENTS_SQL + """
+  SELECT DISTINCT regexp_extract(list_key, '^(.*):[^:]*$', 1) AS tenant, id FROM prediction_elements)
+SELECT r.list_key, r.pos, r.id FROM r ANTI JOIN s ON r.tenant = s.tenant AND r.id = s.id
+"""
+
+_EVALUATION_ROWS_SQL = """
+WITH lab AS (""" + TRAIN_RECORD_CHECKS_SQL + """
+  SELECT regexp_extract(list_key, '^(.*):[^:]*$', 1) AS tenant, id, label FROM records
+  WHERE reason IS NULL AND list_key LIKE '%:train'),
+latest AS (""" + LATEST_PREDICTION_PER_ID_SQL + """),
+lp AS (SELECT regexp_extract(list_key, '^(.*):[^:]*$', 1) AS tenant, id, prob AS score, pred AS prediction, copies
+       FROM latest WHERE list_key LIKE '%:predictions'),
+ev AS (SELECT lab.tenant, lab.label, lp.score, lp.prediction FROM lab JOIN lp ON lab.tenant = lp.tenant AND lab.id = lp.id),
+conf AS (
+  SELECT tenant, count(*) AS n, count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS q,
+         count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp, count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+         count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn, count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn
+  FROM ev GROUP BY tenant),
+metrics AS (
+  SELECT tenant, n, (tp + tn) / n AS accuracy,
+         (p / n) * CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END
+         + (q / n) * CASE WHEN 2 * tn + fn + fp > 0 THEN 2 * tn / (2 * tn + fn + fp) ELSE 0 END AS f1
+  FROM conf),
+per AS (SELECT tenant, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+        FROM ev GROUP BY tenant, score),
+cum AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY tenant ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+              AS neg_below FROM per),
+auc AS (SELECT tenant, sum(pos) AS p, sum(neg) AS q,
+               CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (neg_below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc
+        FROM cum GROUP BY tenant),
+stale AS (SELECT tenant, sum(copies - 1) AS stale_predictions FROM lp GROUP BY tenant)
+"""
+
+ACCURACY_SQL = _EVALUATION_ROWS_SQL + "SELECT tenant, n, accuracy FROM metrics"
+WEIGHTED_F1_SQL = _EVALUATION_ROWS_SQL + "SELECT tenant, n, f1 FROM metrics"
+ROC_AUC_SQL = _EVALUATION_ROWS_SQL + "SELECT tenant, p, q, auc FROM auc"
+STORED_PREDICTION_QUALITY_SQL = _EVALUATION_ROWS_SQL + """
+SELECT m.tenant, m.n, round(m.accuracy, 4) AS accuracy, round(a.auc, 4) AS auc, round(m.f1, 4) AS f1,
+       coalesce(s.stale_predictions, 0) AS stale_predictions
+FROM metrics m JOIN auc a ON m.tenant = a.tenant LEFT JOIN stale s ON m.tenant = s.tenant
+"""
