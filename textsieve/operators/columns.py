@@ -87,3 +87,11 @@ def encode_json(df: DataFrame, cols: list[str]) -> F.Column:
         guard = guard & (F.col(c).isNull() | ~(F.isnan(c) | (F.abs(F.col(c)) == float("inf"))))
     payload = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
     return F.when(guard, payload).otherwise(F.raise_error(F.lit("non-finite number in record")))
+
+
+# Reference SQL (DuckDB) for mapping the message export: msg_id, body and a truncated label.
+MAPPED_EXPORT_SQL = """
+SELECT CAST(msg_id AS VARCHAR) AS id, body AS text,
+       CASE WHEN abs(label) < 2147483648 THEN CAST(trunc(label) AS INTEGER) END AS label
+FROM corpus_rows
+"""

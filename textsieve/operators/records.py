@@ -165,3 +165,27 @@ SELECT list_key, pos, id, text FROM records WHERE infer_reason IS NULL
 QUARANTINED_RECORDS_SQL = TRAIN_RECORD_CHECKS_SQL + """
 SELECT list_key, pos, reason, payload FROM records WHERE reason IS NOT NULL
 """
+
+DECODED_OBJECTS_SQL = """
+WITH t AS (""" + TRAIN_RECORD_CHECKS_SQL + """ SELECT * FROM records),
+i AS (""" + INFER_RECORD_CHECKS_SQL + """ SELECT * FROM records),
+u AS (SELECT * FROM t UNION ALL SELECT * FROM i)
+SELECT list_key, pos, has_id, has_text, has_label,
+       CASE WHEN id_type = 'VARCHAR' THEN id WHEN id_type = 'NULL' THEN NULL
+            ELSE CAST(json_extract(payload, '$.id') AS VARCHAR) END AS id,
+       CASE WHEN text_type = 'VARCHAR' THEN text WHEN text_type = 'NULL' THEN NULL
+            ELSE CAST(json_extract(payload, '$.text') AS VARCHAR) END AS text,
+       CASE WHEN label_type = 'VARCHAR' THEN label_raw WHEN label_type = 'NULL' THEN NULL
+            ELSE CAST(json_extract(payload, '$.label') AS VARCHAR) END AS label
+FROM u WHERE jtype = 'OBJECT'
+"""
+
+NORMALIZED_TEXTS_SQL = INFER_RECORD_CHECKS_SQL + r"""
+SELECT list_key, pos, regexp_replace(text, '[ \t\n\x0B\f\r]+', ' ', 'g') AS text
+FROM records WHERE jtype = 'OBJECT' AND has_id AND text_type = 'VARCHAR'
+"""
+
+HOLDOUT_FALLBACK_SQL = TRAIN_RECORD_CHECKS_SQL + """
+, lab AS (SELECT pos FROM records WHERE reason IS NULL AND list_key = 'mailgate:train')
+SELECT pos, true AS in_train, pos = (SELECT min(pos) FROM lab) AS in_test, true AS fallback FROM lab
+"""

@@ -3,10 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from textsieve.operators.columns import check_format
 
 
+def utc_timestamps(df: DataFrame) -> DataFrame:
+    """Timestamps stored without a zone are UTC wall-clock times: make them zoned, whatever the session zone."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, TimestampNTZType):
+            c = F.make_timestamp(
+                F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                F.date_part(F.lit("SECOND"), c), F.lit("UTC"),
+            )
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
 def read_dataset(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     """Read ``path`` as Parquet (stored schema) or CSV (header, standard quoting, types inferred).
 
@@ -14,7 +30,7 @@ def read_dataset(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     """
     f = check_format(fmt)
     if f == "parquet":
-        return spark.read.parquet(path)
+        return utc_timestamps(spark.read.parquet(path))
     return (
         spark.read.option("header", "true")
         .option("inferSchema", "true")
