@@ -59,3 +59,27 @@ def test_short_rows_and_missing_columns(spark):
     assert rows == {1: None, 2: None, 3: "short_row"}
     h = {r.file_name: list(r.header) for r in up.headers(_lines(spark)).collect()}
     assert h["uploads/acme/infer-2026-01-01-2.csv"] == ["id", "text"]
+
+
+def test_folder_reader_agrees_with_line_parser(spark, scratch):
+    from textsieve.plans.ingest import read_upload_folder
+
+    # Made-up labelled upload for the test, with CRLF ends and a quoted field spanning lines.
+    extra = {"uploads/gamma/train-2026-01-03-4.csv": 'id,label,text\r\n1,1,"two\r\nlines"\r\n2,0,plain\r\n3,x,bad\r\n'}
+    rows = []
+    for name, content in {**FILES, **extra}.items():
+        for i, line in enumerate(content[:-1].split("\n"), start=1):
+            rows.append((name, i, line))
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    from textsieve.operators.features import collapse_whitespace
+
+    # Spark's CSV reader turns CRLF inside quoted fields into LF; training
+    # collapses whitespace first, so the records it learns from are the same.
+    def learned(df):
+        return sorted(tuple(r) for r in df.select("id", collapse_whitespace(F.col("text")).alias("t"), "label").collect())
+
+    via_files = learned(read_upload_folder(spark, lines, f"{scratch}/files"))
+    t = up.upload_table(lines).where(up.has_columns(["id", "text", "label"]))
+    via_lines = learned(up.check_records(t, True).where(F.col("reason").isNull()))
+    assert via_files == via_lines
+    assert ("1", "two lines", 1) in via_lines

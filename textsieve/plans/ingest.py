@@ -94,11 +94,13 @@ def read_upload_folder(spark: SparkSession, lines: DataFrame, folder: str) -> Da
     (id, text, label) and drops the rest.
     """
     h = up.headers(lines).where(up.has_columns(["id", "text", "label"]))
-    groups = h.groupBy("header").agg(F.collect_list("file_name").alias("files")).collect()
+    h = h.select("file_name", F.array_join("header", "\u0000").alias("_layout"), "header")
+    # Only the distinct header layouts reach the driver; files are matched by a join.
+    layouts = h.select("_layout", "header").dropDuplicates(["_layout"]).collect()
     labelled = lines.join(h.select("file_name"), "file_name", "left_semi")
     up.write_upload_files(labelled, folder)
     parts = []
-    for g in groups:
+    for g in layouts:
         names = list(g["header"])
         schema = ", ".join(f"`c{i}` string" for i in range(len(names))) + ", `_corrupt` string"
         df = (
@@ -113,7 +115,8 @@ def read_upload_folder(spark: SparkSession, lines: DataFrame, folder: str) -> Da
             .csv(folder)
         )
         pos = {n: i for i, n in reversed(list(enumerate(names)))}
-        part = df.where(F.col("file_name").isin(list(g["files"]))).select(
+        files = h.where(F.col("_layout") == g["_layout"]).select("file_name")
+        part = df.join(files, "file_name", "left_semi").select(
             F.col(f"c{pos['id']}").alias("id"),
             F.col(f"c{pos['text']}").alias("text"),
             text_label(F.col(f"c{pos['label']}")).alias("label"),
