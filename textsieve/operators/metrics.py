@@ -65,14 +65,15 @@ def _keyed(df: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, list[str]]:
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Write the (small) distinct-score table to the checkpoint folder when one is set.
+    """Write the (small) distinct-score table to the session's checkpoint folder.
 
     The table feeds several branches of the plan; reading it back keeps the
     input's lineage (decoding, joins) from being computed once per branch.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    from textsieve.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _score_counts(df: DataFrame, groups: Sequence[str], label: str, score: str) -> DataFrame:
