@@ -4,8 +4,6 @@ import json
 import math
 import re
 
-from pyspark.sql import functions as F
-
 from textsieve.operators.records import decode_payloads, labelled_records, quarantined_records, with_reason
 
 _NUM = re.compile(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$")
@@ -134,4 +132,3 @@ def test_filters_do_not_reparse(spark):
     df = spark.createDataFrame([("k:train", 0, PAYLOADS[0])], "list_key string, pos bigint, payload string")
     plan = labelled_records(df)._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" in plan
-    assert F is not None

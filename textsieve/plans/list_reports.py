@@ -16,10 +16,6 @@ from textsieve.operators.records import (
 TRAIN_MIN_ROWS = 10
 
 
-def _list_kind(col: str = "list_key"):
-    return F.when(F.col(col).endswith(":train"), "train").otherwise("infer")
-
-
 def row_counts(train_lists: DataFrame, infer_lists: DataFrame) -> DataFrame:
     """Per list: elements, strict JSON objects, usable records and the quarantined rest."""
 
