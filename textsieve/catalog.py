@@ -22,7 +22,7 @@ from textsieve.operators import model as M
 from textsieve.functions.jsonval import text_label
 from textsieve.operators.columns import encode_json, map_columns, surrogate_ids, truncated_label
 from textsieve.operators.ordering import dense_index, int_blocks
-from textsieve.operators.records import decode_payloads
+from textsieve.operators.records import decode_payloads, with_reason
 from textsieve.sources import uploads as up
 from textsieve.operators.metrics import exact_auc
 from textsieve.plans import ingest, scoring, training
@@ -30,7 +30,7 @@ from textsieve.sources.datasets import read_dataset
 from textsieve.streaming import jobs
 from textsieve.session import checkpoint_root, new_work_dir
 from textsieve.sources.lists import ListStore, StatusLog
-from textsieve.operators.records import decoded_objects, labelled_records, quarantined_records, unlabelled_records
+from textsieve.operators.records import decoded_objects, labelled_records, unlabelled_records
 from textsieve.operators.split import assign_side, with_fallback
 from textsieve.plans import list_reports, prediction_reports, status_reports
 from textsieve.sources.lists import list_elements, list_lengths as _lengths, read_list_table
@@ -97,8 +97,24 @@ def unlabelled_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training-list elements a run cannot use, each with its first failing reason."""
-    return quarantined_records(_lists(spark, tables_dir, "train_list"))
+    """Training-list elements a run cannot use, each with its first failing reason.
+
+    The quarantine table is written, and one read failure per unparsable
+    element is logged after the existing run-log entries; the written table
+    is returned.
+    """
+    wd = new_work_dir(spark, "quarantine")
+    lists = _lists(spark, tables_dir, "train_list")
+    decoded = with_reason(decode_payloads(lists), labelled=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
+        training.log_read_failures(log, decoded, f"{wd}:read")
+        decoded.where(F.col("reason").isNotNull()).select("list_key", "pos", "reason", "payload").write.mode(
+            "overwrite"
+        ).parquet(f"{wd}/quarantine")
+    finally:
+        decoded.unpersist()
+    return spark.read.parquet(f"{wd}/quarantine")
 
 
 def normalize_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
