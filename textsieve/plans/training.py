@@ -201,22 +201,53 @@ def train_per_tenant(
     model_root: str,
     log: StatusLog,
     run_id: str,
-    parallel: int = 4,
+    parallel: int | None = None,
+    stage_dir: str | None = None,
 ) -> dict[str, TrainResult]:
-    """One list-preset model per training list, fitted as concurrent Spark jobs.
+    """One list-preset model per training list.
 
-    Each tenant's fit is a distributed job over only that tenant's rows; a
-    pool of driver threads keeps several tenants' jobs running at once so
-    that a large tenant does not hold back the small ones.
+    The lists are decoded once: read failures of every list are logged in one
+    pass, and usable records are written partitioned by list key, so each
+    tenant's fit reads only its own partition. Fits are distributed MLlib
+    jobs; a pool of driver threads keeps several tenants' jobs running at once
+    so that a large tenant does not hold back the small ones.
     """
-    keys = [r["list_key"] for r in lists.select("list_key").distinct().collect()]
+    stage_dir = stage_dir or f"{model_root}/_records"
+    decoded = with_reason(decode_payloads(lists), labelled=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        log_read_failures(log, decoded, f"{run_id}:read")
+        decoded.where(F.col("reason").isNull()).select(
+            "list_key", "pos", "id", "text", F.col("label").cast("int").alias("label")
+        ).write.mode("overwrite").partitionBy("list_key").parquet(stage_dir)
+        sizes = {
+            r["list_key"]: int(r["n"])
+            for r in decoded.groupBy("list_key").agg(F.sum(F.col("reason").isNull().cast("int")).alias("n")).collect()
+        }
+    finally:
+        decoded.unpersist()
+    staged = spark.read.schema("pos bigint, id string, text string, label int, list_key string").parquet(stage_dir)
 
     def one(key: str) -> tuple[str, TrainResult]:
         tenant = key.rsplit(":", 1)[0]
-        res = train_from_list(
-            spark, lists, key, f"{model_root}/{tenant}", log, f"{run_id}:{key}", status_key=f"{tenant}:status"
-        )
+        status_key = f"{tenant}:status"
+        n = sizes[key]
+        if n < TRAIN_MIN_ROWS:
+            log_event(spark, log, status_key, "train", 0, {"error": "not_enough_rows", "rows": n}, f"{run_id}:{key}:train")
+            return key, TrainResult(ok=False, rows_total=n)
+        records = staged.where(F.col("list_key") == key).select("pos", "id", "text", "label")
+        model_dir = f"{model_root}/{tenant}"
+        res = fit_and_evaluate(records, M.LIST_PRESET, model_dir, ["id", "text", "label"], order=["pos"])
+        msg = {
+            "rows_total": res.rows_total,
+            "rows_train": res.rows_train,
+            "rows_test": res.rows_test,
+            "metrics": {"auc": _r4(res.auc), "f1": _r4(res.f1), "accuracy": _r4(res.accuracy)},
+            "model_dir": model_dir,
+            "train_time_sec": round(res.train_time_sec, 3),
+        }
+        log_event(spark, log, status_key, "train", 1, msg, f"{run_id}:{key}:train")
         return key, res
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        return dict(pool.map(one, sorted(keys)))
+    workers = parallel or spark.sparkContext.defaultParallelism
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        return dict(pool.map(one, sorted(sizes)))
