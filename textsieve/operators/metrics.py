@@ -64,11 +64,11 @@ def _keyed(df: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn("_all", F.lit(0)), ["_all"]
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write the (small) distinct-score table to the session's checkpoint folder.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a table that feeds several branches of a plan to the session's checkpoint folder.
 
-    The table feeds several branches of the plan; reading it back keeps the
-    input's lineage (decoding, joins) from being computed once per branch.
+    Reading it back keeps the input's lineage (decoding, joins) from being
+    computed once per branch, and cuts that lineage for recovery.
     """
     from textsieve.session import checkpoint_root
 
@@ -82,7 +82,7 @@ def _score_counts(df: DataFrame, groups: Sequence[str], label: str, score: str)
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("_pos"),
         F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("bigint").alias("_neg"),
     ).withColumn("_one", F.lit(1))
-    per = _materialize(per)
+    per = materialize(per)
     qs = [i / SCORE_BLOCKS for i in range(1, SCORE_BLOCKS)]
     bounds = per.groupBy(*groups).agg(F.percentile_approx("_s", qs, 10000).alias("_bounds"))
     with_b = per.join(bounds, list(groups), "inner")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textsieve.functions.jsonval import parse_payloads, variant_kind, variant_text
-from textsieve.operators.metrics import binned_auc, confusion_metrics, exact_auc
+from textsieve.operators.metrics import binned_auc, confusion_metrics, exact_auc, materialize
 from textsieve.operators.records import (
     INFER_RECORD_CHECKS_SQL,
     TRAIN_RECORD_CHECKS_SQL,
@@ -85,15 +85,18 @@ def unscored_backlog(infer_lists: DataFrame, preds: DataFrame) -> DataFrame:
     return rec.join(scored, ["tenant", "id"], "left_anti").select("list_key", "pos", "id")
 
 
-def evaluation_rows(train_lists: DataFrame, preds: DataFrame) -> DataFrame:
+def evaluation_rows(train_lists: DataFrame, preds: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Labelled records joined to the latest prediction of their id in the same tenant.
 
-    Columns: tenant, id, label, score (prob), prediction (pred).
+    Columns: tenant, id, label, score (prob), prediction (pred). ``latest`` is
+    ``latest_per_id`` of the prediction lists when already computed.
     """
     lab = labelled_records(train_lists).where(F.col("list_key").endswith(":train")).select(
         tenant_of().alias("tenant"), "id", "label"
     )
-    latest = latest_per_id(preds.where(F.col("list_key").endswith(":predictions"))).select(
+    if latest is None:
+        latest = latest_per_id(preds.where(F.col("list_key").endswith(":predictions")))
+    latest = latest.select(
         tenant_of().alias("tenant"), "id", F.col("prob").alias("score"), F.col("pred").alias("prediction")
     )
     return lab.join(latest, ["tenant", "id"], "inner")
@@ -116,14 +119,17 @@ def binned_auc_report(rows: DataFrame) -> DataFrame:
 
 
 def stored_prediction_quality(train_lists: DataFrame, preds: DataFrame) -> DataFrame:
-    """Per tenant: n, accuracy, auc, f1 (4 decimals) and superseded prediction elements."""
-    rows = evaluation_rows(train_lists, preds)
+    """Per tenant: n, accuracy, auc, f1 (4 decimals) and superseded prediction elements.
+
+    The latest-prediction table and the evaluation rows are each computed once
+    and read back by the three reports that use them.
+    """
+    latest = materialize(latest_per_id(preds.where(F.col("list_key").endswith(":predictions"))))
+    rows = materialize(evaluation_rows(train_lists, preds, latest))
     conf = confusion_metrics(rows, ["tenant"])
     auc = exact_auc(rows, ["tenant"]).select("tenant", "auc")
-    stale = (
-        latest_per_id(preds.where(F.col("list_key").endswith(":predictions")))
-        .groupBy(tenant_of().alias("tenant"))
-        .agg(F.sum(F.col("copies") - 1).cast("bigint").alias("stale_predictions"))
+    stale = latest.groupBy(tenant_of().alias("tenant")).agg(
+        F.sum(F.col("copies") - 1).cast("bigint").alias("stale_predictions")
     )
     return (
         conf.join(auc, "tenant", "left")
