@@ -38,6 +38,29 @@ class FileLists:
     def delete(self, key):
         return self._update(lambda d: 1 if d.pop(key, None) is not None else 0)
 
+    def xadd(self, key, fields):
+        def add(d):
+            stream = d.setdefault("stream:" + key, [])
+            last = stream[-1][0] if stream else "0-0"
+            ms, seq = (int(x) for x in last.split("-"))
+            entry_id = f"{ms}-{seq + 1}"
+            stream.append([entry_id, dict(fields)])
+            return entry_id
+
+        return self._update(add)
+
+    def xrange(self, key, start, end, count=None):
+        def get(d):
+            def num(i):
+                a, b = i.split("-")
+                return (int(a), int(b))
+
+            lo = (0, 0) if start == "-" else num(start)
+            items = [(i, f) for i, f in d.get("stream:" + key, []) if num(i) >= lo]
+            return items[:count] if count else items
+
+        return self._update(get)
+
 
 def make_client(path):
     return FileLists(path)

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from textsieve.sources.keyvalue import RecordListDataSource
+from textsieve.sources.keyvalue import RecordListDataSource, StatusStreamDataSource
 from tests.kvstub import make_client
 
 
@@ -26,3 +26,19 @@ def test_write_then_read_keeps_order_and_adds_once(spark, scratch):
     assert got == sorted([("a:train", 0, "old")] + [("a:train", i + 1, f"a{i}") for i in range(7)] + [("b:train", 0, "b0"), ("b:train", 1, "b1")])
     assert back.rdd.getNumPartitions() == 4
     assert back.where(F.col("list_key") == "a:train").count() == 8
+
+
+def test_status_events_publish_in_order_and_read_back(spark, scratch):
+    spark.dataSource.register(StatusStreamDataSource)
+    path = os.path.join(scratch, "streams.json")
+    opts = {"client": "tests.kvstub:make_client", "client_arg": path, "page_size": "2"}
+    client = make_client(path)
+    client.xadd("ops:status", {"stage": "push", "ok": "1", "msg": "{}"})
+    ev = spark.createDataFrame(
+        [("ops:status", "read", "0", '{"key":"k:infer","error":"bad"}', p) for p in range(5)],
+        "stream_key string, stage string, ok string, msg string, pos bigint",
+    )
+    ev.repartition(1).sortWithinPartitions("pos").drop("pos").write.format("statusstream").options(**opts).mode("append").save()
+    back = spark.read.format("statusstream").options(keys="ops:status", **opts).load().collect()
+    assert [r.stage for r in back] == ["push"] + ["read"] * 5
+    assert len({r.entry_id for r in back}) == 6

@@ -196,3 +196,131 @@ class RecordListDataSource(DataSource):
         if overwrite:
             raise ValueError("record lists are appended to; replace a list by deleting its key first")
         return RecordListWriter(self.options)
+
+
+# ---------------------------------------------------------------- run-log streams
+
+STATUS_SCHEMA = StructType(
+    [
+        StructField("stream_key", StringType()),
+        StructField("entry_id", StringType()),
+        StructField("stage", StringType()),
+        StructField("ok", StringType()),
+        StructField("msg", StringType()),
+    ]
+)
+
+# Server-side publish of staged events: each staged element is a JSON array
+# [stage, ok, msg]; they are added to the stream in order with fresh ids.
+PUBLISH_EVENTS_SCRIPT = """
+local items = redis.call('LRANGE', KEYS[1], 0, -1)
+for i = 1, #items do
+  local e = cjson.decode(items[i])
+  redis.call('XADD', KEYS[2], '*', 'stage', e[1], 'ok', e[2], 'msg', e[3])
+end
+redis.call('DEL', KEYS[1])
+return #items
+"""
+
+
+def publish_staged(client, stage: str, stream: str) -> None:
+    """Add the staged events of list ``stage`` to ``stream`` and delete it; on the server when possible."""
+    import json
+
+    if hasattr(client, "eval"):
+        client.eval(PUBLISH_EVENTS_SCRIPT, 2, stage, stream)
+        return
+    for item in client.lrange(stage, 0, -1):
+        s, ok, msg = json.loads(item)
+        client.xadd(stream, {"stage": s, "ok": ok, "msg": msg})
+    client.delete(stage)
+
+
+@dataclass
+class StreamPart(InputPartition):
+    key: str
+
+
+class StatusStreamReader(DataSourceReader):
+    """One partition per stream; entries are paged with XRANGE."""
+
+    def __init__(self, options: dict):
+        self.options = options
+        self.keys = [k for k in options.get("keys", "").split(",") if k]
+        self.page = int(options.get("page_size", "10000"))
+
+    def partitions(self):
+        return [StreamPart(k) for k in self.keys] or [StreamPart("")]
+
+    def read(self, partition: StreamPart):
+        if not partition.key:
+            return
+        client = make_client(self.options.get("client"), self.options.get("client_arg"))
+        start = "-"
+        while True:
+            entries = client.xrange(partition.key, start, "+", count=self.page)
+            for entry_id, fields in entries:
+                yield (partition.key, entry_id, fields.get("stage"), fields.get("ok"), fields.get("msg"))
+            if len(entries) < self.page:
+                return
+            ms, seq = entries[-1][0].split("-")
+            start = f"{ms}-{int(seq) + 1}"
+
+
+class StatusStreamWriter(DataSourceWriter):
+    """Events staged per task as JSON [stage, ok, msg], published to their streams at job commit."""
+
+    def __init__(self, options: dict):
+        self.options = options
+        self.job = uuid.uuid4().hex
+
+    def write(self, iterator):
+        import json
+
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        part = ctx.partitionId() if ctx else 0
+        attempt = ctx.attemptNumber() if ctx else 0
+        client = make_client(self.options.get("client"), self.options.get("client_arg"))
+        staged, seen = [], set()
+        for row in iterator:
+            stage = f"{row.stream_key}:staging:{self.job}:{part}:{attempt}"
+            if stage not in seen:
+                seen.add(stage)
+                staged.append((row.stream_key, stage))
+            client.rpush(stage, json.dumps([row.stage, str(row.ok), row.msg], ensure_ascii=False))
+        return StagedLists(part, staged)
+
+    def commit(self, messages):
+        client = make_client(self.options.get("client"), self.options.get("client_arg"))
+        for msg in sorted((m for m in messages if m is not None), key=lambda m: m.partition):
+            for stream, stage in msg.staged:
+                publish_staged(client, stage, stream)
+
+    def abort(self, messages):
+        client = make_client(self.options.get("client"), self.options.get("client_arg"))
+        for msg in messages:
+            if msg is None:
+                continue
+            for _, stage in msg.staged:
+                client.delete(stage)
+
+
+class StatusStreamDataSource(DataSource):
+    """Format ``statusstream``: run-log streams of a key-value store as (stream_key, entry_id, stage, ok, msg)."""
+
+    @classmethod
+    def name(cls):
+        return "statusstream"
+
+    def schema(self):
+        return STATUS_SCHEMA
+
+    def reader(self, schema):
+        return StatusStreamReader(self.options)
+
+    def writer(self, schema, overwrite):
+        if overwrite:
+            raise ValueError("run-log streams are appended to")
+        return StatusStreamWriter(self.options)
