@@ -17,24 +17,27 @@ from pyspark.ml.feature import IDF, HashingTF, Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsieve.functions.jsonval import text_label
 from textsieve.operators import features as feat
 from textsieve.operators import model as M
-from textsieve.functions.jsonval import text_label
 from textsieve.operators.columns import encode_json, map_columns, surrogate_ids, truncated_label
+from textsieve.operators.metrics import exact_auc
 from textsieve.operators.ordering import dense_index, int_blocks
-from textsieve.operators.records import decode_payloads, with_reason
+from textsieve.operators.records import (
+    decode_payloads,
+    decoded_objects,
+    labelled_records,
+    unlabelled_records,
+    with_reason,
+)
+from textsieve.operators.split import assign_side, with_fallback
+from textsieve.plans import ingest, list_reports, prediction_reports, scoring, status_reports, training
+from textsieve.session import checkpoint_root, new_work_dir
 from textsieve.sources import uploads as up
-from textsieve.operators.metrics import exact_auc
-from textsieve.plans import ingest, scoring, training
 from textsieve.sources.datasets import read_dataset
+from textsieve.sources.lists import ListStore, StatusLog, list_elements, read_list_table
+from textsieve.sources.lists import list_lengths as _lengths
 from textsieve.streaming import jobs
-from textsieve.session import checkpoint_root, new_work_dir
-from textsieve.sources.lists import ListStore, StatusLog
-from textsieve.operators.records import decoded_objects, labelled_records, unlabelled_records
-from textsieve.operators.split import assign_side, with_fallback
-from textsieve.plans import list_reports, prediction_reports, status_reports
-from textsieve.sources.lists import list_elements, list_lengths as _lengths, read_list_table
-
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -440,7 +443,7 @@ def predict_all_tenants(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _predict_mailgate(spark, tables_dir, stop_after=None, run_dir=None):
+def _predict_hot_tenant(spark, tables_dir, stop_after=None, run_dir=None):
     res = _trained_list_model(spark, tables_dir)
     wd = run_dir or new_work_dir(spark, "predict-list")
     store = ListStore(spark, f"{wd}/lists", base=_lists(spark, tables_dir, "prediction_list"))
@@ -456,17 +459,17 @@ def _predict_mailgate(spark, tables_dir, stop_after=None, run_dir=None):
 
 def predict_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score mailgate's inference list with its saved model and append to its prediction list."""
-    return _predict_mailgate(spark, tables_dir)[0]
+    return _predict_hot_tenant(spark, tables_dir)[0]
 
 
 def predict_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop a scoring run after it has scored, start it again with the same run id, and return its rows."""
     wd = new_work_dir(spark, "predict-resume")
     try:
-        _predict_mailgate(spark, tables_dir, stop_after="score", run_dir=wd)
+        _predict_hot_tenant(spark, tables_dir, stop_after="score", run_dir=wd)
     except InterruptedError:
         pass
-    return _predict_mailgate(spark, tables_dir, run_dir=wd)[0]
+    return _predict_hot_tenant(spark, tables_dir, run_dir=wd)[0]
 
 
 # ---------------------------------------------------------------- uploads (CSV files as lines)
@@ -489,12 +492,6 @@ def require_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return h.select("file_name", "kind", missing.alias("missing"), (F.size(missing) == 0).alias("ok"))
 
 
-def _checked_uploads(spark, tables_dir, kind: str):
-    t = up.upload_table(_upload_lines(spark, tables_dir)).where(F.col("kind") == kind)
-    names = ["id", "text", "label"] if kind == "train" else ["id", "text"]
-    return up.check_records(t.where(up.has_columns(names)), labelled=(kind == "train"))
-
-
 def _ingest(spark, tables_dir, kind: str) -> DataFrame:
     wd = new_work_dir(spark, f"ingest-{kind}")
     store = ListStore(spark, f"{wd}/lists")
