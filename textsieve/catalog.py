@@ -728,3 +728,8 @@ def ingest_train_predict_cycle(spark: SparkSession, tables_dir: str) -> DataFram
         spark, lines, pick["file_name"], infer_pick["file_name"], "cycle:input", store, log, wd, FIXED_RUN_TIME, wd
     )
     return empty if out is None else out
+
+
+def score_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tenant and day, the flagged share of stored predictions against the training label share."""
+    return prediction_reports.score_drift(_lists(spark, tables_dir, "train_list"), _preds(spark, tables_dir))

@@ -231,3 +231,37 @@ SELECT m.tenant, m.n, round(m.accuracy, 4) AS accuracy, round(a.auc, 4) AS auc,
        coalesce(s.stale_predictions, 0) AS stale_predictions
 FROM metrics m JOIN auc a ON m.tenant = a.tenant LEFT JOIN stale s ON m.tenant = s.tenant
 """
+
+
+def score_drift(train_lists: DataFrame, preds: DataFrame) -> DataFrame:
+    """Per tenant and UTC day: share of stored predictions flagged as spam against the training label share.
+
+    A model whose flagged share drifts far from the share of spam in the data
+    it learned from is a candidate for retraining. Columns: tenant, day,
+    scored, flagged_share, train_share1, gap (flagged_share - train_share1).
+    """
+    daily = prediction_summary(preds.where(F.col("list_key").endswith(":predictions"))).select(
+        tenant_of().alias("tenant"), "day", "scored", "flagged"
+    )
+    daily = daily.groupBy("tenant", "day").agg(F.sum("scored").alias("scored"), F.sum("flagged").alias("flagged"))
+    lab = labelled_records(train_lists).where(F.col("list_key").endswith(":train"))
+    base = lab.groupBy(tenant_of().alias("tenant")).agg(F.avg("label").alias("train_share1"))
+    return daily.join(base, "tenant", "left").select(
+        "tenant", "day", F.col("scored").cast("bigint"),
+        (F.col("flagged") / F.col("scored")).alias("flagged_share"),
+        "train_share1",
+        (F.col("flagged") / F.col("scored") - F.col("train_share1")).alias("gap"),
+    )
+
+
+SCORE_DRIFT_SQL = """
+WITH p AS (""" + PREDICTION_SUMMARY_SQL + """),
+d AS (SELECT regexp_extract(list_key, '^(.*):[^:]*$', 1) AS tenant, day, sum(scored) AS scored, sum(flagged) AS flagged
+      FROM p WHERE list_key LIKE '%:predictions' GROUP BY 1, 2),
+lab AS (""" + TRAIN_RECORD_CHECKS_SQL + """
+  SELECT regexp_extract(list_key, '^(.*):[^:]*$', 1) AS tenant, avg(label) AS train_share1
+  FROM records WHERE reason IS NULL AND list_key LIKE '%:train' GROUP BY 1)
+SELECT d.tenant, d.day, d.scored, d.flagged / d.scored AS flagged_share, lab.train_share1,
+       d.flagged / d.scored - lab.train_share1 AS gap
+FROM d LEFT JOIN lab ON d.tenant = lab.tenant
+"""
