@@ -91,3 +91,15 @@ def test_resume_appends_each_prediction_once(spark, scratch):
     ev = _events(log)
     assert sum(1 for e in ev if e[1] == "predict") == 1
     assert sum(1 for e in ev if e[1] == "read") == 1
+
+
+def test_train_from_dataset_csv_without_id_and_without_label(spark, scratch):
+    # Made-up messages for the test, written as a CSV folder.
+    rows = [(("win cash now " if i % 3 == 0 else "see you soon ") + str(i), float(i % 3 == 0)) for i in range(40)]
+    spark.createDataFrame(rows, "body string, spam double").coalesce(1).write.option("header", True).csv(f"{scratch}/ds")
+    res = training.train_from_dataset(spark, f"{scratch}/ds", "CSV", f"{scratch}/m", text_col="body", label_col="spam", id_col="id")
+    assert res.ok and res.rows_total == 40 and res.rows_train + res.rows_test == 40
+    with pytest.raises(ValueError, match="unlabelled"):
+        training.train_from_dataset(spark, f"{scratch}/ds", "csv", f"{scratch}/m2", text_col="body", label_col="label")
+    with pytest.raises(ValueError):
+        training.train_from_dataset(spark, f"{scratch}/ds", "json", f"{scratch}/m3", text_col="body", label_col="spam")

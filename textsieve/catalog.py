@@ -367,13 +367,12 @@ def fit_text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_from_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the files preset on the message export; unrounded hold-out metrics."""
-    rec = _corpus_records(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wd = new_work_dir(spark, "train-corpus")
-        res = training.fit_and_evaluate(rec, M.FILES_PRESET, f"{wd}/model", ["id", "text", "label"], fallback=False)
-    finally:
-        rec.unpersist()
+    """Train the files preset on the message export (text body, label label, id msg_id); unrounded hold-out metrics."""
+    wd = new_work_dir(spark, "train-corpus")
+    res = training.train_from_dataset(
+        spark, f"{tables_dir.rstrip('/')}/corpus_rows.parquet", "parquet", f"{wd}/model",
+        text_col="body", label_col="label", id_col="msg_id",
+    )
     return training.report_frame(spark, [res], rounded=False).drop("used_fallback")
 
 

@@ -251,3 +251,43 @@ def train_per_tenant(
     workers = parallel or spark.sparkContext.defaultParallelism
     with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         return dict(pool.map(one, sorted(sizes)))
+
+
+def train_from_dataset(
+    spark: SparkSession,
+    path: str,
+    fmt: str,
+    model_dir: str,
+    text_col: str = "text",
+    label_col: str = "label",
+    id_col: str | None = "id",
+    test_size: float = M.FILES_PRESET.test_size,
+    seed: int = M.FILES_PRESET.seed,
+    preset: M.Preset = M.FILES_PRESET,
+) -> TrainResult:
+    """Train from a Parquet or CSV dataset with caller-named columns (the files preset by default).
+
+    The text column must exist; without the label column the dataset is
+    unlabelled and training stops with an error. Without the id column, ids
+    are generated and the split uses the text and label only. Rows whose text
+    is null are set aside, and labels are truncated toward zero and kept when
+    0 or 1.
+    """
+    from textsieve.operators.columns import map_columns
+    from textsieve.sources.datasets import read_dataset
+
+    df = read_dataset(spark, path, fmt)
+    if text_col not in df.columns:
+        raise ValueError(f"text column {text_col!r} not found; columns: {df.columns}")
+    if label_col not in df.columns:
+        raise ValueError(f"label column {label_col!r} not found: the dataset is unlabelled and cannot be trained on")
+    has_id = bool(id_col) and id_col in df.columns
+    mapped = map_columns(df, id_col if has_id else None, text_col, label_col)
+    records = mapped.where(F.col("text").isNotNull() & F.col("label").isin(0, 1))
+    content = ["id", "text", "label"] if has_id else ["text", "label"]
+    run_preset = M.Preset(preset.name, preset.num_features, preset.max_iter, test_size, seed)
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return fit_and_evaluate(records, run_preset, model_dir, content, fallback=False)
+    finally:
+        records.unpersist()
