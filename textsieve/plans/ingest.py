@@ -9,6 +9,7 @@ and one ``push`` event per file records its key and accepted row count.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,8 @@ def ingest_uploads(
     """
     checked, _rejected = accepted_uploads(lines, kind)
     list_key = F.concat(up.upload_tenant(F.col("file_name")), F.lit(f":{kind}"))
-    checked = checked.withColumn("list_key", list_key)
+    # Parsed once for the quarantine table, the accepted records and the per-file counts.
+    checked = checked.withColumn("list_key", list_key).persist(StorageLevel.MEMORY_AND_DISK)
     checked.where(F.col("reason").isNotNull()).select("file_name", "rec_no", "reason", "fields").write.mode(
         "overwrite"
     ).parquet(quarantine_dir)
@@ -72,6 +74,7 @@ def ingest_uploads(
         "file_name",
     )
     log.append(events, f"{run_id}:push", order=["file_name"], blocks=[F.lit(0)])
+    checked.unpersist()
     return accepted.select("list_key", "file_name", "rec_no", *cols)
 
 
