@@ -145,3 +145,105 @@ def write_upload_files(lines: DataFrame, folder: str) -> None:
         .partitionBy("file_name")
         .text(folder)
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names). The shared part
+# rebuilds records from lines the same way: quote parity per line, a record
+# starts after an even number of quotes, CR of a line end outside quotes and
+# blank lines outside quotes dropped, fields split with one regex and unquoted.
+_UPLOAD_RECORDS_SQL = r"""
+WITH l AS (
+  SELECT file_name, line_no, CASE WHEN line_no = 1 THEN regexp_replace(line, '^\x{FEFF}', '') ELSE line END AS line0
+  FROM upload_lines),
+q AS (SELECT *, (length(line0) - length(replace(line0, '"', ''))) % 2 AS qp FROM l),
+c AS (SELECT *, sum(qp) OVER (PARTITION BY file_name ORDER BY line_no) AS qc FROM q),
+m AS (SELECT file_name, line_no,
+             CASE WHEN qc % 2 = 0 THEN regexp_replace(line0, '\r$', '') ELSE line0 END AS line1,
+             (qc - qp) % 2 = 0 AS is_start
+      FROM c),
+k AS (SELECT * FROM m WHERE NOT (is_start AND line1 = '')),
+r AS (SELECT *, sum(CASE WHEN is_start THEN 1 ELSE 0 END) OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS rec_no FROM k),
+recs AS (SELECT file_name, rec_no, string_agg(line1, chr(10) ORDER BY line_no) AS text FROM r GROUP BY file_name, rec_no),
+parsed AS (
+  SELECT file_name, rec_no,
+         list_transform(regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1),
+                        lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                                  THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
+  FROM recs),
+headers AS (
+  SELECT file_name, fields AS header,
+         CASE WHEN regexp_matches(file_name, '^uploads/[^/]+/train-[^/]*$') THEN 'train' ELSE 'infer' END AS kind,
+         regexp_extract(file_name, '^uploads/([^/]+)/', 1) AS tenant
+  FROM parsed WHERE rec_no = 0),
+data AS (
+  SELECT p.file_name, p.rec_no, p.fields, h.header, h.kind, h.tenant,
+         len(p.fields) AS n_fields, len(h.header) AS n_header,
+         CASE WHEN list_position(h.header, 'id') > 0 THEN p.fields[list_position(h.header, 'id')] END AS id,
+         CASE WHEN list_position(h.header, 'text') > 0 THEN p.fields[list_position(h.header, 'text')] END AS text,
+         CASE WHEN list_position(h.header, 'label') > 0 THEN p.fields[list_position(h.header, 'label')] END AS raw_label
+  FROM parsed p JOIN headers h ON p.file_name = h.file_name WHERE p.rec_no > 0),
+labelled AS (
+  SELECT *, CASE WHEN regexp_matches(regexp_replace(raw_label, '^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$', '', 'g'),
+                                     '^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$')
+                 THEN TRY_CAST(regexp_replace(raw_label, '^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$', '', 'g') AS DOUBLE) END AS label_num
+  FROM data),
+checked AS (
+  SELECT *, CASE WHEN label_num > -1 AND label_num < 1 THEN 0 WHEN label_num >= 1 AND label_num < 2 THEN 1 END AS label,
+         CASE WHEN n_fields < n_header THEN 'short_row' WHEN coalesce(text, '') = '' THEN 'empty_text' END AS base_reason
+  FROM labelled)
+"""
+
+CSV_RECORDS_SQL = _UPLOAD_RECORDS_SQL + """
+SELECT file_name, rec_no, id, text, raw_label AS label FROM checked
+WHERE list_contains(header, 'id') AND list_contains(header, 'text')
+"""
+
+REQUIRED_COLUMNS_SQL = _UPLOAD_RECORDS_SQL + """
+, req AS (SELECT file_name, kind, header,
+                 CASE WHEN kind = 'train' THEN ['id', 'text', 'label'] ELSE ['id', 'text'] END AS need FROM headers)
+SELECT file_name, kind, list_filter(need, lambda n: NOT list_contains(header, n)) AS missing,
+       len(list_filter(need, lambda n: NOT list_contains(header, n))) = 0 AS ok
+FROM req
+"""
+
+BINARY_LABELS_SQL = _UPLOAD_RECORDS_SQL + """
+SELECT file_name, rec_no, label FROM checked
+WHERE list_contains(header, 'id') AND list_contains(header, 'text') AND list_contains(header, 'label') AND label IS NOT NULL
+"""
+
+MISSING_LABEL_SQL = _UPLOAD_RECORDS_SQL + """
+SELECT file_name, rec_no, id, text, CAST(NULL AS INTEGER) AS label, false AS has_label FROM checked
+WHERE list_contains(header, 'id') AND list_contains(header, 'text') AND NOT list_contains(header, 'label')
+  AND n_fields >= n_header
+"""
+
+UPLOAD_AUDIT_SQL = _UPLOAD_RECORDS_SQL + """
+, req AS (SELECT file_name, kind,
+                 len(list_filter(CASE WHEN kind = 'train' THEN ['id', 'text', 'label'] ELSE ['id', 'text'] END,
+                                 lambda n: NOT list_contains(header, n))) = 0 AS header_ok FROM headers),
+reasons AS (SELECT file_name,
+                   CASE WHEN base_reason IS NOT NULL THEN base_reason
+                        WHEN kind = 'train' AND label IS NULL THEN 'bad_label' END AS reason FROM checked),
+per AS (SELECT file_name, count(*) AS records, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+               count(*) FILTER (WHERE reason = 'short_row') AS short_rows,
+               count(*) FILTER (WHERE reason = 'empty_text') AS empty_text,
+               count(*) FILTER (WHERE reason = 'bad_label') AS bad_label FROM reasons GROUP BY file_name),
+nl AS (SELECT file_name, count(*) AS lines FROM upload_lines GROUP BY file_name)
+SELECT req.file_name, req.kind, nl.lines, coalesce(per.records, 0) AS records, req.header_ok,
+       CASE WHEN req.header_ok THEN coalesce(per.accepted, 0) ELSE 0 END AS accepted,
+       CASE WHEN req.header_ok THEN coalesce(per.short_rows, 0) ELSE 0 END AS short_rows,
+       CASE WHEN req.header_ok THEN coalesce(per.empty_text, 0) ELSE 0 END AS empty_text,
+       CASE WHEN req.header_ok THEN coalesce(per.bad_label, 0) ELSE 0 END AS bad_label
+FROM req LEFT JOIN nl ON req.file_name = nl.file_name LEFT JOIN per ON req.file_name = per.file_name
+"""
+
+INGEST_LABELLED_SQL = _UPLOAD_RECORDS_SQL + """
+SELECT tenant || ':train' AS list_key, file_name, rec_no, id, text, label FROM checked
+WHERE kind = 'train' AND list_contains(header, 'id') AND list_contains(header, 'text') AND list_contains(header, 'label')
+  AND base_reason IS NULL AND label IS NOT NULL
+"""
+
+INGEST_UNLABELLED_SQL = _UPLOAD_RECORDS_SQL + """
+SELECT tenant || ':infer' AS list_key, file_name, rec_no, id, text FROM checked
+WHERE kind = 'infer' AND list_contains(header, 'id') AND list_contains(header, 'text') AND base_reason IS NULL
+"""
