@@ -189,3 +189,14 @@ HOLDOUT_FALLBACK_SQL = TRAIN_RECORD_CHECKS_SQL + """
 , lab AS (SELECT pos FROM records WHERE reason IS NULL AND list_key = 'mailgate:train')
 SELECT pos, true AS in_train, pos = (SELECT min(pos) FROM lab) AS in_test, true AS fallback FROM lab
 """
+
+READ_FAILURE_EVENTS_SQL = INFER_RECORD_CHECKS_SQL + """
+SELECT 'ops:status' AS stream_key, 'read' AS stage, '0' AS ok, list_key AS key, pos FROM records WHERE NOT ok
+"""
+
+SPLIT_RECORDS_SQL = TRAIN_RECORD_CHECKS_SQL + """
+SELECT list_key, pos, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'quarantined' END AS status, reason,
+       CASE WHEN reason IS NULL THEN id END AS id, CASE WHEN reason IS NULL THEN text END AS text,
+       CASE WHEN reason IS NULL THEN label END AS label
+FROM records
+"""

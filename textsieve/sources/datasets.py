@@ -39,3 +39,7 @@ def read_dataset(spark: SparkSession, path: str, fmt: str) -> DataFrame:
         .option("escape", '"')
         .csv(path)
     )
+
+
+# Reference SQL (DuckDB): the message export as stored.
+SCANNED_EXPORT_SQL = "SELECT msg_id, channel, sender, subject, body, label, received_at FROM corpus_rows"

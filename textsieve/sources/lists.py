@@ -299,3 +299,19 @@ LIST_ELEMENTS_SQL = """
 SELECT list_key, row_number() OVER (PARTITION BY list_key ORDER BY pos) - 1 AS idx, payload
 FROM infer_list
 """
+
+APPENDED_LISTS_SQL = """
+WITH u AS (
+  SELECT regexp_extract(list_key, '^(.*):[^:]*$', 1) || ':all' AS list_key, 0 AS part, pos, payload FROM train_list
+  UNION ALL
+  SELECT regexp_extract(list_key, '^(.*):[^:]*$', 1) || ':all' AS list_key, 1 AS part, pos, payload FROM infer_list)
+SELECT list_key, row_number() OVER (PARTITION BY list_key ORDER BY part, pos) - 1 AS idx, payload FROM u
+"""
+
+REPLACED_LISTS_SQL = """
+WITH u AS (
+  SELECT list_key, pos, payload FROM train_list WHERE list_key <> 'mailgate:train'
+  UNION ALL
+  SELECT 'mailgate:train' AS list_key, pos, payload FROM infer_list WHERE list_key = 'mailgate:infer')
+SELECT list_key, row_number() OVER (PARTITION BY list_key ORDER BY pos) - 1 AS idx, payload FROM u
+"""
