@@ -247,3 +247,12 @@ INGEST_UNLABELLED_SQL = _UPLOAD_RECORDS_SQL + """
 SELECT tenant || ':infer' AS list_key, file_name, rec_no, id, text FROM checked
 WHERE kind = 'infer' AND list_contains(header, 'id') AND list_contains(header, 'text') AND base_reason IS NULL
 """
+
+STREAMED_UPLOADS_SQL = _UPLOAD_RECORDS_SQL + """
+SELECT tenant || ':' || kind AS list_key, file_name, rec_no, id, text,
+       CASE WHEN kind = 'train' THEN label END AS label
+FROM checked
+WHERE list_contains(header, 'id') AND list_contains(header, 'text')
+  AND (kind = 'infer' OR list_contains(header, 'label'))
+  AND base_reason IS NULL AND (kind = 'infer' OR label IS NOT NULL)
+"""
