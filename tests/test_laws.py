@@ -79,3 +79,18 @@ def test_score_and_prediction_laws(spark, folder):
     for r in catalog.prediction_records(spark, folder).collect():
         back = json.loads(r.payload)
         assert back == {"id": r.id, "pred": r.pred, "prob": r.prob, "ts": "2026-07-01T12:00:00Z"}
+
+
+def test_encoded_payloads_parse_back(spark, folder):
+    src = spark.read.parquet(f"{folder}/corpus_rows.parquet")
+    want = {}
+    for r in src.collect():
+        if r.body is not None and r.label is not None and -1 < r.label < 2:
+            key = r.msg_id
+            want.setdefault(key, []).append((None if r.msg_id is None else str(r.msg_id), r.body, int(r.label)))
+    got = {}
+    for r in catalog.encode_records(spark, folder).collect():
+        p = json.loads(r.payload)
+        assert set(p) == {"id", "text", "label"}
+        got.setdefault(r.msg_id, []).append((p["id"], p["text"], p["label"]))
+    assert {k: sorted(v, key=repr) for k, v in got.items()} == {k: sorted(v, key=repr) for k, v in want.items()}
