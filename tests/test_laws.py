@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import math
+import re
 from collections import defaultdict
 
 import pytest
@@ -94,3 +95,63 @@ def test_encoded_payloads_parse_back(spark, folder):
         assert set(p) == {"id", "text", "label"}
         got.setdefault(r.msg_id, []).append((p["id"], p["text"], p["label"]))
     assert {k: sorted(v, key=repr) for k, v in got.items()} == {k: sorted(v, key=repr) for k, v in want.items()}
+
+
+def _tokens(text):
+    # Lower-case, split at each whitespace character, drop trailing empty tokens;
+    # a text without whitespace (the empty text too) is one token.
+    parts = re.split(r"[ \t\n\x0b\x0c\r]", text.lower())
+    if len(parts) == 1:
+        return parts
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_tokens_match_the_rule(spark, folder):
+    got = {(r.list_key, r.pos): list(r.tokens) for r in catalog.tokenize(spark, folder).collect()}
+    texts = {(r.list_key, r.pos): r.text for r in catalog.unlabelled_records_job(spark, folder).collect()}
+    checked = 0
+    for k, text in texts.items():
+        # Dotted capital I and final sigma lower-case differently between engines; the rule leaves them open.
+        if "İ" in text or "Σ" in text:
+            continue
+        assert got[k] == _tokens(text), text
+        checked += 1
+    assert checked > 0.9 * len(texts)
+
+
+def _murmur3_x86_32(data: bytes, seed: int = 42) -> int:
+    c1, c2, h, n = 0xCC9E2D51, 0x1B873593, seed, len(data)
+
+    def rotl(x, r):
+        return ((x << r) | (x >> (32 - r))) & 0xFFFFFFFF
+
+    for i in range(0, n - n % 4, 4):
+        k = int.from_bytes(data[i : i + 4], "little")
+        k = rotl((k * c1) & 0xFFFFFFFF, 15) * c2 & 0xFFFFFFFF
+        h = (rotl(h ^ k, 13) * 5 + 0xE6546B64) & 0xFFFFFFFF
+    # The 1-3 tail bytes (unsigned, little-endian) form one block that is mixed into h by xor only.
+    tail = data[n - n % 4 :]
+    if tail:
+        k = int.from_bytes(tail, "little")
+        k = rotl((k * c1) & 0xFFFFFFFF, 15) * c2 & 0xFFFFFFFF
+        h ^= k
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & 0xFFFFFFFF
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & 0xFFFFFFFF
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def test_buckets_match_murmur3(spark, folder):
+    from textsieve.operators import features as feat
+
+    toks = catalog.tokenize(spark, folder).select(F.explode("tokens").alias("tok")).distinct()
+    tf = feat.hashed_counts(toks.select("tok", F.array("tok").alias("tokens")), "tokens", 1 << 14)
+    got = {r.tok: r.bucket for r in feat.sparse_entries(tf, "tf", ["tok"]).collect()}
+    assert len(got) > 1000
+    for tok, bucket in got.items():
+        assert _murmur3_x86_32(tok.encode("utf-8")) % (1 << 14) == bucket, tok
