@@ -155,3 +155,45 @@ def test_buckets_match_murmur3(spark, folder):
     assert len(got) > 1000
     for tok, bucket in got.items():
         assert _murmur3_x86_32(tok.encode("utf-8")) % (1 << 14) == bucket, tok
+
+
+def test_inferred_csv_types_and_values(spark, folder):
+    files = defaultdict(list)
+    for r in spark.read.parquet(f"{folder}/upload_lines.parquet").collect():
+        files[r.file_name].append((r.line_no, r.line))
+    rows = []
+    for name, lines in files.items():
+        content = ("\n".join(l for _, l in sorted(lines)) + "\n").removeprefix("\ufeff")
+        recs = [r for r in csv.reader(io.StringIO(content, newline="")) if r]
+        if recs[0] != ["id", "text", "label"]:
+            continue
+        for i, r in enumerate(recs[1:], start=1):
+            vals = [(r[k] if k < len(r) else None) or None for k in range(3)]
+            rows.append((name, i, *vals))
+    num = re.compile(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$")
+    integer = re.compile(r"^[+-]?[0-9]+$")
+    kinds = []
+    for c in range(3):
+        present = [r[2 + c] for r in rows if r[2 + c] is not None]
+        kinds.append("bigint" if all(integer.match(v) for v in present) else "double" if all(num.match(v) for v in present) else "string")
+    got = catalog.scan_csv_inferred(spark, folder)
+    assert [f.dataType.simpleString() for f in got.schema.fields][2:] == kinds
+    conv = {"bigint": int, "double": float, "string": str}
+    want = sorted((r[0], r[1], *[None if v is None else conv[k](v) for v, k in zip(r[2:], kinds)]) for r in rows)
+    assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_stored_idf_matches_document_counts(spark, folder):
+    from textsieve.operators import features as feat
+    from textsieve.operators.records import labelled_records
+
+    stored = {r.bucket: (r.df, r.idf) for r in catalog.save_model(spark, folder).collect()}
+    assert sorted(stored) == list(range(1 << 14))
+    lab = labelled_records(spark.read.parquet(f"{folder}/train_list.parquet")).where(F.col("list_key") == "mailgate:train")
+    n = lab.count()
+    toks = feat.tokenize(lab.withColumn("c", feat.collapse_whitespace(F.col("text"))), "c", "tokens")
+    long = feat.sparse_entries(feat.hashed_counts(toks, "tokens", 1 << 14), "tf", ["pos"])
+    dfs = {r.bucket: r.df for r in feat.document_frequencies(long, F.lit(n)).collect()}
+    for b, (df, idf) in stored.items():
+        assert df == dfs.get(b, 0)
+        assert idf == pytest.approx(math.log((n + 1) / (df + 1)))
