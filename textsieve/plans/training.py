@@ -104,15 +104,16 @@ def fit_and_evaluate(
     """
     test_size = preset.test_size if test_size is None else test_size
     sided = assign_side(records, content, test_size, preset.seed)
-    if fallback:
-        marked, used = with_fallback(sided, order or content)
-    else:
-        marked, used = sided.withColumn("in_train", F.col("side") == "train").withColumn("in_test", F.col("side") == "test"), False
+    marked = sided.withColumn("in_train", F.col("side") == "train").withColumn("in_test", F.col("side") == "test")
     counts = marked.agg(
         F.count(F.lit(1)).alias("total"),
         F.sum(F.col("in_train").cast("int")).alias("train"),
         F.sum(F.col("in_test").cast("int")).alias("test"),
     ).first()
+    used = False
+    if fallback and not counts["test"] and counts["total"]:
+        marked, used = with_fallback(sided, order or content)
+        counts = {"total": counts["total"], "train": counts["train"], "test": 1}
     t0 = time.time()
     model = M.fit(marked.where("in_train"), preset)
     fit_sec = time.time() - t0
@@ -227,12 +228,14 @@ def train_per_tenant(
         decoded.unpersist()
     staged = spark.read.schema("pos bigint, id string, text string, label int, list_key string").parquet(stage_dir)
 
+    events: list[tuple] = []
+
     def one(key: str) -> tuple[str, TrainResult]:
         tenant = key.rsplit(":", 1)[0]
         status_key = f"{tenant}:status"
         n = sizes[key]
         if n < TRAIN_MIN_ROWS:
-            log_event(spark, log, status_key, "train", 0, {"error": "not_enough_rows", "rows": n}, f"{run_id}:{key}:train")
+            events.append((status_key, "train", "0", json.dumps({"error": "not_enough_rows", "rows": n}), key))
             return key, TrainResult(ok=False, rows_total=n)
         records = staged.where(F.col("list_key") == key).select("pos", "id", "text", "label")
         model_dir = f"{model_root}/{tenant}"
@@ -245,12 +248,17 @@ def train_per_tenant(
             "model_dir": model_dir,
             "train_time_sec": round(res.train_time_sec, 3),
         }
-        log_event(spark, log, status_key, "train", 1, msg, f"{run_id}:{key}:train")
+        events.append((status_key, "train", "1", json.dumps(msg, ensure_ascii=False, allow_nan=False), key))
         return key, res
 
     workers = parallel or spark.sparkContext.defaultParallelism
     with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-        return dict(pool.map(one, sorted(sizes)))
+        results = dict(pool.map(one, sorted(sizes)))
+    # One train event per tenant, in its own stream, written together.
+    if events:
+        rows = spark.createDataFrame(events, "stream_key string, stage string, ok string, msg string, list_key string")
+        log.append(rows, f"{run_id}:train", order=["list_key"], blocks=[F.lit(0)])
+    return results
 
 
 def train_from_dataset(
