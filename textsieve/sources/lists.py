@@ -61,10 +61,13 @@ def spread(df: DataFrame) -> DataFrame:
     is CPU-bound. Large inputs already have more splits than cores and are
     left as they are, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (remote clients) leave the plan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_list_table(spark: SparkSession, path: str) -> DataFrame:
