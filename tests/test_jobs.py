@@ -103,3 +103,25 @@ def test_train_from_dataset_csv_without_id_and_without_label(spark, scratch):
         training.train_from_dataset(spark, f"{scratch}/ds", "csv", f"{scratch}/m2", text_col="body", label_col="label")
     with pytest.raises(ValueError):
         training.train_from_dataset(spark, f"{scratch}/ds", "json", f"{scratch}/m3", text_col="body", label_col="spam")
+
+
+def test_all_tenant_scoring_skips_tenants_without_a_model(spark, scratch):
+    from textsieve.operators import model as M
+
+    # Made-up messages for the test.
+    train = spark.createDataFrame(
+        [(str(i), ("win cash now" if i % 2 else "lunch today") + f" {i}", i % 2) for i in range(30)], "id string, text string, label int"
+    )
+    weights = spark.createDataFrame([scoring.weight_row("a", M.fit(train, M.LIST_PRESET))], scoring.WEIGHTS_SCHEMA)
+    infer = spark.createDataFrame(
+        [("a:infer", 0, '{"id":"1","text":"win cash"}'), ("a:infer", 1, "{bad"), ("b:infer", 0, '{"id":"2","text":"hello"}')],
+        "list_key string, pos bigint, payload string",
+    )
+    store = ListStore(spark, f"{scratch}/lists")
+    log = StatusLog(spark, f"{scratch}/status")
+    out = scoring.predict_all_tenants(spark, infer, weights, store, log, "run", T, f"{scratch}/run").collect()
+    assert [(r.list_key, r.pos, r.id) for r in out] == [("a:infer", 0, "1")]
+    assert [json.loads(r.payload)["id"] for r in store.elements().collect()] == ["1"]
+    ev = {(e[0], e[1], e[2]) for e in _events(log)}
+    assert ("a:status", "predict", "1") in ev and ("b:status", "predict", "0") in ev
+    assert sum(1 for e in _events(log) if e[1] == "read") == 1
