@@ -197,3 +197,12 @@ def test_stored_idf_matches_document_counts(spark, folder):
     for b, (df, idf) in stored.items():
         assert df == dfs.get(b, 0)
         assert idf == pytest.approx(math.log((n + 1) / (df + 1)))
+
+
+def test_surrogate_ids_are_unique_and_rows_whole(spark, folder):
+    out = catalog.surrogate_id(spark, folder)
+    src = spark.read.parquet(f"{folder}/corpus_rows.parquet")
+    assert out.count() == src.count()
+    assert out.where(F.col("id").isNull()).count() == 0
+    assert out.select("id").distinct().count() == out.count()
+    assert sorted(map(repr, out.select("body", "label").collect())) == sorted(map(repr, src.select("body", "label").collect()))
