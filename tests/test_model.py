@@ -80,3 +80,14 @@ def test_tenant_weight_scoring_equals_model_scoring(spark):
         for r in M.score(m, df.where(F.col("tenant") == t)).collect():
             assert got[r.id][0] == pytest.approx(r.margin, rel=1e-9, abs=1e-9)
             assert got[r.id][1] == r.pred
+
+
+def test_map_columns_when_the_text_column_is_named_id(spark):
+    from textsieve.operators.columns import map_columns
+
+    # Made-up rows for the test: the text lives in a column called "id".
+    df = spark.createDataFrame([(7, "hello there", 0.9), (8, "win now", 1.0), (None, None, None)], "key bigint, id string, y double")
+    got = [tuple(r) for r in map_columns(df, "key", "id", "y").collect()]
+    assert got == [("7", "hello there", 0), ("8", "win now", 1), (None, None, None)]
+    with pytest.raises(ValueError):
+        map_columns(df, "key", "body", "y")
