@@ -1,5 +1,6 @@
 """Hashing, IDF, split reproducibility and model persistence."""
 
+import json
 import math
 
 import pytest
@@ -91,3 +92,15 @@ def test_map_columns_when_the_text_column_is_named_id(spark):
     assert got == [("7", "hello there", 0), ("8", "win now", 1), (None, None, None)]
     with pytest.raises(ValueError):
         map_columns(df, "key", "body", "y")
+
+
+def test_encoding_refuses_non_finite_numbers_and_keeps_non_ascii(spark):
+    from textsieve.operators.columns import encode_json
+
+    ok = spark.createDataFrame([("1", "привет \"q\"", 1.5)], "id string, text string, score double")
+    payload = ok.select(encode_json(ok, ["id", "text", "score"]).alias("p")).first().p
+    assert "привет" in payload
+    assert json.loads(payload) == {"id": "1", "text": "привет \"q\"", "score": 1.5}
+    bad = spark.createDataFrame([("2", "x", float("nan"))], "id string, text string, score double")
+    with pytest.raises(Exception, match="non-finite"):
+        bad.select(encode_json(bad, ["id", "text", "score"])).collect()
