@@ -191,18 +191,19 @@ def sanitised(docs: DataFrame, work_dir: str) -> DataFrame:
     return joined.select(*[F.col("clean").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def document_disclosures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, a digest of the spans found by form, and all spans."""
     findings, terms = sanitising_spans(spark.read.parquet(f"{tables_dir}/documents.parquet"), new_work_dir(spark, "disclosures"))
     joined = findings.join(terms, _same_row(findings, terms), "left").select(findings["*"], terms["terms"])
     form = F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
     words = F.transform(F.coalesce("terms", F.array()), lambda s: F.concat_ws(":", F.lit(TERM), s["start"], s["end"]))
-    kinds = F.transform("spans", lambda s: s["kind"])
-    counts = [F.size(F.array_remove(F.array_append(kinds, F.lit("end")), k)) for k in KINDS]
-    counts = [(F.size("spans") + 1 - rest).cast("bigint").alias(f"n_{k}") for k, rest in zip(KINDS, counts, strict=True)]
     return joined.select(
         "doc_id",
-        *counts,
+        *[_count(kind).alias(f"n_{kind}") for kind in KINDS],
         F.sha2(F.array_join(form, ","), 256).alias("base_sha256"),
         F.array_join(F.concat(form, words), ",").alias("spans"),
     )
