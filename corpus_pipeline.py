@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.llm import exact, importance, packing, sanitise, simhash
-from textsieve.llm.tokens import default_tokenizer, encode_documents
+from textsieve.llm.tokens import default_tokenizer
 from textsieve.session import new_work_dir
 
 
@@ -43,7 +43,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Training sequences of 4096 tokens, one row per piece of a document with its ids."""
-    return packing.pack_sequences(encode_documents(docs, default_tokenizer(), 2), 4096, new_work_dir(spark, "pipeline-packed"))
+    return packing.pack_sequences(docs, default_tokenizer(), 2, 4096, new_work_dir(spark, "pipeline-packed"))
 
 
 STAGES = [

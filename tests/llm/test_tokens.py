@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from textsieve.llm import bytepair, packing, simple8b
-from textsieve.llm.tokens import TextEncoder, default_tokenizer, encode_documents
+from textsieve.llm.tokens import TextEncoder, default_tokenizer, text_encoder
 from textsieve.session import new_work_dir
 
 
@@ -38,9 +38,15 @@ def reference_bpe():
 
 
 def test_ids_equal_the_library(odd_documents, tokenizer):
-    rows = odd_documents.select("doc_id", "text").collect()
-    got = sorted((r.doc_id or 0, ids_of(r.ids)) for r in encode_documents(odd_documents, default_tokenizer(), 2).collect())
-    assert got == sorted((r.doc_id or 0, tokenizer(r.text) + [2]) for r in rows)
+    encoder = TextEncoder(default_tokenizer())
+    for r in odd_documents.collect():
+        assert ids_of(encoder(r.text or "")) == tokenizer(r.text)
+
+
+@settings(max_examples=300, deadline=None)
+@given(text=st.text(st.sampled_from("aBs't. \n\t1éÉΣσİß́-,　"), max_size=30))
+def test_ids_equal_the_library_on_any_text(tokenizer, text):
+    assert ids_of(text_encoder(default_tokenizer())(text)) == tokenizer(text)
 
 
 def test_tokenizers_that_keep_spaces_see_whole_texts():
@@ -78,15 +84,14 @@ def test_no_documents_give_no_rows(spark, no_documents):
     path = new_work_dir(spark, "test-files")
     simple8b.write_token_files(no_documents, default_tokenizer(), 2, path)
     assert simple8b.read_token_files(spark, path).count() == 0
-    tokens = encode_documents(no_documents, default_tokenizer(), 2)
-    assert packing.pack_sequences(tokens, 64, new_work_dir(spark, "test-packed")).count() == 0
+    assert packing.pack_sequences(no_documents, default_tokenizer(), 2, 64, new_work_dir(spark, "test-packed")).count() == 0
     assert bytepair.encode_bytes(no_documents, bytepair.default_ranks()).count() == 0
 
 
 @pytest.mark.parametrize("size, windows", [(64, 2), (4096, 32)])
-def test_packed_sequences_hold_every_id_once(spark, odd_documents, size, windows):
-    tokens = encode_documents(odd_documents, default_tokenizer(), 2)
-    pieces = packing.pack_sequences(tokens, size, new_work_dir(spark, "test-packed"), windows).collect()
+def test_packed_sequences_hold_every_id_once(spark, odd_documents, tokenizer, size, windows):
+    work_dir = new_work_dir(spark, "test-packed")
+    pieces = packing.pack_sequences(odd_documents, default_tokenizer(), 2, size, work_dir, windows).collect()
     sequences, documents = defaultdict(list), defaultdict(list)
     for p in pieces:
         sequences[p.sequence_id].append((p.offset, len(p.ids) // 4))
@@ -98,8 +103,8 @@ def test_packed_sequences_hold_every_id_once(spark, odd_documents, size, windows
             at += length
     fills = sorted(sum(n for _, n in held) for held in sequences.values())
     assert all(n == size for n in fills[1:]) and fills[0] <= size
-    for r in tokens.where("doc_id not in (4)").collect():
-        assert b"".join(ids for _, ids in sorted(documents[r.doc_id])) == bytes(r.ids)
+    for r in odd_documents.where("doc_id is null or doc_id <> 4").collect():
+        assert ids_of(b"".join(ids for _, ids in sorted(documents[r.doc_id]))) == tokenizer(r.text) + [2]
     assert [s for s, _ in sorted(documents[4])] == [0, 0]
 
 

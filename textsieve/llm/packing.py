@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textsieve.llm.tokens import default_tokenizer, encode_documents
+from textsieve.llm.tokens import default_tokenizer, encoded, texts_of
 from textsieve.session import new_work_dir
 
 #: Windows that each task keeps open.
@@ -85,29 +85,30 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _SCHEMA, strict=True)], schema=_SCHEMA)
 
 
-def pack_sequences(tokens: DataFrame, size: int, work_dir: str, open_windows: int = OPEN_WINDOWS) -> DataFrame:
-    """Pack rows (doc_id, ids) into sequences of at most ``size`` ids; every id lies in exactly one piece.
+def pack_sequences(
+    docs: DataFrame, tokenizer: str, end_id: int, size: int, work_dir: str, open_windows: int = OPEN_WINDOWS
+) -> DataFrame:
+    """Pack all texts' ids, each with ``end_id``, into sequences of at most ``size``; every id lies in exactly one piece.
 
     Returns one row per piece: doc_id, start (the document's ids before it), ids,
     doc_tokens, sequence_id and offset (place in the sequence, without gaps from 0).
-    All sequences but one are full. Null or empty ids give no piece; rows that
-    repeat an id are packed each; a null doc_id stays null. ``work_dir`` is a new
-    shared folder for the packed pieces, so that their places are settled once.
+    All sequences but one are full. A null text counts as empty and has its end id
+    alone; rows that repeat an id are packed each; a null doc_id stays null.
+    ``work_dir`` is a new shared folder for the pieces, so that their places are settled once.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = _Windows(size, open_windows, TaskContext.get().partitionId())
-        for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                windows.add(doc_id, ids.as_py() or b"")
-                if len(windows.closed) > 500:
-                    yield _rows(windows.closed)
-                    windows.closed = []
+        for doc_id, ids in encoded(batches, tokenizer, end_id):
+            windows.add(doc_id, ids)
+            if len(windows.closed) > 500:
+                yield _rows(windows.closed)
+                windows.closed = []
         if rows := windows.closed + windows.leftovers():
             yield _rows(rows)
 
-    tokens.select("doc_id", "ids").mapInArrow(pack, PIECES).write.parquet(work_dir)
-    packed = tokens.sparkSession.read.schema(PIECES).parquet(work_dir)
+    texts_of(docs).mapInArrow(pack, PIECES).write.parquet(work_dir)
+    packed = docs.sparkSession.read.schema(PIECES).parquet(work_dir)
     columns = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
     open_ = packed.where("sequence_id is null")
     # One row per task: where its leftovers begin in the run of all leftovers.
@@ -140,8 +141,8 @@ def pack_sequences(tokens: DataFrame, size: int, work_dir: str, open_windows: in
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 4096 tokens, one row per piece with the checksum of its ids."""
-    tokens = encode_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), default_tokenizer(), 2)
-    return pack_sequences(tokens, 4096, new_work_dir(spark, "packed")).select(
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return pack_sequences(docs, default_tokenizer(), 2, 4096, new_work_dir(spark, "packed")).select(
         "doc_id",
         "start",
         F.expr("octet_length(ids) div 4").alias("length"),

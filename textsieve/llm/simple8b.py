@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textsieve.llm.tokens import default_tokenizer, encode_documents
+from textsieve.llm.tokens import default_tokenizer, encoded, texts_of
 from textsieve.session import new_work_dir
 
 #: Ids in a word and bits for each, by selector. Selector 0 marks an escape.
@@ -84,7 +84,7 @@ def unpack_words(words: np.ndarray, escapes: np.ndarray, n: int) -> np.ndarray:
     return ids[:n]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(documents: Iterator[tuple[int | None, bytes]]) -> Iterator[pa.RecordBatch]:
     shard, block, before = TaskContext.get().partitionId(), 0, 0
     doc_ids, texts, held = [], [], 0
 
@@ -98,15 +98,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         }
         return pa.RecordBatch.from_pylist([row], schema=_BLOCK_SCHEMA)
 
-    for batch in batches:
-        for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            doc_ids.append(doc_id)
-            texts.append(ids)
-            held += len(ids) // 4
-            if held >= BLOCK_IDS:
-                yield close()
-                block, before, held = block + 1, before + held, 0
-                doc_ids, texts = [], []
+    for doc_id, ids in documents:
+        doc_ids.append(doc_id)
+        texts.append(ids)
+        held += len(ids) // 4
+        if held >= BLOCK_IDS:
+            yield close()
+            block, before, held = block + 1, before + held, 0
+            doc_ids, texts = [], []
     if doc_ids:
         yield close()
 
@@ -126,12 +125,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -
     A null text counts as empty and holds ``end_id`` alone; a null doc_id comes first;
     rows that repeat an id stand side by side; an empty table gives a folder without rows.
     """
-    ordered = (
-        docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
-    )
-    encode_documents(ordered, tokenizer, end_id).mapInArrow(_blocks, BLOCKS).write.parquet(path)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _blocks(encoded(batches, tokenizer, end_id))
+
+    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(encode, BLOCKS).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Token ids of whole texts, by the tokenizer files of the ``tokenizers`` library.
 
 Most running words have been met before, so each Python worker remembers the
-ids of the words it has encoded. Only new words reach the tokenizer. The memory
-is emptied when it holds ``REMEMBERED`` words, which bounds a worker's size.
+ids of the words it has encoded. Only new words reach the tokenizer.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import string
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words whose ids a worker keeps, about 200 bytes each.
-REMEMBERED = 600_000
+#: Words that a worker remembers in each of two generations, about 200 bytes each.
+REMEMBERED = 250_000
 
 
 def default_tokenizer() -> str:
@@ -25,17 +26,25 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-class _Remembered(dict):
-    """Values by key, made by ``make`` when first asked for."""
+class Remembered(dict):
+    """Values by key, made by ``make`` when first asked for.
 
-    def __init__(self, make):
+    Once it holds REMEMBERED of them it starts anew, but takes over from the
+    generation before what is asked for again. So frequent keys stay and the size is bounded.
+    """
+
+    def __init__(self, make: Callable[[str], bytes]):
         super().__init__()
-        self.make = make
+        self.make, self.before = make, {}
 
-    def __missing__(self, key):
+    def __missing__(self, key: str) -> bytes:
         if len(self) >= REMEMBERED:
+            self.before = dict(self)
             self.clear()
-        value = self[key] = self.make(key)
+        value = self.before.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
         return value
 
 
@@ -49,21 +58,33 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.pieces = _Remembered(self._piece)
-        self.words = _Remembered(self._word)
+        self.letters = Remembered(lambda word: self._piece(word) if word.isascii() else self._split(word))
+        self.words = Remembered(self._word)
+        whole = self._whole
         # Words can be encoded apart only where the tokenizer drops the white space between them.
-        self.apart = self._whole("a b") == self._whole("a") + self._whole("b") == self._whole(" a \n b ")
+        self.apart = whole("a b") == whole("a") + whole("b") == whole(" a \n b ")
+        # Most words are letters and perhaps a mark. Where case doesn't count and marks stand alone, they need no splitting.
+        self.plain = all(whole("Word" + mark) == self._piece("word") + self._piece(mark) for mark in string.punctuation)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        return np.array([t.id for t in self.model.tokenize(piece)], "<u4").tobytes()
+        return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
 
-    def _word(self, word: str) -> bytes:
+    def _split(self, word: str) -> bytes:
         t = self.tokenizer
         clean = t.normalizer.normalize_str(word) if t.normalizer else word
-        return b"".join([self.pieces[p] for p, _ in t.pre_tokenizer.pre_tokenize_str(clean)])
+        return b"".join([self._piece(p) for p, _ in t.pre_tokenizer.pre_tokenize_str(clean)])
+
+    def _word(self, word: str) -> bytes:
+        # Beyond Latin-1, lower case can depend on a letter's place.
+        if self.plain and (word.isascii() or max(word) <= "\xff"):
+            if word.isalpha():
+                return self.letters[word.lower()]
+            if word[:-1].isalpha() and word[-1] in string.punctuation:
+                return self.letters[word[:-1].lower()] + self.letters[word[-1]]
+        return self._split(word)
 
     def __call__(self, text: str) -> bytes:
         if not self.apart:
@@ -77,20 +98,14 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """One row (doc_id, ids) per row of ``docs``, ids as binary little-endian unsigned 32-bit integers.
-
-    Each text's ids end with ``end_id``; a null or empty text has that id alone.
-    Other columns are not read, repeated rows are encoded each, and an empty table gives no rows.
-    """
-    end = np.array([end_id], "<u4").tobytes()
+def encoded(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[tuple[int | None, bytes]]:
+    """(doc_id, ids with the end id) of every row of batches (doc_id, text)."""
+    encoder, end = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+            yield doc_id.as_py(), encoder(text.as_py() or "") + end
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
-        for batch in batches:
-            ids = [encoder(text or "") + end for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        encode, "doc_id bigint, ids binary"
-    )
+def texts_of(docs: DataFrame) -> DataFrame:
+    """The columns that encoding reads: doc_id and text."""
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
