@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words that a worker remembers in each of two generations, about 200 bytes each.
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 
 
 def default_tokenizer() -> str:
