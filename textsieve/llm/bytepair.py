@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 #: How the rank files split a text.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a worker keeps, about 200 bytes each.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 #: Cells (words x bytes) that are merged side by side at once.
-CELLS = 1 << 20
+CELLS = 1 << 17
 
 
 def default_ranks() -> str:
