@@ -132,3 +132,17 @@ def test_filters_do_not_reparse(spark):
     df = spark.createDataFrame([("k:train", 0, PAYLOADS[0])], "list_key string, pos bigint, payload string")
     plan = labelled_records(df)._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" in plan
+
+
+def test_numbers_keep_their_spelling_and_nested_names_may_repeat(spark):
+    # Made-up payloads for the test.
+    cases = {
+        '{"id": 1.0, "text": "x", "label": 1}': ("1.0", "x", None),
+        '{"text": "\\"id\\": 3", "id": 2.50, "label": 0}': ("2.50", '"id": 3', None),
+        '{"meta": {"id": 9}, "id": 1e3, "text": 12.0, "label": 0}': ("1e3", "12.0", None),
+        '{"id": 1E400, "text": "x", "label": 1}': ("1E400", "x", None),
+        '{"id": "a", "text": {"k": 1, "k": 2}, "label": 1}': ("a", '{"k":2}', "null_text"),
+    }
+    lists = spark.createDataFrame([("t:train", i, p) for i, p in enumerate(cases)], "list_key string, pos bigint, payload string")
+    rows = with_reason(decode_payloads(lists)).orderBy("pos").collect()
+    assert [(r.id, r.text, r.reason) for r in rows] == list(cases.values())

@@ -53,3 +53,10 @@ def test_binned_auc_close_to_exact_with_many_scores(spark):
     approx = binned_auc(df, []).first().auc
     assert exact == pytest.approx(brute_auc(rows))
     assert abs(approx - exact) < 0.01
+
+
+def test_binned_auc_draws_at_most_the_bins(spark):
+    rows = [("t", i % 2, i / 1999) for i in range(1999)]
+    scores = spark.createDataFrame(rows, "tenant string, label int, score double")
+    found = binned_auc(scores, ["tenant"]).first().auc
+    assert abs(found - exact_auc(scores, ["tenant"]).first().auc) < 0.01

@@ -37,3 +37,13 @@ def test_hourly_counts_equal_batch_counts(spark, scratch):
     stream = spark.readStream.schema(jobs.STATUS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
     got = {(r.window_start.hour, r.events) for r in jobs.status_event_counts(spark, stream, f"{scratch}/out").collect()}
     assert got == {(0, 7), (1, 4)}
+
+
+def test_tables_stream_alike_as_a_file_and_as_a_folder(spark, data_dir, scratch):
+    file = f"{data_dir}/sf0.001/train_list.parquet"
+    spark.read.parquet(file).repartition(3).write.parquet(f"{scratch}/train_list.parquet")
+    counts = []
+    for i, path in enumerate((file, f"{scratch}/train_list.parquet")):
+        found = jobs.quarantine_stream(spark, jobs.table_stream(spark, path, jobs.LIST_SCHEMA), f"{scratch}/out{i}")
+        counts.append(sorted((r.status, r["count"]) for r in found.groupBy("status").count().collect()))
+    assert counts[0] == counts[1] and sum(n for _, n in counts[0]) == spark.read.parquet(file).count()

@@ -83,3 +83,37 @@ def test_folder_reader_agrees_with_line_parser(spark, scratch):
     via_lines = learned(up.check_records(t, True).where(F.col("reason").isNull()))
     assert via_files == via_lines
     assert ("1", "two lines", 1) in via_lines
+
+
+def _upload_table(spark, folder, files):
+    rows = [(name, i + 1, line) for name, text in files.items() for i, line in enumerate(text.split("\n"))]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(f"{folder}/upload_lines.parquet")
+
+
+def test_long_integers_keep_every_digit(spark, scratch):
+    from textsieve import catalog
+
+    _upload_table(spark, scratch, {"uploads/t/train-1.csv": "id,text,label\n123456789012345678901234,hi,1\n7,yo,0"})
+    found = catalog.scan_csv_inferred(spark, scratch).collect()
+    assert sorted(int(r.id) for r in found) == [7, 123456789012345678901234]
+
+
+def test_files_without_records_have_an_event_and_empty_their_list(spark, scratch):
+    from textsieve.plans import ingest
+    from textsieve.sources.lists import ListStore, StatusLog
+
+    store, log = ListStore(spark, f"{scratch}/lists"), StatusLog(spark, f"{scratch}/log")
+    for turn, text in enumerate(("id,text,label\n1,hi,1\n2,yo,0,extra", "id,text,label")):
+        _upload_table(spark, f"{scratch}/{turn}", {"uploads/t/train-1.csv": text})
+        lines = spark.read.parquet(f"{scratch}/{turn}/upload_lines.parquet")
+        ingest.ingest_uploads(spark, lines, "train", store, log, f"{scratch}/run{turn}", f"{scratch}/bad{turn}", flush=True)
+        assert store.read().count() == 2 * (1 - turn)
+    assert [r.msg for r in log.read().orderBy("entry_id").collect()] == ['{"key":"t:train","rows":2}', '{"key":"t:train","rows":0}']
+
+
+def test_folder_training_uses_records_with_extra_fields(spark, scratch):
+    from textsieve.plans import ingest
+
+    _upload_table(spark, scratch, {"uploads/t/train-1.csv": "id,text,label\n1,hi,1\n2,yo,0,extra\n3,short"})
+    lines = spark.read.parquet(f"{scratch}/upload_lines.parquet")
+    assert sorted(r.id for r in ingest.read_upload_folder(spark, lines, f"{scratch}/files").collect()) == ["1", "2"]

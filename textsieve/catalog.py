@@ -77,6 +77,11 @@ def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return list_reports.label_balance(_lists(spark, tables_dir, "train_list"))
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined elements per training list, reason and day, and how many of them are new that day."""
+    return list_reports.quarantine_summary(table(spark, tables_dir, "quarantine_log"))
+
+
 def duplicate_payload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = _lists(spark, tables_dir, "infer_list").unionByName(_lists(spark, tables_dir, "train_list"))
     return list_reports.duplicate_payloads(both)
@@ -112,12 +117,13 @@ def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
         training.log_read_failures(log, decoded, f"{wd}:read")
-        decoded.where(F.col("reason").isNotNull()).select("list_key", "pos", "reason", "payload").write.mode(
+        bad = decoded.where(F.col("reason").isNotNull())
+        bad.select(F.current_timestamp().alias("run_at"), "list_key", "pos", "reason", "payload").write.mode(
             "overwrite"
         ).parquet(f"{wd}/quarantine")
     finally:
         decoded.unpersist()
-    return spark.read.parquet(f"{wd}/quarantine")
+    return spark.read.parquet(f"{wd}/quarantine").drop("run_at")
 
 
 def normalize_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -571,15 +577,19 @@ def scan_csv_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(
             F.bool_and(F.coalesce(F.col(c).rlike(_INT_TEXT), F.lit(True))).alias("int"),
             F.bool_and(F.coalesce(F.col(c).rlike(_NUM_TEXT), F.lit(True))).alias("num"),
+            F.coalesce(F.max(F.length(c)), F.lit(0)).alias("digits"),
         ).alias(c)
         for c in ["id", "text", "label"]
     ]).first()
     cols = []
     for c in ["id", "text", "label"]:
         s = stats[c]
-        if s is not None and s["int"]:
-            cols.append(F.col(c).try_cast("bigint").alias(c))
-        elif s is not None and s["num"]:
+        if s["int"] and s["digits"] <= 38:
+            # Integers too long for bigint keep every digit as decimals, and longer ones as text.
+            cols.append(F.col(c).cast("bigint" if s["digits"] <= 18 else "decimal(38,0)").alias(c))
+        elif s["int"]:
+            cols.append(F.col(c))
+        elif s["num"]:
             cols.append(F.col(c).try_cast("double").alias(c))
         else:
             cols.append(F.col(c))
@@ -676,21 +686,21 @@ def append_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training-list elements read as a stream, split into accepted and quarantined tables."""
     wd = new_work_dir(spark, "quarantine-stream")
-    src = jobs.table_stream(spark, tables_dir, "train_list.parquet", jobs.LIST_SCHEMA)
+    src = jobs.table_stream(spark, f"{tables_dir}/train_list.parquet", jobs.LIST_SCHEMA)
     return jobs.quarantine_stream(spark, src, wd)
 
 
 def status_event_stream_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run-log events read as a stream, counted per hour, stream, stage and outcome."""
     wd = new_work_dir(spark, "status-stream")
-    src = jobs.table_stream(spark, tables_dir, "status_stream.parquet", jobs.STATUS_SCHEMA)
+    src = jobs.table_stream(spark, f"{tables_dir}/status_stream.parquet", jobs.STATUS_SCHEMA)
     return jobs.status_event_counts(spark, src, wd)
 
 
 def predict_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inference elements read as a stream and scored with each tenant's model."""
     wd = new_work_dir(spark, "predict-stream")
-    src = jobs.table_stream(spark, tables_dir, "infer_list.parquet", jobs.LIST_SCHEMA)
+    src = jobs.table_stream(spark, f"{tables_dir}/infer_list.parquet", jobs.LIST_SCHEMA)
     store = ListStore(spark, f"{wd}/lists", base=_lists(spark, tables_dir, "prediction_list"))
     log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
     return jobs.predict_stream(spark, src, tenant_weights(spark, tables_dir), store, log, wd, M.LIST_PRESET.num_features)

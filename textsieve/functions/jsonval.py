@@ -69,6 +69,8 @@ def parse_payloads(df: DataFrame, payload: str = "payload", fields=RECORD_FIELDS
     parsed object are computed once per row, and later filters cannot pull
     the parse into their own condition.
     """
+    # As in any JSON reader, the last of several members with one name counts, at every depth.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     schema = ", ".join(f"`{f}` variant" for f in fields) + ", _corrupt string"
     t = df.withColumn("_jt", _trimmed(F.col(payload)))
     t = t.select(*df.columns, "_jt", strict_single_value(F.col("_jt")).alias("_jv"), F.substring("_jt", 1, 1).alias("_jf"))
@@ -110,12 +112,26 @@ def variant_kind(v: Column) -> Column:
     )
 
 
-def variant_text(v: Column, k: Column | None = None) -> Column:
+def number_text(payload: Column, name: str, v: Column) -> Column:
+    """The digits of a top-level number exactly as the payload spells them.
+
+    Inside a JSON string a quote is always escaped, so ``"name":`` followed by a
+    number is a member. Of several, as in nested objects, the last with the
+    value that was parsed is taken.
+    """
+    spelled = F.regexp_extract_all(payload, F.lit(rf'(?<!\\)"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(spelled, lambda s: s.try_cast("double") == F.variant_get(v, "$", "double"))
+    return F.get(same, F.size(same) - 1)
+
+
+def variant_text(v: Column, k: Column | None = None, number: Column | None = None) -> Column:
     """A string value unescaped; any other value as compact JSON text; JSON null as SQL null.
 
-    ``k`` is the value's kind when already computed.
+    ``k`` is the value's kind when already computed, ``number`` the text to give for a number.
     """
     k = variant_kind(v) if k is None else k
+    if number is not None:
+        return F.when(k == "number", F.coalesce(number, F.to_json(v))).otherwise(variant_text(v, k))
     return (
         F.when(k == "string", F.variant_get(v, "$", "string"))
         .when(k == "null", F.lit(None).cast("string"))

@@ -63,18 +63,6 @@ def surrogate_ids(df: DataFrame) -> DataFrame:
     return df.select(_surrogate().alias("id"), *df.columns)
 
 
-def binary_rows(mapped: DataFrame) -> DataFrame:
-    """Rows whose label is 0 or 1."""
-    return mapped.where(F.col("label").isin(0, 1))
-
-
-def fill_missing_label(df: DataFrame) -> tuple[DataFrame, bool]:
-    """With no ``label`` column, every row gets a null label; returns whether a label existed."""
-    if "label" in df.columns:
-        return df, True
-    return df.withColumn("label", F.lit(None).cast("int")), False
-
-
 def encode_json(df: DataFrame, cols: list[str]) -> F.Column:
     """JSON object text of the given columns; non-ASCII stays literal, nulls are written.
 

@@ -7,7 +7,7 @@ For reports the sparse vectors are unpacked into long form
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IDF, HashingTF, SQLTransformer, Tokenizer
+from pyspark.ml.feature import HashingTF, SQLTransformer, Tokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +53,3 @@ def document_frequencies(tf_long: DataFrame, doc_count: Column) -> DataFrame:
         F.col("df").cast("bigint").alias("df"),
         F.log((doc_count + F.lit(1)) / (F.col("df") + F.lit(1))).alias("idf"),
     )
-
-
-def idf_stage(input_col: str = "tf", output_col: str = "features") -> IDF:
-    return IDF(inputCol=input_col, outputCol=output_col)

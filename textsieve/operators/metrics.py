@@ -104,14 +104,14 @@ def exact_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score:
     )
     return agg.select(
         *out_groups, "p", "q",
-        F.when((F.col("p") > 0) & (F.col("q") > 0), F.col("_num") / (F.col("p") * F.col("q"))).alias("auc"),
+        F.when((F.col("p") > 0) & (F.col("q") > 0), F.col("_num") / (F.col("p").cast("double") * F.col("q"))).alias("auc"),
     )
 
 
 def binned_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score", num_bins: int = 1000) -> DataFrame:
-    """ROC AUC through groups of consecutive distinct scores, at most about ``num_bins`` groups.
+    """ROC AUC through groups of consecutive distinct scores, at most ``num_bins`` groups.
 
-    With D distinct scores, each group holds D // num_bins of them when that
+    With D distinct scores, each group holds D / num_bins of them, rounded up, when that
     is at least 2; otherwise every distinct score is its own point and the
     result is exact. Only groups with both classes get a row.
     """
@@ -120,7 +120,7 @@ def binned_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score
     per = _score_counts(df, groups, label, score)
     distinct = per.groupBy(*groups).agg(F.count(F.lit(1)).alias("_d"))
     per = per.join(distinct, list(groups))
-    grouping = F.floor(F.col("_d") / F.lit(num_bins))
+    grouping = F.ceil(F.col("_d") / F.lit(num_bins))
     rank_desc = F.col("_d") - 1 - F.col("_rank")
     chunk = F.when(grouping >= 2, F.floor(rank_desc / grouping)).otherwise(rank_desc)
     chunks = per.withColumn("_c", chunk).groupBy(*groups, "_c").agg(
@@ -135,5 +135,5 @@ def binned_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score
         F.sum("_cn").alias("_N"),
     )
     return tot.where((F.col("_P") > 0) & (F.col("_N") > 0)).select(
-        *out_groups, (F.col("_area") / (F.col("_P") * F.col("_N"))).alias("auc")
+        *out_groups, (F.col("_area") / (F.col("_P").cast("double") * F.col("_N"))).alias("auc")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textsieve.functions.jsonval import parse_payloads, variant_kind, variant_label, variant_text
+from textsieve.functions.jsonval import number_text, parse_payloads, variant_kind, variant_label, variant_text
 
 # Quarantine reasons of a training run, in the order they are tested.
 LABELLED_REASONS = ["unparsable", "not_object", "no_id", "bad_id", "no_text", "null_text", "no_label", "bad_label"]
@@ -21,7 +21,7 @@ def decode_payloads(lists: DataFrame) -> DataFrame:
     Adds: kind ('object', 'array', 'scalar', 'invalid'); has_id, has_text,
     has_label (key present, even with a JSON null); id_kind, text_kind,
     label_kind (JSON type of the value); id, text, label_text (string values
-    unescaped, other values as compact JSON, JSON null as SQL null); label
+    unescaped, numbers as spelled, other values as compact JSON, JSON null as SQL null); label
     (0 or 1 when the value is a number or numeric string truncating to it).
     """
     parsed = parse_payloads(lists, "payload", out="_p")
@@ -36,6 +36,11 @@ def decode_payloads(lists: DataFrame) -> DataFrame:
         variant_kind(p["text"]).alias("text_kind"),
         variant_kind(p["label"]).alias("label_kind"),
     )
+
+    def text_of(name: str) -> F.Column:
+        value = F.col(f"_v{name}")
+        return variant_text(value, F.col(f"{name}_kind"), number_text(F.col("payload"), name, value))
+
     return typed.select(
         *lists.columns,
         "kind",
@@ -45,9 +50,9 @@ def decode_payloads(lists: DataFrame) -> DataFrame:
         "id_kind",
         "text_kind",
         "label_kind",
-        variant_text(F.col("_vid"), F.col("id_kind")).alias("id"),
-        variant_text(F.col("_vtext"), F.col("text_kind")).alias("text"),
-        variant_text(F.col("_vlabel"), F.col("label_kind")).alias("label_text"),
+        text_of("id").alias("id"),
+        text_of("text").alias("text"),
+        text_of("label").alias("label_text"),
         variant_label(F.col("_vlabel"), F.col("label_kind")).alias("label"),
     )
 

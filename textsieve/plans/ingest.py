@@ -47,7 +47,9 @@ def ingest_uploads(
     Output columns: list_key, file_name, rec_no, id, text, and label for training uploads.
     """
     checked, _rejected = accepted_uploads(lines, kind)
+    needed = ["id", "text", "label"] if kind == "train" else ["id", "text"]
     list_key = F.concat(up.upload_tenant(F.col("file_name")), F.lit(f":{kind}"))
+    files = up.headers(lines).where((F.col("kind") == kind) & up.has_columns(needed)).select("file_name", list_key.alias("list_key"))
     # Parsed once for the quarantine table, the accepted records and the per-file counts.
     checked = checked.withColumn("list_key", list_key).persist(StorageLevel.MEMORY_AND_DISK)
     checked.where(F.col("reason").isNotNull()).select("file_name", "rec_no", "reason", "fields").write.mode(
@@ -61,11 +63,14 @@ def ingest_uploads(
     # File order within a list: by file name, then record number.
     payloads = accepted.select("list_key", "file_name", "rec_no", encode_json(accepted, cols).alias("payload"))
     if flush:
-        keys = [r["list_key"] for r in payloads.select("list_key").distinct().collect()]
+        # Every list that an accepted file belongs to is replaced, also by nothing.
+        keys = [r["list_key"] for r in files.select("list_key").distinct().collect()]
         store.replace(keys, _file_order(payloads), f"{run_id}:lists", order="_seq")
     else:
         store.append(_file_order(payloads), f"{run_id}:lists", order="_seq")
-    counts = checked.groupBy("file_name", "list_key").agg(F.sum(F.col("reason").isNull().cast("int")).alias("rows"))
+    # A file without any record has an event too.
+    marks = checked.select("file_name", "list_key", F.col("reason").isNull().cast("int").alias("n"))
+    counts = marks.unionAll(files.select("file_name", "list_key", F.lit(0))).groupBy("file_name", "list_key").agg(F.sum("n").alias("rows"))
     events = counts.select(
         F.lit(OPS_STREAM).alias("stream_key"),
         F.lit("push").alias("stage"),
@@ -119,11 +124,12 @@ def read_upload_folder(spark: SparkSession, lines: DataFrame, folder: str) -> Da
         )
         pos = {n: i for i, n in reversed(list(enumerate(names)))}
         files = h.where(F.col("_layout") == g["_layout"]).select("file_name")
-        part = df.join(files, "file_name", "left_semi").select(
+        # The reader marks short and overlong records alike; only a short one lacks its last field.
+        whole = F.col("_corrupt").isNull() | F.col(f"c{len(names) - 1}").isNotNull()
+        part = df.where(whole).join(files, "file_name", "left_semi").select(
             F.col(f"c{pos['id']}").alias("id"),
             F.col(f"c{pos['text']}").alias("text"),
             text_label(F.col(f"c{pos['label']}")).alias("label"),
-            F.col("_corrupt"),
         )
         parts.append(part)
     if not parts:
@@ -132,7 +138,7 @@ def read_upload_folder(spark: SparkSession, lines: DataFrame, folder: str) -> Da
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.where(
-        F.col("_corrupt").isNull() & F.col("text").isNotNull() & (F.col("text") != "") & F.col("label").isNotNull()
+        F.col("text").isNotNull() & (F.col("text") != "") & F.col("label").isNotNull()
     ).select("id", "text", "label")
 
 

@@ -31,6 +31,24 @@ def row_counts(train_lists: DataFrame, infer_lists: DataFrame) -> DataFrame:
     return both.withColumn("quarantined", F.col("elements") - F.col("usable"))
 
 
+def quarantine_summary(quarantined: DataFrame) -> DataFrame:
+    """Per list, reason and UTC day of ``run_at``: distinct elements set aside, and those never set aside before for it.
+
+    ``quarantined`` has one row (run_at, list_key, pos, reason) per run and element.
+    Runs read whole lists, so an element returns in every later run; it is new once.
+    """
+    day = F.to_date(F.to_utc_timestamp("run_at", F.current_timezone())).alias("day")
+    element = ["list_key", "reason", "pos"]
+    seen = quarantined.select(*element, day).distinct()
+    firsts = seen.groupBy(*element).agg(F.min("day").alias("day"))
+    daily = seen.select("list_key", "reason", "day", F.lit(0).alias("new")).unionAll(
+        firsts.select("list_key", "reason", "day", F.lit(1).alias("new"))
+    )
+    return daily.groupBy("list_key", "reason", "day").agg(
+        F.count_if(F.col("new") == 0).alias("elements"), F.count_if(F.col("new") == 1).alias("new_elements")
+    )
+
+
 def input_gate(train_lists: DataFrame, infer_lists: DataFrame, min_rows: int = TRAIN_MIN_ROWS) -> DataFrame:
     """Whether a training or scoring run may start per list, and the failure it would log.
 
@@ -118,6 +136,13 @@ UNION ALL
 SELECT list_key, elements, objects, usable, elements - usable AS quarantined FROM i
 """
 
+QUARANTINE_SUMMARY_SQL = """
+WITH seen AS (SELECT DISTINCT list_key, reason, pos, CAST(run_at AS DATE) AS day FROM quarantine_log),
+firsts AS (SELECT *, min(day) OVER (PARTITION BY list_key, reason, pos) AS first_day FROM seen)
+SELECT list_key, reason, day, count(*) AS elements, count(*) FILTER (WHERE day = first_day) AS new_elements
+FROM firsts GROUP BY list_key, reason, day
+"""
+
 LABEL_BALANCE_SQL = TRAIN_RECORD_CHECKS_SQL + """
 SELECT list_key, count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1,
        count(*) FILTER (WHERE label = 1) / count(*) AS share1

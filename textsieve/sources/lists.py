@@ -33,6 +33,12 @@ from textsieve.operators.ordering import dense_index
 LIST_COLUMNS = ["list_key", "pos", "payload"]
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` finished; a job that died while committing leaves no ``_SUCCESS``."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def committed_batches(spark: SparkSession, root: str) -> list[str]:
     """Paths of ``batch=...`` folders under ``root`` whose write job committed (``_SUCCESS`` present).
 
@@ -54,25 +60,9 @@ def committed_batches(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core when a scan yields fewer partitions than the cluster has.
-
-    A small file is one Parquet row group and so one task; decoding JSON in it
-    is CPU-bound. Large inputs already have more splits than cores and are
-    left as they are, so no shuffle is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local context (remote clients) leave the plan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def read_list_table(spark: SparkSession, path: str) -> DataFrame:
     """A list dump ``(list_key, pos, payload)`` stored as Parquet."""
-    return spread(spark.read.parquet(path).select(*LIST_COLUMNS))
+    return spark.read.parquet(path).select(*LIST_COLUMNS)
 
 
 def list_elements(lists: DataFrame) -> DataFrame:

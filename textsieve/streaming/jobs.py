@@ -21,14 +21,10 @@ LIST_SCHEMA = "list_key string, pos bigint, payload string"
 STATUS_SCHEMA = "stream_key string, entry_id string, stage string, ok string, msg string"
 
 
-def table_stream(spark: SparkSession, folder: str, table_file: str, schema: str) -> DataFrame:
-    """One Parquet table of a folder read as a stream of new files."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", table_file)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
+def table_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table, stored as one file or as a folder of part files, read as a stream of new files."""
+    # Spark streams a plain path only if it is a folder, but any path that a pattern finds.
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 8).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(stream_writer) -> None:
