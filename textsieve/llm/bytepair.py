@@ -197,8 +197,10 @@ def decode_bytes(tokens: DataFrame, ranks: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges = byte_encoder(ranks).merges
         for batch in batches:
-            data = [None if ids is None else merges.decode(ids) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], ["doc_id", "ids", "decoded"])
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                data = [None if ids is None else merges.decode(ids) for ids in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(data, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return tokens.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids binary, decoded binary")
 
