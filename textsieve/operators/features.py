@@ -21,15 +21,18 @@ def collapse_whitespace(text: Column) -> Column:
 
 
 def whitespace_stage(input_col: str = "text", output_col: str = "clean_text") -> SQLTransformer:
-    """Whitespace collapsing as a model stage, so it is saved with the model."""
+    """Whitespace collapsing as a model stage, so it is saved with the model. A null text counts as empty."""
     return SQLTransformer(
-        statement=f"SELECT *, regexp_replace(`{input_col}`, '[ \\\\t\\\\n\\\\x0B\\\\f\\\\r]+', ' ') AS `{output_col}` FROM __THIS__"
+        statement=f"SELECT *, regexp_replace(coalesce(`{input_col}`, ''), '[ \\\\t\\\\n\\\\x0B\\\\f\\\\r]+', ' ') AS `{output_col}` FROM __THIS__"
     )
 
 
 def tokenize(df: DataFrame, text_col: str = "text", out: str = "tokens") -> DataFrame:
-    """Lower-case and split at each whitespace character (MLlib ``Tokenizer``)."""
-    return Tokenizer(inputCol=text_col, outputCol=out).transform(df)
+    """Lower-case and split at each whitespace character (MLlib ``Tokenizer``).
+
+    A null text counts as empty: the optimizer may run this before a filter that drops such rows.
+    """
+    return Tokenizer(inputCol=text_col, outputCol=out).transform(df.withColumn(text_col, F.coalesce(text_col, F.lit(""))))
 
 
 def hashed_counts(df: DataFrame, tokens_col: str, num_features: int, out: str = "tf") -> DataFrame:
