@@ -150,7 +150,7 @@ def ingest_upload_stream(
     files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
-        .option("maxFilesPerTrigger", 4)
+        .option("maxFilesPerTrigger", 64)
         .option("recursiveFileLookup", "true")
         .load(landing)
         .select(F.col("_metadata.file_path").alias("path"), "value")
