@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from textsieve.operators import model as M
 from textsieve.plans import scoring, training
 from textsieve.sources.lists import ListStore, StatusLog
 
@@ -93,12 +94,76 @@ def test_resume_appends_each_prediction_once(spark, scratch):
     assert sum(1 for e in ev if e[1] == "read") == 1
 
 
+def test_runs_stopped_anywhere_end_like_a_whole_one(spark, scratch):
+    import os
+    from datetime import timedelta
+
+    model_dir = _model(spark, scratch)
+    store, log = ListStore(spark, f"{scratch}/lists"), StatusLog(spark, f"{scratch}/status")
+    infer = _lists(spark, "t:infer", [json.dumps({"id": str(i), "text": "prize now"}) for i in range(4)] + ["{bad"])
+
+    def start(days, **options):
+        return scoring.predict_list(
+            spark, infer, "t:infer", model_dir, store, log, "run", T + timedelta(days), f"{scratch}/run",
+            out_key="other:scores", status_key="other:log", **options,
+        )
+
+    for days, step in enumerate(("read", "score", "append")):
+        with pytest.raises(InterruptedError):
+            start(days, stop_after=step)
+        if step == "score":
+            # As if the run had died while its scores were committed.
+            os.remove(f"{scratch}/run/scored/_SUCCESS")
+    assert {r.ts for r in start(9).collect()} == {"2026-07-01T12:00:00Z"}
+    assert [(r.list_key, json.loads(r.payload)["id"]) for r in store.elements().orderBy("idx").collect()] == [("other:scores", str(i)) for i in range(4)]
+    assert sorted(e[:3] for e in _events(log)) == [("ops:status", "read", "0"), ("other:log", "predict", "1")]
+    with pytest.raises(ValueError, match="belongs to run"):
+        scoring.predict_list(spark, infer, "t:infer", model_dir, store, log, "another", T, f"{scratch}/run")
+
+
+def test_tenants_are_trained_and_scored_alike_in_batch_and_stream(spark, scratch):
+    from textsieve.streaming import jobs
+
+    few = _lists(spark, "few:train", _labelled(3))
+    lists = _lists(spark, "hot:train", _labelled(60)).unionByName(_lists(spark, "b:train", _labelled(30))).unionByName(few)
+    log = StatusLog(spark, f"{scratch}/status")
+    results = training.train_per_tenant(spark, lists, f"{scratch}/models", log, "train", f"{scratch}/weights", parallel=2)
+    assert {k: r.ok for k, r in results.items()} == {"hot:train": True, "b:train": True, "few:train": False}
+    weights = spark.read.schema(M.WEIGHTS_SCHEMA).parquet(f"{scratch}/weights/*")
+    assert {r.tenant: r.model_dir for r in weights.collect()} == {t: f"{scratch}/models/{t}" for t in ("hot", "b")}
+
+    def payloads(n):
+        return [json.dumps({"id": str(i), "text": "prize now" if i % 2 else "see you"}) for i in range(n)]
+
+    # Nearly all records are one tenant's.
+    parts = [_lists(spark, "hot:infer", payloads(300)), _lists(spark, "b:infer", payloads(3))]
+    infer = parts[0].unionByName(parts[1])
+    store = ListStore(spark, f"{scratch}/lists")
+    batch = scoring.predict_all_tenants(spark, infer, weights, store, log, "all", T, f"{scratch}/all")
+    assert batch.count() == 303
+    assert {e[3]["model_dir"] for e in _events(log) if e[1] == "predict"} == {f"{scratch}/models/{t}" for t in ("hot", "b")}
+    # The stream is started anew for the second part.
+    for i, part in enumerate(parts):
+        part.select("list_key", "pos", "payload").write.parquet(f"{scratch}/source/{i}")
+        source = spark.readStream.schema(jobs.LIST_SCHEMA).parquet(f"{scratch}/source/*")
+        streamed = jobs.predict_stream(
+            spark, source, weights, ListStore(spark, f"{scratch}/streamed"), StatusLog(spark, f"{scratch}/log"), f"{scratch}/out", M.LIST_PRESET.num_features
+        )
+    columns = ["list_key", "pos", "id", "pred", F.round("prob", 9)]
+    assert sorted(map(tuple, streamed.select(columns).collect())) == sorted(map(tuple, batch.select(columns).collect()))
+
+
 def test_train_from_dataset_csv_without_id_and_without_label(spark, scratch):
     # Made-up messages for the test, written as a CSV folder.
     rows = [(("win cash now " if i % 3 == 0 else "see you soon ") + str(i), float(i % 3 == 0)) for i in range(40)]
+    rows += [(None, 1.0), ("neither", 2.0), ("unknown", None)]
     spark.createDataFrame(rows, "body string, spam double").coalesce(1).write.option("header", True).csv(f"{scratch}/ds")
     res = training.train_from_dataset(spark, f"{scratch}/ds", "CSV", f"{scratch}/m", text_col="body", label_col="spam", id_col="id")
     assert res.ok and res.rows_total == 40 and res.rows_train + res.rows_test == 40
+    unused = spark.read.parquet(f"{scratch}/m/quarantine").select("text", "reason").collect()
+    assert sorted(map(tuple, unused), key=str) == [("neither", "bad_label"), ("unknown", "bad_label"), (None, "null_text")]
+    report = spark.read.parquet(f"{scratch}/m/report").first()
+    assert (report.rows_total, report.model_dir) == (40, f"{scratch}/m/model") and report.train_time_sec > 0
     with pytest.raises(ValueError, match="unlabelled"):
         training.train_from_dataset(spark, f"{scratch}/ds", "csv", f"{scratch}/m2", text_col="body", label_col="label")
     with pytest.raises(ValueError):
@@ -106,13 +171,11 @@ def test_train_from_dataset_csv_without_id_and_without_label(spark, scratch):
 
 
 def test_all_tenant_scoring_skips_tenants_without_a_model(spark, scratch):
-    from textsieve.operators import model as M
-
     # Made-up messages for the test.
     train = spark.createDataFrame(
         [(str(i), ("win cash now" if i % 2 else "lunch today") + f" {i}", i % 2) for i in range(30)], "id string, text string, label int"
     )
-    weights = spark.createDataFrame([scoring.weight_row("a", M.fit(train, M.LIST_PRESET))], scoring.WEIGHTS_SCHEMA)
+    weights = spark.createDataFrame([M.weight_row("a", M.fit(train, M.LIST_PRESET), "models/a")], M.WEIGHTS_SCHEMA)
     infer = spark.createDataFrame(
         [("a:infer", 0, '{"id":"1","text":"win cash"}'), ("a:infer", 1, "{bad"), ("b:infer", 0, '{"id":"2","text":"hello"}')],
         "list_key string, pos bigint, payload string",

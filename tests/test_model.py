@@ -65,7 +65,7 @@ def test_saved_model_scores_like_the_fitted_one(spark, scratch):
 
 
 def test_tenant_weight_scoring_equals_model_scoring(spark):
-    from textsieve.plans.scoring import WEIGHTS_SCHEMA, score_by_tenant, weight_row
+    from textsieve.plans.scoring import score_by_tenant
 
     # Made-up messages for the test: two tenants with different vocabularies.
     rows = []
@@ -74,9 +74,9 @@ def test_tenant_weight_scoring_equals_model_scoring(spark):
             rows.append((t, f"{t}{i}", (spam if i % 3 == 0 else ham) + f"  word{i % 7}\t", 1 if i % 3 == 0 else 0))
     df = spark.createDataFrame(rows, "tenant string, id string, text string, label int")
     models = {t: M.fit(df.where(F.col("tenant") == t), M.LIST_PRESET) for t in ("a", "b")}
-    weights = spark.createDataFrame([weight_row(t, m) for t, m in models.items()], WEIGHTS_SCHEMA)
+    weights = spark.createDataFrame([M.weight_row(t, m, f"models/{t}") for t, m in models.items()], M.WEIGHTS_SCHEMA)
     records = df.select("tenant", F.col("id").alias("list_key"), F.lit(0).cast("bigint").alias("pos"), "id", "text")
-    got = {r.id: (r.margin, r.pred) for r in score_by_tenant(records, weights, M.LIST_PRESET.num_features, 1).collect()}
+    got = {r.id: (r.margin, r.pred) for r in score_by_tenant(records, weights, M.LIST_PRESET.num_features).collect()}
     for t, m in models.items():
         for r in M.score(m, df.where(F.col("tenant") == t)).collect():
             assert got[r.id][0] == pytest.approx(r.margin, rel=1e-9, abs=1e-9)

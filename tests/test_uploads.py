@@ -78,7 +78,7 @@ def test_folder_reader_agrees_with_line_parser(spark, scratch):
     def learned(df):
         return sorted(tuple(r) for r in df.select("id", collapse_whitespace(F.col("text")).alias("t"), "label").collect())
 
-    via_files = learned(read_upload_folder(spark, lines, f"{scratch}/files"))
+    via_files = learned(read_upload_folder(spark, lines, f"{scratch}/files").where("reason is null"))
     t = up.upload_table(lines).where(up.has_columns(["id", "text", "label"]))
     via_lines = learned(up.check_records(t, True).where(F.col("reason").isNull()))
     assert via_files == via_lines
@@ -116,4 +116,5 @@ def test_folder_training_uses_records_with_extra_fields(spark, scratch):
 
     _upload_table(spark, scratch, {"uploads/t/train-1.csv": "id,text,label\n1,hi,1\n2,yo,0,extra\n3,short"})
     lines = spark.read.parquet(f"{scratch}/upload_lines.parquet")
-    assert sorted(r.id for r in ingest.read_upload_folder(spark, lines, f"{scratch}/files").collect()) == ["1", "2"]
+    found = {r.id: r.reason for r in ingest.read_upload_folder(spark, lines, f"{scratch}/files").collect()}
+    assert found == {"1": None, "2": None, "3": "short_row"}

@@ -9,6 +9,7 @@ outputs in a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
@@ -32,7 +33,7 @@ from textsieve.operators.records import (
 )
 from textsieve.operators.split import assign_side, with_fallback
 from textsieve.plans import ingest, list_reports, prediction_reports, scoring, status_reports, training
-from textsieve.session import checkpoint_root, new_work_dir
+from textsieve.session import new_work_dir
 from textsieve.sources import uploads as up
 from textsieve.sources.datasets import read_dataset
 from textsieve.sources.lists import ListStore, StatusLog, list_elements, read_list_table
@@ -262,26 +263,20 @@ HOT_TENANT = "mailgate"
 # Run time used by jobs whose output shows it, so results are repeatable.
 FIXED_RUN_TIME = datetime(2026, 7, 1, 12, 0, 0, 250000, tzinfo=timezone.utc)
 
-_TRAINED: dict = {}
 
-
-def _trained_list_model(spark: SparkSession, tables_dir: str, in_key: str = f"{HOT_TENANT}:train"):
-    """Train (once per session and folder) the list-preset model of one training list."""
-    key = (id(spark), checkpoint_root(spark), tables_dir, in_key)
-    if key not in _TRAINED:
-        wd = new_work_dir(spark, "train-list")
-        log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
-        res = training.train_from_list(
-            spark, _lists(spark, tables_dir, "train_list"), in_key, f"{wd}/model", log, run_id=wd,
-            quarantine_dir=f"{wd}/quarantine",
-        )
-        _TRAINED[key] = res
-    return _TRAINED[key]
+def train_hot_tenant(spark: SparkSession, tables_dir: str) -> training.TrainResult:
+    """Train the list preset on mailgate's training list. Jobs below that score take the model's folder, or train one."""
+    wd = new_work_dir(spark, "train-list")
+    log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
+    return training.train_from_list(
+        spark, _lists(spark, tables_dir, "train_list"), f"{HOT_TENANT}:train", f"{wd}/model", log, run_id=wd,
+        quarantine_dir=f"{wd}/quarantine",
+    )
 
 
 def train_from_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the list preset on mailgate's training list; one report row (none under the row gate)."""
-    return training.report_frame(spark, [_trained_list_model(spark, tables_dir)])
+    return training.report_frame(spark, [train_hot_tenant(spark, tables_dir)])
 
 
 def _usable_infer(spark, tables_dir, key=None):
@@ -289,35 +284,34 @@ def _usable_infer(spark, tables_dir, key=None):
     return rec if key is None else rec.where(F.col("list_key") == key)
 
 
-def logreg_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _scored(spark, tables_dir, model_dir, key=None) -> DataFrame:
+    """Records to score with mailgate's model; none where mailgate has too few records to train on."""
+    model_dir = model_dir or train_hot_tenant(spark, tables_dir).model_dir
+    if model_dir is None:
+        return spark.createDataFrame(
+            [], "list_key string, pos bigint, id string, text string, margin double, prob0 double, prob double, pred int"
+        )
+    return M.score(M.load(model_dir), _usable_infer(spark, tables_dir, key))
+
+
+def logreg_score(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Margin, probability and class of every record to score, from mailgate's list-preset model."""
-    res = _trained_list_model(spark, tables_dir)
-    model = M.load(res.model_dir)
-    return M.score(model, _usable_infer(spark, tables_dir)).select("list_key", "pos", "margin", "prob", "pred")
+    return _scored(spark, tables_dir, model_dir).select("list_key", "pos", "margin", "prob", "pred")
 
 
-def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Reload the stored mailgate model and score mailgate's records to score."""
-    res = _trained_list_model(spark, tables_dir)
-    model = M.load(res.model_dir)
-    return M.score(model, _usable_infer(spark, tables_dir, f"{HOT_TENANT}:infer")).select(
-        "pos", "id", "margin", "prob", "pred"
-    )
+    return _scored(spark, tables_dir, model_dir, f"{HOT_TENANT}:infer").select("pos", "id", "margin", "prob", "pred")
 
 
-def positive_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    res = _trained_list_model(spark, tables_dir)
-    model = M.load(res.model_dir)
-    return M.score(model, _usable_infer(spark, tables_dir, f"{HOT_TENANT}:infer")).select(
-        "pos", F.col("prob0"), F.col("prob").alias("prob1")
-    )
+def positive_probability(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Probabilities of both classes for mailgate's records to score."""
+    return _scored(spark, tables_dir, model_dir, f"{HOT_TENANT}:infer").select("pos", "prob0", F.col("prob").alias("prob1"))
 
 
-def prediction_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def prediction_records(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Prediction records of mailgate's records to score, with one fixed run time."""
-    res = _trained_list_model(spark, tables_dir)
-    model = M.load(res.model_dir)
-    scored = M.score(model, _usable_infer(spark, tables_dir, f"{HOT_TENANT}:infer"))
+    scored = _scored(spark, tables_dir, model_dir, f"{HOT_TENANT}:infer")
     out = scored.select("pos", "id", "pred", "prob", F.lit(scoring.run_timestamp(FIXED_RUN_TIME)).alias("ts"))
     return out.withColumn("payload", scoring.prediction_payload())
 
@@ -376,7 +370,7 @@ def train_from_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the files preset on the message export (text body, label label, id msg_id); unrounded hold-out metrics."""
     wd = new_work_dir(spark, "train-corpus")
     res = training.train_from_dataset(
-        spark, f"{tables_dir.rstrip('/')}/corpus_rows.parquet", "parquet", f"{wd}/model",
+        spark, f"{tables_dir.rstrip('/')}/corpus_rows.parquet", "parquet", wd,
         text_col="body", label_col="label", id_col="msg_id",
     )
     return training.report_frame(spark, [res], rounded=False).drop("used_fallback")
@@ -399,22 +393,18 @@ def preset_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "preset string, rows_train bigint, rows_test bigint, auc double, f1 double, accuracy double")
 
 
-_TENANT_MODELS: dict = {}
-
-
-def _tenant_models(spark: SparkSession, tables_dir: str):
-    key = (id(spark), checkpoint_root(spark), tables_dir)
-    if key not in _TENANT_MODELS:
-        wd = new_work_dir(spark, "train-per-tenant")
-        log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
-        results = training.train_per_tenant(spark, _lists(spark, tables_dir, "train_list"), f"{wd}/models", log, wd)
-        _TENANT_MODELS[key] = (wd, results)
-    return _TENANT_MODELS[key]
+def train_tenants(spark: SparkSession, tables_dir: str) -> tuple[dict[str, training.TrainResult], DataFrame]:
+    """Train a model for every tenant; what came of each, and the table of their scoring weights."""
+    wd = new_work_dir(spark, "train-per-tenant")
+    log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
+    lists = _lists(spark, tables_dir, "train_list")
+    results = training.train_per_tenant(spark, lists, f"{wd}/models", log, wd, f"{wd}/weights")
+    return results, spark.read.schema(M.WEIGHTS_SCHEMA).parquet(f"{wd}/weights/*")
 
 
 def train_per_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One list-preset model per tenant training list; per-tenant hold-out metrics."""
-    _, results = _tenant_models(spark, tables_dir)
+    results, _ = train_tenants(spark, tables_dir)
     r4 = training._r4
     rows = []
     for key, r in sorted(results.items()):
@@ -429,52 +419,48 @@ def train_per_tenant(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tenant_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scoring weights of every tenant that has a model (tenant, w, intercept)."""
-    _, results = _tenant_models(spark, tables_dir)
-    rows = [
-        scoring.weight_row(key.rsplit(":", 1)[0], M.load(r.model_dir)) for key, r in sorted(results.items()) if r.ok
-    ]
-    return spark.createDataFrame(rows, scoring.WEIGHTS_SCHEMA)
+    """Train a model for every tenant and return their scoring weights (tenant, w, intercept, model_dir)."""
+    return train_tenants(spark, tables_dir)[1]
 
 
-def predict_all_tenants(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_all_tenants(spark: SparkSession, tables_dir: str, weights: DataFrame | None = None) -> DataFrame:
     """Score every tenant's inference list with its own model in one pass; append each tenant's predictions."""
     wd = new_work_dir(spark, "predict-all")
     store = ListStore(spark, f"{wd}/lists", base=_lists(spark, tables_dir, "prediction_list"))
     log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
     return scoring.predict_all_tenants(
-        spark, _lists(spark, tables_dir, "infer_list"), tenant_weights(spark, tables_dir), store, log, wd,
+        spark, _lists(spark, tables_dir, "infer_list"), weights or tenant_weights(spark, tables_dir), store, log, wd,
         FIXED_RUN_TIME, wd,
     )
 
 
-def _predict_hot_tenant(spark, tables_dir, stop_after=None, run_dir=None):
-    res = _trained_list_model(spark, tables_dir)
-    wd = run_dir or new_work_dir(spark, "predict-list")
+def _predict_hot_tenant(spark, tables_dir, model_dir, wd, stop_after=None):
+    if model_dir is None:
+        return spark.createDataFrame([], scoring.PREDICTION_COLUMNS)
     store = ListStore(spark, f"{wd}/lists", base=_lists(spark, tables_dir, "prediction_list"))
     log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
     out = scoring.predict_list(
-        spark, _lists(spark, tables_dir, "infer_list"), f"{HOT_TENANT}:infer", res.model_dir, store, log,
+        spark, _lists(spark, tables_dir, "infer_list"), f"{HOT_TENANT}:infer", model_dir, store, log,
         run_id=wd, run_time=FIXED_RUN_TIME, run_dir=f"{wd}/run", stop_after=stop_after,
     )
-    if out is None:
-        return spark.createDataFrame([], scoring.PREDICTION_COLUMNS), wd
-    return out, wd
+    return spark.createDataFrame([], scoring.PREDICTION_COLUMNS) if out is None else out
 
 
-def predict_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_list(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score mailgate's inference list with its saved model and append to its prediction list."""
-    return _predict_hot_tenant(spark, tables_dir)[0]
+    model_dir = model_dir or train_hot_tenant(spark, tables_dir).model_dir
+    return _predict_hot_tenant(spark, tables_dir, model_dir, new_work_dir(spark, "predict-list"))
 
 
-def predict_resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_resume_after_stop(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Stop a scoring run after it has scored, start it again with the same run id, and return its rows."""
+    model_dir = model_dir or train_hot_tenant(spark, tables_dir).model_dir
     wd = new_work_dir(spark, "predict-resume")
     try:
-        _predict_hot_tenant(spark, tables_dir, stop_after="score", run_dir=wd)
+        _predict_hot_tenant(spark, tables_dir, model_dir, wd, stop_after="score")
     except InterruptedError:
         pass
-    return _predict_hot_tenant(spark, tables_dir, run_dir=wd)[0]
+    return _predict_hot_tenant(spark, tables_dir, model_dir, wd)
 
 
 # ---------------------------------------------------------------- uploads (CSV files as lines)
@@ -599,11 +585,9 @@ def scan_csv_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_from_csv_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write labelled uploads as a folder of CSV files, read them with a declared dialect, train the files preset."""
     wd = new_work_dir(spark, "train-csv")
-    rec = ingest.read_upload_folder(spark, _upload_lines(spark, tables_dir), f"{wd}/files").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        res = training.fit_and_evaluate(rec, M.FILES_PRESET, f"{wd}/model", ["id", "text", "label"], fallback=False)
-    finally:
-        rec.unpersist()
+    started = time.time()
+    checked = ingest.read_upload_folder(spark, _upload_lines(spark, tables_dir), f"{wd}/files")
+    res = training.train_and_report(spark, checked, M.FILES_PRESET, ["id", "text", "label"], wd, started)
     return training.report_frame(spark, [res], rounded=False).drop("used_fallback")
 
 
@@ -697,13 +681,13 @@ def status_event_stream_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return jobs.status_event_counts(spark, src, wd)
 
 
-def predict_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_stream(spark: SparkSession, tables_dir: str, weights: DataFrame | None = None) -> DataFrame:
     """Inference elements read as a stream and scored with each tenant's model."""
     wd = new_work_dir(spark, "predict-stream")
     src = jobs.table_stream(spark, f"{tables_dir}/infer_list.parquet", jobs.LIST_SCHEMA)
     store = ListStore(spark, f"{wd}/lists", base=_lists(spark, tables_dir, "prediction_list"))
     log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
-    return jobs.predict_stream(spark, src, tenant_weights(spark, tables_dir), store, log, wd, M.LIST_PRESET.num_features)
+    return jobs.predict_stream(spark, src, weights or tenant_weights(spark, tables_dir), store, log, wd, M.LIST_PRESET.num_features)
 
 
 def ingest_upload_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

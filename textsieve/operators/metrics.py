@@ -12,8 +12,8 @@ Input rows carry group columns, an integer ``label`` (0/1), a numeric
   distinct scores, as an evaluator with 1000 bins draws it.
 
 The AUCs need, for each distinct score, how many label-0 rows score lower.
-That running count is taken over distinct scores cut into quantile blocks, so
-a group holding most of the data is still spread over many tasks.
+That running count is taken over distinct scores dealt to partitions by range,
+so a group holding most of the data is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -25,10 +25,6 @@ from pyspark.sql import functions as F
 
 from textsieve.operators.ordering import running_totals
 
-# Blocks per group for running counts over distinct scores.
-SCORE_BLOCKS = 128
-
-
 def confusion_metrics(df: DataFrame, groups: Sequence[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
     """n, p, q, accuracy and support-weighted F1 per group."""
     l, pr = F.col(label), F.col(prediction)
@@ -82,14 +78,11 @@ def _score_counts(df: DataFrame, groups: Sequence[str], label: str, score: str)
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("_pos"),
         F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("bigint").alias("_neg"),
     ).withColumn("_one", F.lit(1))
-    per = materialize(per)
-    qs = [i / SCORE_BLOCKS for i in range(1, SCORE_BLOCKS)]
-    bounds = per.groupBy(*groups).agg(F.percentile_approx("_s", qs, 10000).alias("_bounds"))
-    with_b = per.join(bounds, list(groups), "inner")
-    block = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_s")))
+    # Partitions follow the order of scores, so each is a block; their number is the session's to choose.
+    per = materialize(per.repartitionByRange(*groups, "_s").withColumn("_range", F.spark_partition_id()))
     return running_totals(
-        with_b.drop(), groups, ["_s"], {"_neg_below": "_neg", "_rank": "_one"}, [block], inclusive=False
-    ).drop("_bounds", "_one")
+        per, groups, ["_s"], {"_neg_below": "_neg", "_rank": "_one"}, [F.col("_range")], inclusive=False
+    ).drop("_range", "_one")
 
 
 def exact_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:

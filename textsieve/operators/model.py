@@ -84,6 +84,16 @@ def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+#: A tenant's scoring weights: IDF times coefficient per bucket, the intercept, and the model's folder.
+WEIGHTS_SCHEMA = "tenant string, w array<double>, intercept double, model_dir string"
+
+
+def weight_row(tenant: str, model: PipelineModel, model_dir: str) -> tuple:
+    """A fitted model as a row of scoring weights."""
+    lr = logistic_stage(model)
+    return tenant, (idf_model(model).idf.toArray() * lr.coefficients.toArray()).tolist(), float(lr.intercept), model_dir
+
+
 def logistic_stage(model: PipelineModel):
     return model.stages[-1]
 

@@ -98,8 +98,8 @@ def read_upload_folder(spark: SparkSession, lines: DataFrame, folder: str) -> Da
 
     Files are grouped by header; each group is read with its own header and
     schema (the dialect is declared, multi-line quoted fields allowed), so
-    column order may differ between files. Returns usable records
-    (id, text, label) and drops the rest.
+    column order may differ between files. Returns every record as
+    (id, text, label, reason); the reason is null where it can be trained on.
     """
     h = up.headers(lines).where(up.has_columns(["id", "text", "label"]))
     h = h.select("file_name", F.array_join("header", "\u0000").alias("_layout"), "header")
@@ -126,20 +126,24 @@ def read_upload_folder(spark: SparkSession, lines: DataFrame, folder: str) -> Da
         files = h.where(F.col("_layout") == g["_layout"]).select("file_name")
         # The reader marks short and overlong records alike; only a short one lacks its last field.
         whole = F.col("_corrupt").isNull() | F.col(f"c{len(names) - 1}").isNotNull()
-        part = df.where(whole).join(files, "file_name", "left_semi").select(
+        part = df.join(files, "file_name", "left_semi").select(
             F.col(f"c{pos['id']}").alias("id"),
             F.col(f"c{pos['text']}").alias("text"),
             text_label(F.col(f"c{pos['label']}")).alias("label"),
+            whole.alias("whole"),
         )
         parts.append(part)
     if not parts:
-        return spark.createDataFrame([], "id string, text string, label int")
+        return spark.createDataFrame([], "id string, text string, label int, reason string")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.where(
-        F.col("text").isNotNull() & (F.col("text") != "") & F.col("label").isNotNull()
-    ).select("id", "text", "label")
+    reason = (
+        F.when(~F.col("whole"), "short_row")
+        .when(F.coalesce("text", F.lit("")) == "", "empty_text")
+        .when(F.col("label").isNull(), "bad_label")
+    )
+    return out.select("id", "text", "label", reason.alias("reason"))
 
 
 def append_lists(spark: SparkSession, train: DataFrame, infer: DataFrame, store: ListStore, run_id: str) -> DataFrame:

@@ -196,24 +196,48 @@ def report_frame(spark: SparkSession, results: list[TrainResult], rounded: bool
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def train_and_report(
+    spark: SparkSession, checked: DataFrame, preset: M.Preset, content: list[str], out_dir: str, started: float
+) -> TrainResult:
+    """Train on the rows of ``checked`` (id, text, label, reason) without a reason and store what came of it.
+
+    ``out_dir`` gets the ``model``, the ``quarantine`` table of rows that can't be used, with
+    their reasons, and a one-row ``report``. Its time counts from ``started``, when reading began.
+    """
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        records = checked.where(F.col("reason").isNull()).drop("reason")
+        res = fit_and_evaluate(records, preset, f"{out_dir}/model", content, fallback=False)
+    finally:
+        checked.unpersist()
+    res.train_time_sec = time.time() - started
+    report_frame(spark, [res], rounded=False).drop("used_fallback").withColumns(
+        {"model_dir": F.lit(res.model_dir), "train_time_sec": F.lit(round(res.train_time_sec, 3))}
+    ).write.mode("overwrite").parquet(f"{out_dir}/report")
+    return res
+
+
 def train_per_tenant(
     spark: SparkSession,
     lists: DataFrame,
     model_root: str,
     log: StatusLog,
     run_id: str,
-    parallel: int | None = None,
-    stage_dir: str | None = None,
+    weights_dir: str,
+    parallel: int = 8,
 ) -> dict[str, TrainResult]:
-    """One list-preset model per training list.
+    """One list-preset model per training list; each one's scoring weights are added to the table at ``weights_dir``.
 
     The lists are decoded once: read failures of every list are logged in one
     pass, and usable records are written partitioned by list key, so each
     tenant's fit reads only its own partition. Fits are distributed MLlib
-    jobs; a pool of driver threads keeps several tenants' jobs running at once
+    jobs; ``parallel`` driver threads keep several tenants' jobs running at once
     so that a large tenant does not hold back the small ones.
     """
-    stage_dir = stage_dir or f"{model_root}/_records"
+    stage_dir = f"{model_root}/_records"
+    # Concurrent writes need a folder each; the first one makes sure that there is a table.
+    spark.createDataFrame([], M.WEIGHTS_SCHEMA).write.mode("overwrite").parquet(f"{weights_dir}/none")
     decoded = with_reason(decode_payloads(lists), labelled=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         log_read_failures(log, decoded, f"{run_id}:read")
@@ -230,7 +254,7 @@ def train_per_tenant(
 
     events: list[tuple] = []
 
-    def one(key: str) -> tuple[str, TrainResult]:
+    def one(place: int, key: str) -> tuple[str, TrainResult]:
         tenant = key.rsplit(":", 1)[0]
         status_key = f"{tenant}:status"
         n = sizes[key]
@@ -240,6 +264,8 @@ def train_per_tenant(
         records = staged.where(F.col("list_key") == key).select("pos", "id", "text", "label")
         model_dir = f"{model_root}/{tenant}"
         res = fit_and_evaluate(records, M.LIST_PRESET, model_dir, ["id", "text", "label"], order=["pos"])
+        weights = spark.createDataFrame([M.weight_row(tenant, M.load(model_dir), model_dir)], M.WEIGHTS_SCHEMA)
+        weights.write.mode("overwrite").parquet(f"{weights_dir}/{place}")
         msg = {
             "rows_total": res.rows_total,
             "rows_train": res.rows_train,
@@ -251,9 +277,8 @@ def train_per_tenant(
         events.append((status_key, "train", "1", json.dumps(msg, ensure_ascii=False, allow_nan=False), key))
         return key, res
 
-    workers = parallel or spark.sparkContext.defaultParallelism
-    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-        results = dict(pool.map(one, sorted(sizes)))
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        results = dict(pool.map(one, range(len(sizes)), sorted(sizes)))
     # One train event per tenant, in its own stream, written together.
     if events:
         rows = spark.createDataFrame(events, "stream_key string, stage string, ok string, msg string, list_key string")
@@ -265,7 +290,7 @@ def train_from_dataset(
     spark: SparkSession,
     path: str,
     fmt: str,
-    model_dir: str,
+    out_dir: str,
     text_col: str = "text",
     label_col: str = "label",
     id_col: str | None = "id",
@@ -277,10 +302,11 @@ def train_from_dataset(
 
     The text column must exist; without the label column the dataset is
     unlabelled and training stops with an error. Without the id column, ids
-    are generated and the split uses the text and label only. Rows whose text
-    is null are set aside, and labels are truncated toward zero and kept when
-    0 or 1.
+    are generated and the split uses the text and label only. Labels are
+    truncated toward zero; rows whose text is null or whose label isn't 0 or 1
+    are quarantined. The model, those rows and a report are stored in ``out_dir``.
     """
+    started = time.time()
     from textsieve.operators.columns import map_columns
     from textsieve.sources.datasets import read_dataset
 
@@ -291,11 +317,8 @@ def train_from_dataset(
         raise ValueError(f"label column {label_col!r} not found: the dataset is unlabelled and cannot be trained on")
     has_id = bool(id_col) and id_col in df.columns
     mapped = map_columns(df, id_col if has_id else None, text_col, label_col)
-    records = mapped.where(F.col("text").isNotNull() & F.col("label").isin(0, 1))
+    usable_label = F.coalesce(F.col("label").isin(0, 1), F.lit(False))
+    reason = F.when(F.col("text").isNull(), "null_text").when(~usable_label, "bad_label")
     content = ["id", "text", "label"] if has_id else ["text", "label"]
     run_preset = M.Preset(preset.name, preset.num_features, preset.max_iter, test_size, seed)
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return fit_and_evaluate(records, run_preset, model_dir, content, fallback=False)
-    finally:
-        records.unpersist()
+    return train_and_report(spark, mapped.withColumn("reason", reason), run_preset, content, out_dir, started)

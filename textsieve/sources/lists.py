@@ -11,9 +11,9 @@ a key-value store. Here every list lives in one table, partitioned by
 * ``write_id`` names the write that added a row. A write whose id is already
   present is skipped, so a retried job never adds an element twice; a retried
   task is covered by Spark's commit protocol.
-* Every write lands in its own ``batch=<uuid>`` folder, so concurrent jobs
-  never share a commit folder; a lock serialises position assignment within
-  one process.
+* Every write lands in its own ``batch=<write>-<uuid>`` folder, so concurrent
+  jobs never share a commit folder and a write is found by its name alone; a
+  lock serialises position assignment within one process.
 
 The run log is a table of stream entries with ids ``<unix-ms>-<seq>`` that
 grow within each stream, like a log stream of a key-value store.
@@ -21,6 +21,7 @@ grow within each stream, like a log stream of a key-value store.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 import time
 import uuid
@@ -39,25 +40,22 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """Paths of ``batch=...`` folders under ``root`` whose write job committed (``_SUCCESS`` present).
+def _batch_name(write_id: str) -> str:
+    """What the names of a write's folders begin with."""
+    return f"batch={hashlib.md5(write_id.encode()).hexdigest()}-"
+
+
+def committed_batches(spark: SparkSession, root: str, write_id: str | None = None) -> list[str]:
+    """Paths of the batch folders under ``root``, or of one write's, whose write job committed (``_SUCCESS`` present).
 
     A job that died while committing can leave a folder without the marker;
     such a folder is ignored, and the retried write (same write id) lands in
     a new folder. Only folder names are listed on the driver.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        p = st.getPath()
-        if st.isDirectory() and p.getName().startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-            out.append(p.toString())
-    return sorted(out)
+    name = _batch_name(write_id) if write_id is not None else "batch="
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, f"{name}*/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
 
 
 def read_list_table(spark: SparkSession, path: str) -> DataFrame:
@@ -119,10 +117,6 @@ class ListStore:
         """Current contents with gap-free 0-based indexes: list_key, idx, payload."""
         return list_elements(self.read())
 
-    def _written(self, write_id: str) -> bool:
-        raw = self._own()
-        return raw is not None and not raw.where(F.col("write_id") == write_id).limit(1).isEmpty()
-
     def _state(self, keys: DataFrame | None = None) -> DataFrame:
         """Current generation and next position of each list (only of ``keys`` when given)."""
         raw = self._raw()
@@ -137,12 +131,12 @@ class ListStore:
             .agg((F.max("pos") + 1).alias("next_pos"))
         )
 
-    def _write(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, write_id: str) -> None:
         (
-            rows.select("list_key", "gen", "pos", "payload", "write_id")
+            rows.select("list_key", "gen", "pos", "payload", F.lit(write_id).alias("write_id"))
             .write.mode("errorifexists")
             .partitionBy("list_key")
-            .parquet(f"{self.root}/batch={uuid.uuid4().hex}")
+            .parquet(f"{self.root}/{_batch_name(write_id)}{uuid.uuid4().hex}")
         )
 
     def append(self, new: DataFrame, write_id: str, order: str = "pos") -> bool:
@@ -154,7 +148,7 @@ class ListStore:
             return self._append(new, write_id, order)
 
     def _append(self, new: DataFrame, write_id: str, order: str) -> bool:
-        if self._written(write_id):
+        if committed_batches(self.spark, self.root, write_id):
             return False
         ranked = dense_index(new.select("list_key", order, "payload"), ["list_key"], order, "_i")
         state = self._state(new.select("list_key").distinct())
@@ -165,10 +159,9 @@ class ListStore:
                 F.coalesce("gen", F.lit(0)).cast("bigint").alias("gen"),
                 (F.coalesce("next_pos", F.lit(0)) + F.col("_i")).cast("bigint").alias("pos"),
                 "payload",
-                F.lit(write_id).alias("write_id"),
             )
         )
-        self._write(rows)
+        self._write(rows, write_id)
         return True
 
     def replace(self, keys: list[str], new: DataFrame, write_id: str, order: str = "pos") -> bool:
@@ -180,7 +173,7 @@ class ListStore:
             return self._replace(keys, new, write_id, order)
 
     def _replace(self, keys: list[str], new: DataFrame, write_id: str, order: str) -> bool:
-        if self._written(write_id):
+        if committed_batches(self.spark, self.root, write_id):
             return False
         key_df = self.spark.createDataFrame([(k,) for k in keys], "list_key string")
         state = self._state(key_df)
@@ -192,7 +185,7 @@ class ListStore:
         )
         body = ranked.join(gens, "list_key").select("list_key", "gen", F.col("_i").cast("bigint").alias("pos"), "payload")
         markers = gens.select("list_key", "gen", F.lit(-1).cast("bigint").alias("pos"), F.lit(None).cast("string").alias("payload"))
-        self._write(body.unionByName(markers).withColumn("write_id", F.lit(write_id)))
+        self._write(body.unionByName(markers), write_id)
         return True
 
 
@@ -254,8 +247,7 @@ class StatusLog:
             return self._append(events, write_id, order, blocks, now_ms)
 
     def _append(self, events, write_id, order, blocks, now_ms) -> bool:
-        own = self._own()
-        if own is not None and not own.where(F.col("write_id") == write_id).limit(1).isEmpty():
+        if committed_batches(self.spark, self.root, write_id):
             return False
         now_ms = int(time.time() * 1000) if now_ms is None else now_ms
         ms, seq = _entry_parts(F.col("entry_id"))
@@ -276,7 +268,7 @@ class StatusLog:
             "msg",
             F.lit(write_id).alias("write_id"),
         )
-        rows.write.mode("errorifexists").parquet(f"{self.root}/batch={uuid.uuid4().hex}")
+        rows.write.mode("errorifexists").parquet(f"{self.root}/{_batch_name(write_id)}{uuid.uuid4().hex}")
         return True
 
 

@@ -102,21 +102,14 @@ def predict_stream(
     num_features: int,
 ) -> DataFrame:
     """Score streamed inference elements with each tenant's model, appending predictions per batch."""
-    n_tenants = weights.count()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        run = f"{out_dir}/batches/{batch_id}"
-        stamp_dir = f"{run}/time"
-        try:
-            ts = spark.read.parquet(stamp_dir).first()["ts"]
-        except Exception:
-            ts = scoring.run_timestamp(datetime.now(timezone.utc))
-            spark.createDataFrame([(ts,)], "ts string").write.mode("overwrite").parquet(stamp_dir)
+        ts = scoring.started_at(spark, f"{out_dir}/batches/{batch_id}", f"{out_dir}:{batch_id}", datetime.now(timezone.utc))
         decoded = with_reason(decode_payloads(batch), labelled=False)
         training.log_read_failures(log, decoded, f"{out_dir}:{batch_id}:read")
         tenant = F.regexp_extract(F.col("list_key"), r"^(.*):[^:]*$", 1)
         records = decoded.where(F.col("reason").isNull()).select(tenant.alias("tenant"), "list_key", "pos", "id", "text")
-        scored = scoring.score_by_tenant(records, weights, num_features, n_tenants * num_features * 8)
+        scored = scoring.score_by_tenant(records, weights, num_features)
         scored.select("tenant", "list_key", "pos", "id", "pred", "prob", F.lit(ts).alias("ts")).write.mode(
             "overwrite"
         ).parquet(f"{out_dir}/predictions/batch={batch_id}")
