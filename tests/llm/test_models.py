@@ -84,3 +84,9 @@ def test_odd_languages(spark, odd_documents, no_documents):
     assert {r.lang_pred for r in language.predict_languages(odd_documents, {}).collect()} == {"und"}
     assert language.language_samples(no_documents) == {}
     assert set(language.language_samples(odd_documents)) == {"en"}
+
+
+def test_samples_take_any_text_with_a_letter(spark):
+    rows = [(1, "Un sou", "fr"), (2, "12: 30", "fr"), (3, "да", "ru"), (4, None, "ru"), (5, "no one", None)]
+    found = language.language_samples(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert found == {"fr": "Un sou", "ru": "да"}

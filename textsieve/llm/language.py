@@ -145,7 +145,7 @@ def language_samples(labelled: DataFrame, texts: int = SAMPLE_TEXTS, characters:
     """Sample text per language from rows (doc_id, text, lang): at most ``texts`` passages of ``characters`` each."""
     chosen = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "doc_id")
     rows = (
-        labelled.where("lang is not null and text rlike '[[:alpha:]]|[^\\\\x00-\\\\x7f]'")
+        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .select("lang", "doc_id", F.substring("text", 1, characters).alias("text"))
         .withColumn("place", F.row_number().over(chosen))
         .where(F.col("place") <= texts)
