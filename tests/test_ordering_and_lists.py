@@ -61,3 +61,32 @@ def test_uncommitted_batch_is_ignored(spark, scratch):
     assert [r.payload for r in store.read().collect()] == ["a"]
     assert store.append(rows.withColumn("payload", F.lit("b")), "w2") is True
     assert sorted(r.payload for r in store.read().collect()) == ["a", "b"]
+
+
+def test_later_log_writes_have_later_ids(spark, scratch):
+    columns = "stream_key string, entry_id string, stage string, ok string, msg string"
+    base = spark.createDataFrame([("a", "5000-7", "push", "1", "{}"), ("b", "4000-1", "push", "1", "{}")], columns)
+    log = StatusLog(spark, f"{scratch}/status", base=base)
+    for turn, stream in enumerate("abab"):
+        event = spark.createDataFrame([(stream, "read", "0", str(turn), 0)], "stream_key string, stage string, ok string, msg string, n int")
+        log.append(event, f"w{turn}", order=["n"], blocks=[F.lit(0)], now_ms=1000)
+    for stream, old, turns in (("a", (5000, 7), ["0", "2"]), ("b", (4000, 1), ["1", "3"])):
+        ids = [(tuple(map(int, r.entry_id.split("-"))), r.msg) for r in log.appended().where(F.col("stream_key") == stream).collect()]
+        assert [msg for _, msg in sorted(ids)] == turns and min(ids)[0] > old and len({i for i, _ in ids}) == 2
+
+
+def test_appending_reads_no_earlier_element(spark, scratch):
+    import glob
+
+    store = ListStore(spark, f"{scratch}/lists")
+    rows = spark.createDataFrame([("k", 0, "a"), ("k", 1, "b")], "list_key string, pos bigint, payload string")
+    store.append(rows, "w1")
+    (part,) = glob.glob(f"{scratch}/lists/*/*/*.parquet")
+    with open(part, "rb+") as f:
+        whole = f.read()
+        f.seek(0)
+        f.write(b"unreadable for now" + whole[18:-8] + b"no table")
+    assert store.append(rows, "w2") is True
+    with open(part, "wb") as f:
+        f.write(whole)
+    assert [r.payload for r in store.elements().orderBy("idx").collect()] == ["a", "b", "a", "b"]

@@ -118,3 +118,20 @@ def test_folder_training_uses_records_with_extra_fields(spark, scratch):
     lines = spark.read.parquet(f"{scratch}/upload_lines.parquet")
     found = {r.id: r.reason for r in ingest.read_upload_folder(spark, lines, f"{scratch}/files").collect()}
     assert found == {"1": None, "2": None, "3": "short_row"}
+
+
+def test_quote_never_closed_spoils_one_record(spark):
+    # Made-up upload for the test, whose second record opens a quote that nothing closes.
+    text = 'id,text,label\n1,"two\nlines",1\n2,"open,0\n3,fine,1\n\n4,"also ""fine""",0'
+    rows = [("uploads/t/train-1.csv", i, line) for i, line in enumerate(text.split("\n"), start=1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    found = {r.rec_no: list(r.fields) for r in up.upload_table(lines).collect()}
+    assert found == {1: ["1", "two\nlines", "1"], 2: ["2", '"open', "0"], 3: ["3", "fine", "1"], 4: ["4", 'also "fine"', "0"]}
+
+
+def test_headers_after_blank_lines_and_over_several_lines(spark):
+    files = {"uploads/t/a.csv": '\r\nid,text\r\n1,x', "uploads/t/b.csv": '\ufeffid,"te\nxt",text\n1,x,y', "uploads/t/c.csv": "id,text\r", "uploads/t/d.csv": ""}
+    rows = [(name, i, line) for name, text in files.items() for i, line in enumerate(text.split("\n"), start=1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    found = {r.file_name[-5]: list(r.header) for r in up.headers(lines).collect()}
+    assert found == {"a": ["id", "text"], "b": ["id", "te\nxt", "text"], "c": ["id", "text"]}

@@ -31,14 +31,17 @@ def running_totals(
     values: dict[str, str],
     blocks: Sequence[Column],
     inclusive: bool = True,
+    group_totals: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add running sums of numeric columns within each key group, following ``order``.
 
     ``values`` maps output column -> input column. ``blocks`` are expressions
     whose tuple is non-decreasing along ``order`` inside a group; each block
     must be of bounded size. With ``inclusive`` False a sum covers only
-    strictly earlier rows.
+    strictly earlier rows. ``group_totals`` maps further output columns to
+    those of ``values`` whose sum over the whole group they take.
     """
+    group_totals = group_totals or {}
     keys, order = list(keys), list(order)
     bnames = [f"_b{i}" for i in range(len(blocks))]
     b = df
@@ -55,7 +58,10 @@ def running_totals(
     sums = local.groupBy(*keys, *bnames).agg(*[F.sum(src).alias(f"_bs_{out}") for out, src in values.items()])
     earlier = Window.partitionBy(*keys).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(
-        *keys, *bnames, *[F.coalesce(F.sum(f"_bs_{o}").over(earlier), F.lit(0)).alias(f"_off_{o}") for o in values]
+        *keys,
+        *bnames,
+        *[F.coalesce(F.sum(f"_bs_{o}").over(earlier), F.lit(0)).alias(f"_off_{o}") for o in values],
+        *[F.sum(f"_bs_{o}").over(Window.partitionBy(*keys)).alias(t) for t, o in group_totals.items()],
     )
     joined = local.join(offsets, on=[*keys, *bnames], how="inner")
     for out in values:

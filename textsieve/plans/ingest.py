@@ -20,6 +20,8 @@ from textsieve.sources import uploads as up
 from textsieve.sources.lists import ListStore, StatusLog
 
 OPS_STREAM = "ops:status"
+#: Blocks that the push events of one load are numbered in.
+EVENT_BLOCKS = 4096
 
 
 def accepted_uploads(lines: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
@@ -77,8 +79,10 @@ def ingest_uploads(
         F.lit("1").alias("ok"),
         F.to_json(F.struct(F.col("list_key").alias("key"), F.col("rows").cast("bigint").alias("rows"))).alias("msg"),
         "file_name",
+        F.pmod(F.xxhash64("file_name"), F.lit(EVENT_BLOCKS)).alias("_part"),
     )
-    log.append(events, f"{run_id}:push", order=["file_name"], blocks=[F.lit(0)])
+    # Events of one load may stand in any order, so files are dealt into blocks that are numbered apart.
+    log.append(events, f"{run_id}:push", order=["_part", "file_name"], blocks=[F.col("_part")])
     checked.unpersist()
     return accepted.select("list_key", "file_name", "rec_no", *cols)
 

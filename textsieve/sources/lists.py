@@ -4,16 +4,18 @@ A record list is an ordered sequence of JSON texts under a key, like a list in
 a key-value store. Here every list lives in one table, partitioned by
 ``list_key``, written only by appends:
 
-* ``gen`` is the list's generation. Replacing a list starts a new generation
-  with a marker row (``pos`` -1, null payload), so old elements stay on disk
-  but are no longer read, and an empty replacement is just the marker.
-* ``pos`` orders elements within a generation.
-* ``write_id`` names the write that added a row. A write whose id is already
-  present is skipped, so a retried job never adds an element twice; a retried
-  task is covered by Spark's commit protocol.
-* Every write lands in its own ``batch=<write>-<uuid>`` folder, so concurrent
-  jobs never share a commit folder and a write is found by its name alone; a
-  lock serialises position assignment within one process.
+* ``gen`` is the number of the write that added a row; writes count up.
+  Replacing a list adds a marker row (``pos`` -1, null payload), and elements
+  of earlier writes are no longer read, though they stay on disk. An empty
+  replacement is just the marker.
+* ``pos`` orders a list's elements. Appended elements start at a position set
+  by their write's number, so that an append reads no earlier element.
+* ``write_id`` names the write. A write whose id is already present is
+  skipped, so a retried job never adds an element twice; a retried task is
+  covered by Spark's commit protocol.
+* Every write lands in its own ``batch=<write>-<number>-<uuid>`` folder, so
+  concurrent jobs never share a commit folder, and names alone tell which
+  writes there are; a lock hands out the numbers within one process.
 
 The run log is a table of stream entries with ids ``<unix-ms>-<seq>`` that
 grow within each stream, like a log stream of a key-value store.
@@ -32,6 +34,8 @@ from pyspark.sql import functions as F
 from textsieve.operators.ordering import dense_index
 
 LIST_COLUMNS = ["list_key", "pos", "payload"]
+#: Positions between the first elements of two writes that follow each other.
+WRITE_SPAN = 1 << 40
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
@@ -45,15 +49,22 @@ def _batch_name(write_id: str) -> str:
     return f"batch={hashlib.md5(write_id.encode()).hexdigest()}-"
 
 
-def committed_batches(spark: SparkSession, root: str, write_id: str | None = None) -> list[str]:
-    """Paths of the batch folders under ``root``, or of one write's, whose write job committed (``_SUCCESS`` present).
+def _last_number(spark: SparkSession, root: str, write_id: str) -> int | None:
+    """The highest number in the batch names under ``root``, 0 without any; None when ``write_id`` is among them."""
+    names = [path.rsplit("/", 1)[1] for path in committed_batches(spark, root)]
+    if any(name.startswith(_batch_name(write_id)) for name in names):
+        return None
+    return max((int(name.split("-")[1]) for name in names), default=0)
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the batch folders under ``root`` whose write job committed (``_SUCCESS`` present).
 
     A job that died while committing can leave a folder without the marker;
     such a folder is ignored, and the retried write (same write id) lands in
     a new folder. Only folder names are listed on the driver.
     """
-    name = _batch_name(write_id) if write_id is not None else "batch="
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, f"{name}*/_SUCCESS")
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, "batch=*/_SUCCESS")
     found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
     return sorted(status.getPath().getParent().toString() for status in found or [])
 
@@ -102,14 +113,15 @@ class ListStore:
         return base if own is None else base.unionByName(own)
 
     def read(self) -> DataFrame:
-        """Current contents: list_key, pos, payload (latest generation of each list)."""
+        """Current contents: list_key, pos, payload (what each list holds since it was last replaced)."""
         raw = self._raw()
         if raw is None:
             return self.spark.createDataFrame([], "list_key string, pos bigint, payload string")
-        latest = raw.groupBy("list_key").agg(F.max("gen").alias("gen"))
+        replaced = raw.where(F.col("pos") == -1).groupBy("list_key").agg(F.max("gen").alias("since"))
         return (
-            raw.join(latest, ["list_key", "gen"], "left_semi")
-            .where(F.col("payload").isNotNull() & (F.col("pos") >= 0))
+            raw.where(F.col("payload").isNotNull() & (F.col("pos") >= 0))
+            .join(replaced, "list_key", "left")
+            .where(F.col("gen") >= F.coalesce("since", F.lit(0)))
             .select(*LIST_COLUMNS)
         )
 
@@ -117,26 +129,15 @@ class ListStore:
         """Current contents with gap-free 0-based indexes: list_key, idx, payload."""
         return list_elements(self.read())
 
-    def _state(self, keys: DataFrame | None = None) -> DataFrame:
-        """Current generation and next position of each list (only of ``keys`` when given)."""
-        raw = self._raw()
-        if raw is None:
-            return self.spark.createDataFrame([], "list_key string, gen bigint, next_pos bigint")
-        if keys is not None:
-            raw = raw.join(keys, "list_key", "left_semi")
-        latest = raw.groupBy("list_key").agg(F.max("gen").alias("gen"))
-        return (
-            raw.join(latest, ["list_key", "gen"], "left_semi")
-            .groupBy("list_key", "gen")
-            .agg((F.max("pos") + 1).alias("next_pos"))
-        )
-
-    def _write(self, rows: DataFrame, write_id: str) -> None:
+    def _write(self, rows: DataFrame, write_id: str, number: int) -> None:
         (
-            rows.select("list_key", "gen", "pos", "payload", F.lit(write_id).alias("write_id"))
+            rows.select(
+                "list_key", F.lit(number).cast("bigint").alias("gen"), F.col("pos").cast("bigint").alias("pos"),
+                "payload", F.lit(write_id).alias("write_id"),
+            )
             .write.mode("errorifexists")
             .partitionBy("list_key")
-            .parquet(f"{self.root}/{_batch_name(write_id)}{uuid.uuid4().hex}")
+            .parquet(f"{self.root}/{_batch_name(write_id)}{number}-{uuid.uuid4().hex}")
         )
 
     def append(self, new: DataFrame, write_id: str, order: str = "pos") -> bool:
@@ -148,20 +149,12 @@ class ListStore:
             return self._append(new, write_id, order)
 
     def _append(self, new: DataFrame, write_id: str, order: str) -> bool:
-        if committed_batches(self.spark, self.root, write_id):
+        last = _last_number(self.spark, self.root, write_id)
+        if last is None:
             return False
         ranked = dense_index(new.select("list_key", order, "payload"), ["list_key"], order, "_i")
-        state = self._state(new.select("list_key").distinct())
-        rows = (
-            ranked.join(state, "list_key", "left")
-            .select(
-                "list_key",
-                F.coalesce("gen", F.lit(0)).cast("bigint").alias("gen"),
-                (F.coalesce("next_pos", F.lit(0)) + F.col("_i")).cast("bigint").alias("pos"),
-                "payload",
-            )
-        )
-        self._write(rows, write_id)
+        first = F.lit((last + 1) * WRITE_SPAN)
+        self._write(ranked.select("list_key", (first + F.col("_i")).alias("pos"), "payload"), write_id, last + 1)
         return True
 
     def replace(self, keys: list[str], new: DataFrame, write_id: str, order: str = "pos") -> bool:
@@ -173,19 +166,16 @@ class ListStore:
             return self._replace(keys, new, write_id, order)
 
     def _replace(self, keys: list[str], new: DataFrame, write_id: str, order: str) -> bool:
-        if committed_batches(self.spark, self.root, write_id):
+        last = _last_number(self.spark, self.root, write_id)
+        if last is None:
             return False
         key_df = self.spark.createDataFrame([(k,) for k in keys], "list_key string")
-        state = self._state(key_df)
-        gens = key_df.join(state, "list_key", "left").select(
-            "list_key", (F.coalesce("gen", F.lit(-1)) + 1).cast("bigint").alias("gen")
-        )
         ranked = dense_index(
             new.join(key_df, "list_key", "left_semi").select("list_key", order, "payload"), ["list_key"], order, "_i"
         )
-        body = ranked.join(gens, "list_key").select("list_key", "gen", F.col("_i").cast("bigint").alias("pos"), "payload")
-        markers = gens.select("list_key", "gen", F.lit(-1).cast("bigint").alias("pos"), F.lit(None).cast("string").alias("payload"))
-        self._write(body.unionByName(markers), write_id)
+        markers = key_df.select("list_key", F.lit(-1).cast("bigint").alias("pos"), F.lit(None).cast("string").alias("payload"))
+        body = ranked.select("list_key", F.col("_i").alias("pos"), "payload")
+        self._write(body.unionByName(markers), write_id, last + 1)
         return True
 
 
@@ -213,6 +203,7 @@ class StatusLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self._base_ms: int | None = None
         self._lock = threading.Lock()
 
     SCHEMA = "stream_key string, entry_id string, stage string, ok string, msg string, write_id string, batch string"
@@ -247,30 +238,37 @@ class StatusLog:
             return self._append(events, write_id, order, blocks, now_ms)
 
     def _append(self, events, write_id, order, blocks, now_ms) -> bool:
-        if committed_batches(self.spark, self.root, write_id):
+        last = _last_number(self.spark, self.root, write_id)
+        if last is None:
             return False
         now_ms = int(time.time() * 1000) if now_ms is None else now_ms
-        ms, seq = _entry_parts(F.col("entry_id"))
-        last = (
-            self.read()
-            .select("stream_key", ms.alias("ms"), seq.alias("seq"))
-            .groupBy("stream_key")
-            .agg(F.max(F.struct("ms", "seq")).alias("last"))
-        )
-        ranked = dense_index(events, ["stream_key"], order, "_i", blocks=blocks)
-        base_ms = F.greatest(F.lit(now_ms), F.coalesce(F.col("last.ms"), F.lit(0)))
-        first_seq = F.when(F.col("last.ms") >= F.lit(now_ms), F.col("last.seq") + 1).otherwise(F.lit(0))
-        rows = ranked.join(last, "stream_key", "left").select(
+        # Each batch has a millisecond of its own, later than all before it.
+        ms = max(now_ms, last + 1, self._base_time())
+        rows = dense_index(events, ["stream_key"], order, "_i", blocks=blocks)
+        seq = F.col("_i")
+        if ms == self._base_time():
+            base_ms, base_seq = _entry_parts(F.col("entry_id"))
+            same = self.base.where(base_ms == ms).groupBy("stream_key").agg(F.max(base_seq).alias("_last"))
+            rows = rows.join(same, "stream_key", "left")
+            seq = seq + F.coalesce(F.col("_last") + 1, F.lit(0))
+        rows = rows.select(
             "stream_key",
-            F.concat_ws("-", base_ms.cast("string"), (first_seq + F.col("_i")).cast("string")).alias("entry_id"),
+            F.concat_ws("-", F.lit(str(ms)), seq.cast("string")).alias("entry_id"),
             "stage",
             F.col("ok").cast("string").alias("ok"),
             "msg",
             F.lit(write_id).alias("write_id"),
         )
-        rows.write.mode("errorifexists").parquet(f"{self.root}/{_batch_name(write_id)}{uuid.uuid4().hex}")
+        rows.write.mode("errorifexists").parquet(f"{self.root}/{_batch_name(write_id)}{ms}-{uuid.uuid4().hex}")
         return True
 
+    def _base_time(self) -> int:
+        """The newest millisecond among the entries that the log started from, looked up once."""
+        if self._base_ms is None:
+            newest = None if self.base is None else self.base.agg(F.max(_entry_parts(F.col("entry_id"))[0])).first()[0]
+            self._base_ms = newest or 0
+        return self._base_ms
+
 
 # Reference SQL (DuckDB, tables as views under their names) for the list reads above.
 LIST_LENGTHS_SQL = """

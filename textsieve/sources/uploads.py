@@ -9,7 +9,9 @@ Records are rebuilt from lines without reading any file whole: a line starts
 a record when the number of quote characters before it in the file is even.
 That running count is a block-decomposed running sum, so one huge file is
 spread over many tasks. Fields are then split with one regular expression
-per record, and each file's header maps names to positions.
+per record, and each file's header maps names to positions. A quote that its
+file never closes spoils the record on its own line only: the lines after it
+are records again, and the field keeps the quote as written.
 """
 
 from __future__ import annotations
@@ -34,6 +36,11 @@ def upload_tenant(file_name: F.Column) -> F.Column:
     return F.regexp_extract(file_name, r"^uploads/([^/]+)/", 1)
 
 
+def _open_quote(line: F.Column) -> F.Column:
+    """1 when the line has an odd number of quotes, so that it opens or closes a field spanning lines; else 0."""
+    return (F.length(line) - F.length(F.regexp_replace(line, '"', ""))) % 2
+
+
 def csv_records(lines: DataFrame) -> DataFrame:
     """One row per CSV record: file_name, rec_no (0 for the header), text (the record's raw text)."""
     l = lines.select(
@@ -41,10 +48,15 @@ def csv_records(lines: DataFrame) -> DataFrame:
         "line_no",
         F.when(F.col("line_no") == 1, F.regexp_replace("line", f"^{_BOM}", "")).otherwise(F.col("line")).alias("line"),
     )
-    l = l.withColumn("_q", (F.length("line") - F.length(F.regexp_replace("line", '"', ""))) % 2)
-    l = running_totals(l, ["file_name"], ["line_no"], {"_qc": "_q"}, [int_blocks("line_no")])
-    inside_before = ((F.col("_qc") - F.col("_q")) % 2) == 1
-    inside_after = (F.col("_qc") % 2) == 1
+    l = l.withColumn("_q", _open_quote(F.col("line")))
+    l = running_totals(l, ["file_name"], ["line_no"], {"_qc": "_q"}, [int_blocks("line_no")], group_totals={"_all": "_qc"})
+
+    def inside(before: F.Column) -> F.Column:
+        # The last quote of a file with an odd number of them is never closed, so it opens nothing.
+        return (before % 2 == 1) & (before < F.col("_all"))
+
+    inside_before = inside(F.col("_qc") - F.col("_q"))
+    inside_after = inside(F.col("_qc"))
     # A line end outside quotes ends the record; its CR (of a CRLF file) is not data.
     text = F.when(~inside_after, F.regexp_replace("line", "\r$", "")).otherwise(F.col("line"))
     l = l.select("file_name", "line_no", text.alias("line"), (~inside_before).alias("_start"))
@@ -77,12 +89,10 @@ def csv_fields(text: F.Column) -> F.Column:
 
 def upload_table(lines: DataFrame) -> DataFrame:
     """Records with their file's header: file_name, kind, rec_no, fields, header, n_fields, n_header."""
-    rec = csv_records(lines).withColumn("fields", csv_fields(F.col("text"))).drop("text")
-    header = rec.where(F.col("rec_no") == 0).select("file_name", F.col("fields").alias("header"))
-    data = rec.where(F.col("rec_no") > 0)
-    return data.join(header, "file_name", "inner").select(
+    data = csv_records(lines).where(F.col("rec_no") > 0).withColumn("fields", csv_fields(F.col("text"))).drop("text")
+    return data.join(headers(lines), "file_name", "inner").select(
         "file_name",
-        upload_kind(F.col("file_name")).alias("kind"),
+        "kind",
         "rec_no",
         "fields",
         "header",
@@ -92,9 +102,17 @@ def upload_table(lines: DataFrame) -> DataFrame:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """One row per file: file_name, kind, header (names exactly as written, BOM removed)."""
-    rec = csv_records(lines)
-    return rec.where(F.col("rec_no") == 0).select(
+    """One row per file: file_name, kind, header (names exactly as written, BOM removed).
+
+    Nearly every header is its file's first line, and only that line is read.
+    Records are rebuilt just for files whose first line is blank or leaves a quote open.
+    """
+    text = F.regexp_replace(F.regexp_replace("line", f"^{_BOM}", ""), "\r$", "")
+    first = lines.where(F.col("line_no") == 1).select("file_name", text.alias("text"))
+    whole = (_open_quote(F.col("text")) == 0) & (F.col("text") != "")
+    longer = csv_records(lines.join(first.where(~whole), "file_name", "left_semi")).where(F.col("rec_no") == 0)
+    found = first.where(whole).dropDuplicates(["file_name"]).unionByName(longer.select("file_name", "text"))
+    return found.select(
         "file_name", upload_kind(F.col("file_name")).alias("kind"), csv_fields(F.col("text")).alias("header")
     )
 
@@ -149,17 +167,18 @@ def write_upload_files(lines: DataFrame, folder: str) -> None:
 
 # Reference SQL (DuckDB, tables as views under their names). The shared part
 # rebuilds records from lines the same way: quote parity per line, a record
-# starts after an even number of quotes, CR of a line end outside quotes and
+# starts after an even number of quotes or after a last quote that stays open, CR of a line end outside quotes and
 # blank lines outside quotes dropped, fields split with one regex and unquoted.
 _UPLOAD_RECORDS_SQL = r"""
 WITH l AS (
   SELECT file_name, line_no, CASE WHEN line_no = 1 THEN regexp_replace(line, '^\x{FEFF}', '') ELSE line END AS line0
   FROM upload_lines),
 q AS (SELECT *, (length(line0) - length(replace(line0, '"', ''))) % 2 AS qp FROM l),
-c AS (SELECT *, sum(qp) OVER (PARTITION BY file_name ORDER BY line_no) AS qc FROM q),
+c AS (SELECT *, sum(qp) OVER (PARTITION BY file_name ORDER BY line_no) AS qc,
+             sum(qp) OVER (PARTITION BY file_name) AS qall FROM q),
 m AS (SELECT file_name, line_no,
-             CASE WHEN qc % 2 = 0 THEN regexp_replace(line0, '\r$', '') ELSE line0 END AS line1,
-             (qc - qp) % 2 = 0 AS is_start
+             CASE WHEN qc % 2 = 0 OR qc = qall THEN regexp_replace(line0, '\r$', '') ELSE line0 END AS line1,
+             (qc - qp) % 2 = 0 OR qc - qp = qall AS is_start
       FROM c),
 k AS (SELECT * FROM m WHERE NOT (is_start AND line1 = '')),
 r AS (SELECT *, sum(CASE WHEN is_start THEN 1 ELSE 0 END) OVER (PARTITION BY file_name ORDER BY line_no) - 1 AS rec_no FROM k),
