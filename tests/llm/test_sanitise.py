@@ -72,6 +72,23 @@ def test_words_that_reveal_a_person_go(spark, scratch):
     assert all(texts[i] == t for i, t in rows if i is not None and i >= 10)
 
 
+def test_names_far_from_values_that_occur_once_go(spark, scratch):
+    rows = [(i, f"Quixby asked again whether matter {i} was still open and left m{i}@people.example for us") for i in range(4)]
+    rows += [(10, "Zorbling, as we heard later on that day, answers at ada.zorbling7@home.example for us")]
+    rows += [(20 + i, f"we asked again whether that matter was still open and left on day {i} as we heard later") for i in range(30)]
+    rows += [(60 + i, f"who answers for us at home {i}") for i in range(9)]
+    texts = {r.doc_id: r.text for r in sanitise.sanitised(spark.createDataFrame(rows, "doc_id bigint, text string"), f"{scratch}/clean").collect()}
+    assert texts[2] == "[REMOVED] asked again whether matter 2 was still open and left [EMAIL] for us"
+    assert texts[10] == "[REMOVED], as we heard later on that day, answers at [EMAIL] for us"
+    assert all(texts[i] == t for i, t in rows if i >= 20)
+
+
+def test_a_value_in_most_texts_is_told_by_no_word(spark, scratch):
+    rows = [(i, f"{'all@site.example' if i > 7 else 'none'} a{i} b{i} c{i} tale{i // 4} told") for i in range(120)]
+    texts = {r.doc_id: r.text for r in sanitise.sanitised(spark.createDataFrame(rows, "doc_id bigint, text string"), f"{scratch}/clean").collect()}
+    assert texts == {i: t.replace("all@site.example", "[EMAIL]") for i, t in rows}
+
+
 def test_copies_alone_reveal_nothing(spark, scratch):
     docs = spark.createDataFrame([(i, "Ask for Quixby at q@people.example today") for i in range(50)], "doc_id bigint, text string")
     assert {r.text for r in sanitise.sanitised(docs, f"{scratch}/clean").collect()} == {"Ask for Quixby at [EMAIL] today"}

@@ -1,14 +1,17 @@
 """Removing personal data, and the words that give it away.
 
-Addresses and numbers of people are found by their form. A word that stands
-beside one of them reveals it when the corpus hardly uses the word elsewhere:
-co-occurrence counts over all documents estimate how likely the protected
-value is, given the word. Words beyond the disclosure threshold are then
-generalised or removed wherever they stand beside that value.
+Addresses and numbers of people are found by their form. A word in the same
+document reveals one of them when the corpus hardly uses the word elsewhere:
+co-occurrence counts over whole documents estimate how likely the protected
+value is, given the word. As most values occur once, they are counted by their
+holders too: the owner and domain of an address, the network of an IP, the
+exchange of a phone number. Words beyond the disclosure threshold are then
+generalised or removed throughout the documents that hold such a value.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from collections.abc import Iterator
@@ -24,12 +27,14 @@ from textsieve.session import new_work_dir
 #: What is found by form, in the order of reports, and what words are called.
 KINDS = ["email", "ip", "card", "phone"]
 TERM = "term"
-#: Words on either side of a protected value that may reveal it.
+#: Words on either side of a protected value whose surroundings are told apart.
 BESIDE = 3
-#: Least share of a word's documents in which it stands beside the same value.
+#: Least share of a word's documents in which it stands with the same value or holder.
 DISCLOSURE = 0.5
-#: Least number of different surroundings in which word and value stand together; copies count once.
+#: Least number of different texts, or surroundings of one value, in which they stand together; copies count once.
 SURROUNDINGS = 3
+#: Stands for the holder of words that an address in the same text spells out; these need no further support.
+SPELLED = ""
 
 _LOCAL = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -38,14 +43,16 @@ _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"\w+")
+_NAME = re.compile(r"[^\W\d_]{2,}")
 _FINDINGS = (
     "doc_id bigint, text_hash bigint, spans array<struct<kind:string,start:int,end:int>>, "
-    "beside array<struct<entity:string,term:string,start:int,end:int,around:string>>"
+    "holders array<string>, beside array<struct<entity:string,term:string,around:string>>, "
+    "words array<struct<term:string,spelled:boolean,places:array<struct<start:int,end:int>>>>"
 )
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-_BESIDE = pa.list_(
-    pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("around", pa.string())])
-)
+_BESIDE = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("around", pa.string())]))
+_PLACES = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+_WORDS = pa.list_(pa.struct([("term", pa.string()), ("spelled", pa.bool_()), ("places", _PLACES)]))
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -93,41 +100,113 @@ def _words_beside(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
         after = [m.span() for m in _WORD.finditer(text, end, high) if m.end() < high or high == len(text)][:BESIDE]
         words = [(a, b) for a, b in before + after if not any(a < y and x < b for _, x, y in spans)]
         around = " ".join(text[a:b].lower() for a, b in words)
-        rows += [{"entity": text[start:end], "term": text[a:b].lower(), "start": a, "end": b, "around": around} for a, b in words]
+        rows += [{"entity": text[start:end].lower(), "term": text[a:b].lower(), "around": around} for a, b in words]
     return rows
 
 
+def holders(kind: str, value: str) -> list[str]:
+    """The value itself and the wider groups that it belongs to."""
+    value = value.lower()
+    if kind == "email":
+        owner, _, domain = value.partition("@")
+        return [value, f"{owner}@", f"@{domain}"]
+    if kind == "ip":
+        return [value, value.rpartition(".")[0] + "."]
+    if kind == "phone":
+        return [value, "+" + re.sub("[^0-9]", "", value)[:-4]]
+    return [value]
+
+
+def _words(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
+    """All different words outside the spans with their places, and whether an address spells them."""
+    names = {n for kind, a, b in spans if kind == "email" for n in _NAME.findall(text[a:b].lower().partition("@")[0])}
+    taken, at = sorted((a, b) for _, a, b in spans), 0
+    places: dict[str, list[dict]] = {}
+    for m in _WORD.finditer(text):
+        while at < len(taken) and taken[at][1] <= m.start():
+            at += 1
+        if at == len(taken) or taken[at][0] >= m.end():
+            places.setdefault(m[0].lower(), []).append({"start": m.start(), "end": m.end()})
+    return [{"term": term, "spelled": term in names, "places": found} for term, found in places.items()]
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: doc_id, text_hash, the personal spans and the words beside them. Null texts have none."""
+    """Per row of ``docs``: doc_id, text_hash, the personal spans with their holders, and the words of texts with any."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, beside = [], []
+            spans, held, beside, words = [], [], [], []
             for text in batch.column(2).to_pylist():
                 found = personal_spans(text or "")
                 spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
+                held.append(sorted({h for k, a, b in found for h in holders(k, text[a:b])}))
                 beside.append(_words_beside(text, found) if found else [])
+                words.append(_words(text, found) if found else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(spans, _SPANS), pa.array(beside, _BESIDE)],
-                ["doc_id", "text_hash", "spans", "beside"],
+                [
+                    batch.column(0), batch.column(1), pa.array(spans, _SPANS), pa.array(held, pa.list_(pa.string())),
+                    pa.array(beside, _BESIDE), pa.array(words, _WORDS),
+                ],
+                ["doc_id", "text_hash", "spans", "holders", "beside", "words"],
             )
 
     text = F.col("text").cast("string")
     return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("text_hash"), text.alias("text")).mapInArrow(find, _FINDINGS)
 
 
+def _beyond_chance(share: Column, usual: Column, texts: Column, total: int) -> Column:
+    """Whether a holder in ``share`` of a word's ``texts`` and ``usual`` of all is rarer by chance than one document in ``total``."""
+    without = F.when(share < 1, (1 / share - 1) * F.log((1 - share) / F.greatest(1 - usual, F.lit(1e-12)))).otherwise(0.0)
+    return (share > usual) & (texts * (F.log(share / usual) + without) >= math.log(max(total, 1)))
+
+
 def revealing_terms(docs: DataFrame, findings: DataFrame, disclosure: float, surroundings: int) -> DataFrame:
-    """(entity, term) pairs where the term tells the entity: share is the part of the term's documents beside it."""
+    """(holder, term) pairs where the term tells the holder: share is the part of the term's documents with it.
+
+    A pair counts if it stands in enough different texts, and more often than a
+    common holder meets any word by chance; or if the value has enough different
+    surroundings with the term; or if an address spells the term.
+    """
+    private = findings.where(F.size("holders") > 0)
+    total = findings.count()
+    near = (
+        private.select("doc_id", "text_hash", F.inline("beside"))
+        .groupBy(F.col("entity").alias("holder"), "term")
+        .agg(F.count_distinct("around").alias("texts"), F.count_distinct("doc_id", "text_hash").alias("documents"))
+        .where(F.col("texts") >= surroundings)
+    )
+    spelled = (
+        private.select(F.inline("words")).where("spelled").groupBy("term").agg(F.count("*").alias("documents"))
+        .select(F.lit(SPELLED).alias("holder"), "term", F.lit(1).cast("bigint").alias("texts"), "documents")
+    )
+    # Only holders in enough texts can have support, so the words of the others are never paired.
+    held = private.groupBy("text_hash", "holders").agg(F.count("*").alias("rows")).select("text_hash", "rows", F.explode("holders").alias("holder"))
+    common = held.groupBy("holder").agg(F.count("*").alias("texts"), (F.sum("rows") / max(total, 1)).alias("usual"))
+    known = (
+        held.join(common.where(F.col("texts") >= surroundings), "holder")
+        .groupBy("text_hash")
+        .agg(F.collect_list(F.struct("holder", "usual")).alias("known"))
+    )
+    texts = private.groupBy("text_hash", F.col("words.term").alias("terms")).agg(F.count("*").alias("rows"))
     together = (
-        findings.select("doc_id", "text_hash", F.inline("beside"))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("around").alias("surroundings"), F.count_distinct("doc_id", "text_hash").alias("documents"))
-        .where(F.col("surroundings") >= surroundings)
+        texts.join(known, "text_hash")
+        .select("rows", "known", F.explode("terms").alias("term"))
+        .select("rows", "term", F.inline("known"))
+        .groupBy("holder", "term")
+        .agg(F.count("*").alias("texts"), F.sum("rows").alias("documents"), F.max("usual").alias("usual"))
+        .where(F.col("texts") >= surroundings)
     )
     words = F.array_distinct(F.split(F.lower(F.col("text").cast("string")), r"(?U)\W+"))
     used = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("everywhere"))
-    share = F.col("documents") / F.greatest("documents", "everywhere")
-    return together.join(used, "term").select("entity", "term", share.alias("share")).where(F.col("share") >= disclosure)
+    pairs = near.unionByName(spelled).withColumn("usual", F.lit(None).cast("double")).unionByName(together)
+    return (
+        pairs.join(used, "term")
+        .withColumn("share", F.col("documents") / F.greatest("documents", "everywhere"))
+        .where(F.col("share") >= disclosure)
+        .where(F.col("usual").isNull() | _beyond_chance(F.col("share"), F.col("usual"), F.col("texts"), total))
+        .groupBy("holder", "term")
+        .agg(F.max("share").alias("share"))
+    )
 
 
 def sanitising_spans(
@@ -142,10 +221,13 @@ def sanitising_spans(
     find_personal_data(docs).write.parquet(f"{work_dir}/findings")
     findings = spark.read.schema(_FINDINGS).parquet(f"{work_dir}/findings")
     revealing_terms(docs, findings, disclosure, surroundings).write.parquet(f"{work_dir}/terms")
-    terms = spark.read.schema("entity string, term string, share double").parquet(f"{work_dir}/terms")
+    terms = spark.read.schema("holder string, term string, share double").parquet(f"{work_dir}/terms")
+    told = F.array_contains("holders", F.col("holder")) | (F.col("spelled") & (F.col("holder") == SPELLED))
     spans = (
-        findings.select("doc_id", "text_hash", F.inline("beside"))
-        .join(terms, ["entity", "term"])
+        findings.select("doc_id", "text_hash", "holders", F.inline("words"))
+        .join(terms, "term")
+        .where(told)
+        .select("doc_id", "text_hash", F.inline("places"))
         .groupBy("doc_id", "text_hash")
         .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms"))
     )
