@@ -69,6 +69,16 @@ def test_phrases_are_the_longest_matches():
     assert np.allclose(needed * np.array([[len(t)] for t in texts]) / parser.bits, by_hand) and lettered.all()
 
 
+def test_languages_with_many_letters_are_told_from_short_samples():
+    draw = np.random.default_rng(5)
+    # Made-up words over the letters of each script.
+    scripts = {"zh": (0x4E00, 2500), "ko": (0xAC00, 900), "ja": (0x3041, 80), "ru": (0x430, 32), "en": (0x61, 26), "el": (0x3B1, 17)}
+    words = {k: ["".join(map(chr, a + (n * draw.random(4) ** 2).astype(int))) for _ in range(1500)] for k, (a, n) in scripts.items()}
+    samples = {k: " ".join(draw.choice(v, 40 if k in ("en", "el") else 2000)) for k, v in words.items()}
+    texts = {k: " ".join(draw.choice(v, 60)) for k, v in words.items()}
+    assert language.CrossParser(samples).predict(list(texts.values()))[0] == list(texts)
+
+
 def test_held_out_languages(spark, data_dir):
     tables = f"{data_dir}/sf0.1"
     docs = spark.read.parquet(f"{tables}/documents.parquet").where("lang is not null")

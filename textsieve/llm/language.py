@@ -23,13 +23,14 @@ SAMPLE_TEXTS = 40
 SAMPLE_CHARACTERS = 1200
 #: A text is parsed in pieces of this many characters, many pieces at once.
 PIECE = 256
-#: Letters told apart; rarer ones count as unknown.
-LETTERS = 62
-UNKNOWN = 1  # beside 0, which stands for everything that isn't a letter
+#: Letters that no sample holds, beside 0, which stands for everything that isn't a letter.
+UNKNOWN = 1
+#: Bits that spell out a letter which a language's sample lacks, as many as a Unicode code point has.
+SPELLED_OUT = 21
 
 
-def _automaton(text: list[int], width: int) -> np.ndarray:
-    """Transitions of the suffix automaton of ``text``: one row per state, -1 where there is none."""
+def _automaton(text: list[int]) -> list[dict[int, int]]:
+    """Transitions of the suffix automaton of ``text``, by state."""
     moves: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for symbol in text:
@@ -55,11 +56,39 @@ def _automaton(text: list[int], width: int) -> np.ndarray:
                 met = twin
             link[new] = met
         last = new
-    table = np.full((len(moves), width), -1)
-    for state, row in enumerate(moves):
-        if row:
-            table[state, list(row)] = list(row.values())
-    return table
+    return moves
+
+
+def _packed(moves: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All transitions in one row of slots: (first, owner, after).
+
+    The transition of a state by a symbol stands at ``first[state] + symbol`` if
+    that slot's owner is the state. Wide states are placed first, single
+    transitions fill the gaps, so the size follows the text and not the alphabet.
+    """
+    first, slots = [0] * len(moves), {}
+    start = free = width
+    for state in sorted(range(len(moves)), key=lambda s: -len(moves[s])):
+        row = moves[state]
+        if len(row) > 1:
+            low, at = min(row), start
+            while any(at + symbol - low in slots for symbol in row):
+                at += 1
+            # Slots that many rows didn't fit into are left to single transitions.
+            start = max(start, at - 30)
+        elif row:
+            while free in slots:
+                free += 1
+            low, at = min(row), free
+        else:
+            continue
+        first[state] = at - low
+        for symbol, to in row.items():
+            slots[at + symbol - low] = state, to
+    owner, after = np.full((2, max([*first, *slots]) + width + 1), -1, np.int32)
+    places = list(slots)
+    owner[places], after[places] = np.array(list(slots.values()), np.int32).reshape(-1, 2).T
+    return np.array(first, np.int32), owner, after
 
 
 class CrossParser:
@@ -70,23 +99,22 @@ class CrossParser:
         if not samples:
             return
         clean = {k: samples[k].lower() for k in self.languages}
-        common = Counter(c for text in clean.values() for c in text if c.isalpha()).most_common(LETTERS)
-        self.symbols = np.zeros(0x110000, np.uint8)
+        common = Counter(c for text in clean.values() for c in text if c.isalpha()).most_common()
+        self.width = len(common) + 2
+        self.symbols = np.zeros(0x110000, np.min_scalar_type(self.width))
         self.letters = np.array([chr(c).isalpha() for c in range(0x110000)])
         self.symbols[self.letters] = UNKNOWN
         for i, (letter, _) in enumerate(common):
             self.symbols[ord(letter)] = i + 2
-        self.width = len(common) + 2
-        tables, self.roots, states = [], [], 0
+        self.automata = []
         for language in self.languages:
-            table = _automaton(self.symbols[self._points(clean[language])].tolist(), self.width)
-            table[:, UNKNOWN] = -1
+            moves = _automaton(self.symbols[self._points(clean[language])].tolist())
             # Where the match ends, a phrase ends, and the next one begins with this symbol.
-            anew = np.maximum(table[0], 0)
-            tables.append(np.where(table < 0, 2 * (anew + states) + 1, 2 * (table + states)))
-            self.roots.append(states)
-            states += len(table)
-        self.moves = np.concatenate(tables).astype(np.int32).ravel()
+            anew = np.zeros(self.width, np.int32)
+            anew[list(moves[0])] = list(moves[0].values())
+            lacking = anew == 0
+            lacking[0] = False
+            self.automata.append((*_packed(moves, self.width), anew, lacking))
         self.bits = np.log2([max(2, len(clean[k])) for k in self.languages])
 
     @staticmethod
@@ -99,7 +127,7 @@ class CrossParser:
         lengths = np.array([len(p) for p in points])
         pieces = -(-lengths // PIECE)
         owner = np.repeat(np.arange(len(texts)), pieces)
-        symbols = np.zeros(len(owner) * PIECE, np.uint8)
+        symbols = np.zeros(len(owner) * PIECE, self.symbols.dtype)
         starts = (np.cumsum(pieces) - pieces) * PIECE
         lettered = np.zeros(len(texts), bool)
         for i, p in enumerate(points):
@@ -111,18 +139,22 @@ class CrossParser:
         live = np.searchsorted(-inside[order], -np.arange(PIECE), "left")
         grid = np.ascontiguousarray(symbols.reshape(-1, PIECE)[order].T)
         needed = np.zeros((len(texts), len(self.languages)))
-        for k, root in enumerate(self.roots):
-            state = np.full(len(owner), root, np.int32)
+        spelled = np.zeros_like(needed)
+        for k, (first, holder, after, anew, lacking) in enumerate(self.automata):
+            state = np.zeros(len(owner), np.int32)
             ended = np.ones(len(owner), np.int32)
             for at in range(PIECE):
                 n = live[at]
                 if not n:
                     break
-                move = self.moves[state[:n] * self.width + grid[at, :n]]
-                ended[:n] += move & 1
-                state[:n] = move >> 1
+                symbol = grid[at, :n]
+                slot = first[state[:n]] + symbol
+                goes_on = holder[slot] == state[:n]
+                ended[:n] += ~goes_on
+                state[:n] = np.where(goes_on, after[slot], anew[symbol])
             needed[:, k] = np.bincount(owner[order], ended, len(texts))
-        return needed * self.bits / np.maximum(1, lengths)[:, None], lettered
+            spelled[:, k] = np.bincount(owner, lacking[symbols].reshape(-1, PIECE).sum(1), len(texts))
+        return (needed * self.bits + spelled * SPELLED_OUT) / np.maximum(1, lengths)[:, None], lettered
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """Language and confidence (0.5 for a tie, 1 where no other is near) of each text; ``und`` without letters."""
