@@ -1,5 +1,7 @@
 """Licences recognised from their sentences."""
 
+import re
+
 import pytest
 
 from textsieve.llm import licenses
@@ -31,6 +33,9 @@ BSD = """Redistribution and use in source and binary forms are permitted provide
         (BSD, ["BSD-2-Clause"]),
         (BSD + " * Neither the name of X nor its contributors may be used to endorse or promote products.", ["BSD-3-Clause"]),
         ("Released under the MIT License.\nLicensed under CC BY-SA 3.0.", ["MIT", "CC-BY-SA-3.0"]),
+        ("Released under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+        ("Released\nunder Apache-2.0.", ["Apache-2.0"]),
+        ("This program is distributed under the GPL v3.", ["GPL-3.0"]),
         ("She lost her driving license.", []),
         ("", []),
         (None, []),
@@ -41,6 +46,39 @@ def test_licences(spark, text, licences):
     assert row.licences == licences
 
 
+KNOWN = """SPDX-License-Identifier: MIT
+Published under MIT
+You may not use this file except in compliance with the License
+You may obtain a copy of the License at x
+Unless required by applicable law it is distributed on an as is basis
+Permission is hereby granted, free of charge, to any person obtaining a copy
+The above copyright notice and this permission notice shall be included in all copies
+The software is provided as is, without warranty of any kind
+In no event shall the authors be liable
+Redistribution and use in source and binary forms are permitted
+Redistributions of source code must retain the above copyright notice
+Redistributions in binary form must reproduce the above copyright notice
+Neither the name of X may be used to endorse or promote products
+This software is provided by X as is and any express or implied warranties are disclaimed
+Permission to use, copy, modify, and distribute this software is hereby granted
+Permission to use, copy, modify, and distribute this software for any purpose is hereby granted
+X is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License
+Either version 3 of the License, or any later version
+It is distributed in the hope that it will be useful, but without any warranty
+You should have received a copy of the GNU General Public License
+This source code form is subject to the terms of the Mozilla Public License
+This is free and unencumbered software released into the public domain
+It was placed in the public domain
+All rights reserved
+(c)2020 X""".splitlines()
+
+
+@pytest.mark.parametrize("pattern", [pattern for pattern, _ in licenses.SENTENCES])
+def test_every_known_sentence_passes_the_filter(pattern):
+    matching = [s for s in KNOWN if re.fullmatch(pattern, licenses.normalised(s))]
+    assert matching and all(re.search(licenses.TOPIC, s) for s in matching)
+
+
 def test_unknown_sentences_are_counted(spark):
     rows = spark.createDataFrame([(1, "Use needs a license from the guild.")], "doc_id bigint, text string")
     assert licenses.scan_licences(rows).first().unknown_sentences == 1

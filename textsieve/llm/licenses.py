@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 #: Every sentence of the table holds one of these, so texts without any need no closer look.
 TOPIC = (
-    r"(?i)licen[sc]|copyright|\(c\)\s|©|all rights reserved|warrant|redistribut|public domain|spdx"
-    r"|permission|no event shall|endorse or promote|free software|provided .as is"
+    r"(?i)licen[sc]|copyright|\(c\)|©|all\s+rights\s+reserved|warrant|redistribut|public\s+domain|spdx"
+    r"|permission|no\s+event\s+shall|endorse\s+or\s+promote|free\s+software|provided\s+.as\s+is"
+    r"|(released|distributed|published|available)\s+under|as\s+is\W+basis"
 )
 
 #: Names that grants refer to, after normalisation, with the licence's identifier. First match counts.
@@ -29,8 +30,8 @@ NAMES = [
     (r"gnu affero general public license,? (version |v)3.*|agpl-?v?3.*", "AGPL-3.0"),
     (r"gnu lesser general public license,? (version |v)3.*|lgpl-?v?3.*", "LGPL-3.0"),
     (r"gnu lesser general public license,? (version |v)2\.1.*|lgpl-?v?2\.1.*", "LGPL-2.1"),
-    (r"gnu general public license,? (version |v)3.*|gpl-?v?3.*", "GPL-3.0"),
-    (r"gnu general public license,? (version |v)2.*|gpl-?v?2.*", "GPL-2.0"),
+    (r"gnu general public license,? (version |v)3.*|(gnu )?gpl[ -]?(version |v)?3.*", "GPL-3.0"),
+    (r"gnu general public license,? (version |v)2.*|(gnu )?gpl[ -]?(version |v)?2.*", "GPL-2.0"),
     (r"gnu (general )?public license|gpl", "GPL"),
     (r"mozilla public license,? (version |v)?(\. )?2(\.0)?|mpl-2\.0", "MPL-2.0"),
     (r"(the )?(3-clause|new|modified|revised) bsd( license)?|bsd-3-clause", "BSD-3-Clause"),
