@@ -46,6 +46,28 @@ def test_licences(spark, text, licences):
     assert row.licences == licences
 
 
+HEADER = """/* This {what} is free software{stop} you can redistribute it and/or
+ * modify it under the terms of the GNU {name}
+ * License as published by the Free Software Foundation; either
+ * version {version} of the License, or
+ * (at your option) any later version.
+ */"""
+
+
+@pytest.mark.parametrize(
+    "name, version, licence",
+    [
+        ("General Public", "2", "GPL-2.0"), ("General Public", "3", "GPL-3.0"), ("Lesser General Public", "2.1", "LGPL-2.1"),
+        ("Lesser General Public", "3", "LGPL-3.0"), ("Library General Public", "2", "LGPL-2.0"), ("Affero General Public", "3", "AGPL-3.0"),
+    ],
+)
+def test_gnu_headers_name_licence_and_version(name, version, licence):
+    for stop in ":;":
+        text = HEADER.format(what="program", stop=stop, name=name, version=version)
+        found = [licenses.sentence_identifier(licenses.normalised(s)) for s in licenses._ENDS.split(text)]
+        assert licenses.licences_of([i for i in found if i]) == [licence]
+
+
 KNOWN = """SPDX-License-Identifier: MIT
 Published under MIT
 You may not use this file except in compliance with the License

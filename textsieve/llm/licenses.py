@@ -32,6 +32,9 @@ NAMES = [
     (r"gnu lesser general public license,? (version |v)2\.1.*|lgpl-?v?2\.1.*", "LGPL-2.1"),
     (r"gnu general public license,? (version |v)3.*|(gnu )?gpl[ -]?(version |v)?3.*", "GPL-3.0"),
     (r"gnu general public license,? (version |v)2.*|(gnu )?gpl[ -]?(version |v)?2.*", "GPL-2.0"),
+    (r"gnu (lesser|library) general public license,? (version |v)2.*|lgpl-?v?2.*", "LGPL-2.0"),
+    (r"gnu affero general public license|agpl", "AGPL"),
+    (r"gnu (lesser|library) general public license|lgpl", "LGPL"),
     (r"gnu (general )?public license|gpl", "GPL"),
     (r"mozilla public license,? (version |v)?(\. )?2(\.0)?|mpl-2\.0", "MPL-2.0"),
     (r"(the )?(3-clause|new|modified|revised) bsd( license)?|bsd-3-clause", "BSD-3-Clause"),
@@ -48,7 +51,7 @@ NAMES = [
     (r"(cc[ -]|creative commons )(by|attribution)[ -]?(?P<v>\d\.\d)?.*", "CC-BY"),
 ]
 
-#: Known licence sentences after normalisation, with their identifiers. "grant" and "tag" name a licence themselves.
+#: Known licence sentences after normalisation, with their identifiers. "grant", "tag" and "gpl-free" name a licence themselves.
 SENTENCES = [
     (r"spdx-license-identifier:? (?P<name>.+)", "tag"),
     (
@@ -69,8 +72,8 @@ SENTENCES = [
     (r"neither the name .* may be used to endorse or promote products.*", "bsd-no-endorsement"),
     (r"this software is provided by .* as is and any express or implied warranties.* disclaimed", "bsd-as-is"),
     (r"permission to use, copy, modify,? and(/or)? distribute this software .* is hereby granted.*", "isc-permission"),
-    (r".* is free software:? you can redistribute it and/or modify it under the terms of the (?P<name>gnu .+? license).*", "gpl-free"),
-    (r"either version (?P<v>[\d.]+) of the license,? or.*any later version", "gpl-version"),
+    (r".* is free software[:;,]? you can redistribute it and/or modify it under the terms of the (?P<name>gnu .*?license)(.*?version (?P<v>\d+(\.\d+)?))?.*", "gpl-free"),
+    (r"either version [\d.]+ of the license,? or.*any later version", "gpl-version"),
     (r".*distributed in the hope that it will be useful,? but without any warranty.*", "gpl-no-warranty"),
     (r"you should have received a copy of the gnu .* license.*", "gpl-copy"),
     (r"this source code form is subject to the terms of the mozilla public license.*", "mpl-terms"),
@@ -91,7 +94,6 @@ RULES = [
     (["mpl-terms"], "MPL-2.0"),
     (["unlicense"], "Unlicense"),
     (["public-domain"], "Public-Domain"),
-    (["gpl-free"], "GPL"),
     (["copyright", "reserved"], "Proprietary"),
     (["reserved"], "Proprietary"),
 ]
@@ -100,7 +102,12 @@ _NAMES = [(re.compile(p), name) for p, name in NAMES]
 _SENTENCES = [(re.compile(p), name) for p, name in SENTENCES]
 _TOPIC = re.compile(TOPIC)
 # A sentence ends at its full stop or at the end of its line where the next one is blank or begins anew.
-_ENDS = re.compile(r"(?<=[.!?])\s+|\n\s*\n|\n(?=\W*[A-Z(©])")
+# Lines of a GNU header often begin within the licence's name or another capital that goes on.
+_GOES_ON = (
+    r"(?:GNU|General|Lesser|Affero|Library|Public)\s+(?:General|Lesser|Affero|Library|Public|License)\b"
+    r"|License[\s,;]+(?:[a-z]|Version)|(?:Free\s+)?(?:Software\s+)?Foundation\b|at your option\b"
+)
+_ENDS = re.compile(rf"(?<=[.!?])\s+|\n\s*\n|\n(?!\W*(?:{_GOES_ON}))(?=\W*[A-Z(©])")
 _MARKS = re.compile(r"[\"'`“”‘’*#/]+(?=\s|$)|(?<!\S)[\"'`“”‘’*#/-]+|\s+")
 
 
@@ -119,11 +126,12 @@ def licence_named(name: str) -> str | None:
 
 
 def sentence_identifier(sentence: str) -> str | None:
-    """Identifier of a normalised sentence; grants and tags carry the licence they name."""
+    """Identifier of a normalised sentence; grants, tags and GNU headers carry the licence they name."""
     for pattern, identifier in _SENTENCES:
         if found := pattern.fullmatch(sentence):
-            if identifier in ("grant", "tag"):
-                licence = licence_named(found["name"])
+            if identifier in ("grant", "tag", "gpl-free"):
+                version = found.groupdict().get("v")
+                licence = licence_named(f"{found['name']} version {version}" if version else found["name"])
                 if not licence:
                     continue
                 return f"{identifier}:{licence}"
