@@ -6,6 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from textsieve import catalog
 from textsieve.operators import features as feat
 from textsieve.operators import model as M
 from textsieve.operators.split import assign_side
@@ -104,3 +105,8 @@ def test_encoding_refuses_non_finite_numbers_and_keeps_non_ascii(spark):
     bad = spark.createDataFrame([("2", "x", float("nan"))], "id string, text string, score double")
     with pytest.raises(Exception, match="non-finite"):
         bad.select(encode_json(bad, ["id", "text", "score"])).collect()
+
+
+def test_regression_learns_from_every_list(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    assert catalog.logreg_fit(spark, tables).first().rows_fit == catalog.labelled_records_job(spark, tables).count()

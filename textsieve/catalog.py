@@ -330,8 +330,8 @@ def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def logreg_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit summary of mailgate's unregularised logistic regression on TF-IDF features."""
-    lab = labelled_records(_lists(spark, tables_dir, "train_list")).where(F.col("list_key") == f"{HOT_TENANT}:train")
+    """Fit summary of one unregularised logistic regression on TF-IDF features of all labelled records."""
+    lab = labelled_records(_lists(spark, tables_dir, "train_list"))
     fitted = M.fit(lab, M.LIST_PRESET)
     lr = M.logistic_stage(fitted)
     scored = M.score(fitted, lab)
