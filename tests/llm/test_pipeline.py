@@ -27,3 +27,13 @@ def test_odd_rows_pass_every_stage(spark, data_dir, odd_documents, no_documents)
             assert kept.columns == docs.columns
         assert pipeline.pack(spark, kept, "").count() >= kept.count()
     assert {r.doc_id for r in pipeline.drop_exact_copies(spark, odd_documents, "").collect()} == {None, 2, 3, 4, 5, 6, 7, 8}
+
+
+def test_one_row_of_each_text_stays_where_ids_repeat_or_lack(spark):
+    long = " ".join(f"word{i}" for i in range(400))
+    rows = [(1, "twice"), (1, "twice"), (None, "no id"), (None, "no id"), (None, "other"), (2, long), (2, long + " end"), (None, long + " fin")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    exact = pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted(exact.collect(), key=str) == sorted(set(docs.collect()), key=str)
+    near = [r.text[:9] for r in pipeline.drop_near_copies(spark, exact, "").collect()]
+    assert sorted(near) == ["no id", "other", "twice", long[:9]]

@@ -43,15 +43,18 @@ def fingerprint(text: str, words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, fingerprint) per row: A-Z lower-cased, words between ASCII white space, null as empty."""
+    """(doc_id, text_hash, fingerprint) per row: A-Z lower-cased, words between ASCII white space, null as empty."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [fingerprint(t or "", words) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["doc_id", "fingerprint"])
-
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        hashed, "doc_id bigint, fingerprint bigint"
+            values = [fingerprint(t or "", words) for t in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(values, pa.int64())], ["doc_id", "text_hash", "fingerprint"]
+            )
+
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("text_hash"), text.alias("text")).mapInArrow(
+        hashed, "doc_id bigint, text_hash bigint, fingerprint bigint"
     )
 
 
@@ -177,7 +180,9 @@ def fingerprint_links(values: DataFrame, allowed: int, levels: int) -> DataFrame
 
 
 def near_copies(docs: DataFrame, work_dir: str, words: int = 4, allowed: int = 4) -> DataFrame:
-    """Groups of documents whose fingerprints are linked, directly or through others: doc_id, fingerprint, component_id.
+    """Groups of documents whose fingerprints are linked, directly or through others.
+
+    Columns: doc_id, fingerprint, component_id, component (tells groups apart where ids repeat or lack), text_hash.
 
     ``words`` is the shingle length and ``allowed`` the bits in which linked
     fingerprints may differ. ``component_id`` is the smallest doc_id of the group.
@@ -186,7 +191,7 @@ def near_copies(docs: DataFrame, work_dir: str, words: int = 4, allowed: int = 4
     """
     spark = docs.sparkSession
     fingerprints(docs, words).write.parquet(f"{work_dir}/fingerprints")
-    rows = spark.read.schema("doc_id bigint, fingerprint bigint").parquet(f"{work_dir}/fingerprints")
+    rows = spark.read.schema("doc_id bigint, text_hash bigint, fingerprint bigint").parquet(f"{work_dir}/fingerprints")
     different = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     # Deeper cuts make smaller tasks but send each fingerprint to more of them; both grow as about the square root.
     levels = max(2, (different.count().bit_length() - 13) // 2)
@@ -195,12 +200,12 @@ def near_copies(docs: DataFrame, work_dir: str, words: int = 4, allowed: int = 4
     linked = roots.join(different, "fingerprint")
     groups = linked.groupBy("root").agg(F.min("first_id").alias("group_id"))
     placed = different.join(linked.select("fingerprint", "root").join(groups, "root"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id")
+        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id"), F.coalesce("root", "fingerprint").alias("component")
     )
-    return rows.join(placed, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rows.join(placed, "fingerprint").select("doc_id", "fingerprint", "component_id", "component", "text_hash")
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-copy group of every document, by fingerprints of four-word shingles within four bits."""
     found = near_copies(spark.read.parquet(f"{tables_dir}/documents.parquet"), new_work_dir(spark, "near-copies"))
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
