@@ -14,6 +14,7 @@ equal landmarks, so only windows whose landmark occurs twice can repeat.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,12 +50,37 @@ def group_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mixed * _MIX
 
 
+def joined_hashes(groups: np.ndarray, n: int, size: int) -> np.ndarray:
+    """Hashes of n groups of ``size`` words in a row, from the groups' own."""
+    count = max(0, len(groups) - (n - 1) * size)
+    mixed = groups[:count].copy()
+    for i in range(1, n):
+        mixed = (mixed ^ mixed >> np.uint64(29)) * _MIX + groups[i * size : i * size + count]
+    return mixed
+
+
+def window_hashes(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the first PREFIX words and of the rest of every window of ``least`` words."""
+    size = math.gcd(PREFIX, least)
+    groups = group_hashes(words, size)
+    return joined_hashes(groups, PREFIX // size, size), joined_hashes(groups[PREFIX:], (least - PREFIX) // size, size)
+
+
+def _extremes(values: np.ndarray, n: int, pick: np.ufunc) -> np.ndarray:
+    """The least or greatest of every n neighbours."""
+    size = 1
+    while 2 * size <= n:
+        values, size = pick(values[:-size], values[size:]), 2 * size
+    return pick(values[: len(values) - n + size], values[n - size :])
+
+
 def window_landmarks(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """(place, hash) of the landmark that each window of ``least`` words picks; the first among equals."""
-    groups = group_hashes(words, GROUP)
-    inside = np.lib.stride_tricks.sliding_window_view(groups, least - GROUP + 1)
-    places = inside.argmin(1) + np.arange(len(inside))
-    return places, groups[places]
+    """(picked, landmarks): the hash that each window of ``least`` words picks, and the text's landmarks, one per place."""
+    groups, n = group_hashes(words, GROUP), least - GROUP + 1
+    picked = _extremes(groups, n, np.minimum)
+    # A group is a landmark if some window around it has nothing less.
+    around = np.concatenate([np.zeros(n - 1, np.uint64), picked, np.zeros(n - 1, np.uint64)])
+    return picked, groups[groups == _extremes(around, n, np.maximum)]
 
 
 def _blocks(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
@@ -92,8 +118,7 @@ def _landmarks(texts: DataFrame, least: int) -> DataFrame:
                     key = xxhash.xxh3_64_intdigest(text)
                     if key not in seen and len(words := word_hashes(text)) >= least:
                         seen.add(key)
-                        places, picked = window_landmarks(words, least)
-                        yield doc, picked[np.flatnonzero(np.diff(places, prepend=-1))]
+                        yield doc, window_landmarks(words, least)[1]
 
         for block in _blocks(rows()):
             docs = np.repeat(np.array([d for d, _ in block], np.int64), [len(m) for _, m in block])
@@ -121,9 +146,10 @@ def _suffixes(texts: DataFrame, least: int) -> DataFrame:
                 for doc, version, text, repeated in zip(*batch.columns, strict=True):
                     words = word_hashes(text.as_py())
                     if len(words) >= least:
-                        _, picked = window_landmarks(words, least)
-                        starts = np.flatnonzero(np.isin(picked.view(np.int64), repeated.values.to_numpy()))
-                        heads, tails = group_hashes(words, PREFIX), group_hashes(words[PREFIX:], least - PREFIX)
+                        picked = window_landmarks(words, least)[0].view(np.int64)
+                        marks = np.sort(repeated.values.to_numpy())
+                        starts = np.flatnonzero(marks[np.searchsorted(marks[:-1], picked)] == picked)
+                        heads, tails = window_hashes(words, least)
                         yield (doc.as_py(), version.as_py()), starts, heads[starts], tails[starts]
 
         for block in _blocks(rows()):
