@@ -138,3 +138,10 @@ def test_given_documents(spark, data_dir, tokenizer, reference_bpe):
         at += len(ids)
     packed = packing.packed_documents(spark, tables)
     assert packed.agg(F.sum("length")).first()[0] == at
+
+
+def test_long_unbroken_strings_take_no_room(tokenizer):
+    encode = TextEncoder(default_tokenizer())
+    text = " ".join(f"{i}" + "x" * 5000 for i in range(40)) + " short, short***"
+    assert ids_of(encode(text)) == tokenizer(text)
+    assert set(encode.words) == {"short,", "short***"}

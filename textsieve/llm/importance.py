@@ -14,7 +14,6 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,8 +27,8 @@ BUCKETS = 1 << 15
 TARGET_DOCUMENTS = 20_000
 #: N-grams of the document length that weights are taken for.
 LENGTH = 500
-#: Parts of texts whose hashes a worker keeps.
-REMEMBERED = 400_000
+#: Parts of texts whose hashes a task keeps, and their letters at most.
+REMEMBERED, LETTERS = 400_000, 32
 
 _TOKENS = re.compile(r"\w+|[^\w\s]+")
 #: Stands for a word that repeats the one before.
@@ -40,20 +39,18 @@ class _Hashes(dict):
     """Token hashes of the parts of texts between spaces, four bytes each."""
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[part] = b"".join([zlib.crc32(t.encode()).to_bytes(4, "little") for t in _TOKENS.findall(part)])
+        value = b"".join([zlib.crc32(t.encode()).to_bytes(4, "little") for t in _TOKENS.findall(part)])
+        # Long parts are made each time, which bounds the memory in bytes too.
+        if len(part) <= LETTERS:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[part] = value
         return value
 
 
-@lru_cache(maxsize=1)
-def _hashes() -> _Hashes:
-    return _Hashes()
-
-
-def ngram_buckets(text: str) -> np.ndarray:
-    """Buckets of a text's words and word pairs."""
-    words = np.frombuffer(b"".join(map(_hashes().__getitem__, text.replace("\n", " ").split(" "))), "<u4").copy()
+def ngram_buckets(text: str, hashes: _Hashes) -> np.ndarray:
+    """Buckets of a text's words and word pairs; a task keeps one ``hashes`` for all its texts."""
+    words = np.frombuffer(b"".join(map(hashes.__getitem__, text.replace("\n", " ").split(" "))), "<u4").copy()
     words[1:][words[1:] == words[:-1]] = AGAIN
     mixed = words.astype(np.uint64)
     pairs = (mixed[:-1] * np.uint64(0x9E3779B97F4A7C15) + mixed[1:]) * np.uint64(0xC2B2AE3D27D4EB4F)
@@ -72,10 +69,10 @@ def log_ratios(docs: DataFrame, good: DataFrame) -> np.ndarray:
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, BUCKETS), np.int64)
+        counts, hashes = np.zeros((2, BUCKETS), np.int64), _Hashes()
         for batch in batches:
             for text, is_good in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                found = np.bincount(ngram_buckets(text or ""), minlength=BUCKETS)
+                found = np.bincount(ngram_buckets(text or "", hashes), minlength=BUCKETS)
                 counts[0] += found
                 if is_good:
                     counts[1] += found
@@ -97,9 +94,11 @@ def log_weight(text: Column, ratios: np.ndarray) -> Column:
     """Log importance weight of each text; 0 for a null text or one without words."""
 
     @F.pandas_udf("double")
-    def weigh(texts: pd.Series) -> pd.Series:
-        found = (ngram_buckets(t or "") for t in texts)
-        return pd.Series([LENGTH * ratios[b].mean() if len(b) else 0.0 for b in found], dtype="float64")
+    def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        hashes = _Hashes()
+        for texts in batches:
+            found = (ngram_buckets(t or "", hashes) for t in texts)
+            yield pd.Series([LENGTH * ratios[b].mean() if len(b) else 0.0 for b in found], dtype="float64")
 
     return weigh(text.cast("string"))
 

@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textsieve.operators.ordering import dense_index
+from textsieve.operators.ordering import running_totals
 from textsieve.session import new_work_dir
 
 #: Digests hashed together.
@@ -163,12 +163,14 @@ def prove_rows(rows: DataFrame, work_dir: str) -> DataFrame:
     # Ranges of the order are the blocks in which ranks are counted.
     named.repartitionByRange("part", "doc_id", "leaf").withColumn("block", F.spark_partition_id()).write.parquet(f"{work_dir}/ordered")
     ordered = spark.read.schema(_LEAVES).parquet(f"{work_dir}/ordered")
-    dense_index(ordered, ["part"], ["doc_id", "leaf"], "rank", [F.col("block")]).drop("block").write.parquet(f"{work_dir}/leaves")
-    leaves = spark.read.schema("part string, doc_id bigint, leaf string, claimed string, rank bigint").parquet(f"{work_dir}/leaves")
+    counted = running_totals(
+        ordered.withColumn("one", F.lit(1)), ["part"], ["doc_id", "leaf"], {"rank": "one"}, [F.col("block")], inclusive=False, group_totals={"n": "rank"}
+    )
+    counted.select("part", "doc_id", "leaf", "claimed", "rank", "n").write.parquet(f"{work_dir}/leaves")
+    leaves = spark.read.schema("part string, doc_id bigint, leaf string, claimed string, rank bigint, n bigint").parquet(f"{work_dir}/leaves")
 
-    sizes = leaves.groupBy("part").agg(F.count("*").alias("n"))
-    largest, parts = sizes.agg(F.coalesce(F.max("n"), F.lit(0)), F.count("*")).first()
-    nodes = leaves.join(sizes, "part").select("part", "rank", F.col("leaf").alias("digest"), "n")
+    largest, parts = leaves.agg(F.coalesce(F.max("n"), F.lit(0)), F.count_if(F.col("rank") == 0)).first()
+    nodes = leaves.select("part", "rank", F.col("leaf").alias("digest"), "n")
     write_records(nodes, largest, f"{work_dir}/parts").write.parquet(f"{work_dir}/subroots")
     subroots = spark.read.schema("part string, digest string").parquet(f"{work_dir}/subroots")
     # One row per part of the dataset.

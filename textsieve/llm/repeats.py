@@ -193,14 +193,17 @@ def _later_leaves(suffixes: DataFrame) -> DataFrame:
     return subtrees.mapInArrow(walk, "doc bigint, version int, start int")
 
 
-def repeated_windows(docs: DataFrame, least: int, work_dir: str) -> DataFrame:
+def _texts(docs: DataFrame) -> DataFrame:
+    """(doc, version, doc_id, text). Rows without an id come last. Where ids repeat, their texts are told apart by version."""
+    doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST)).alias("doc")
+    shared = not docs.groupBy(doc).count().where("count > 1").limit(1).isEmpty()
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return docs.select(doc, (F.hash(text) if shared else F.lit(0)).alias("version"), F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
+
+
+def _repeated_windows(texts: DataFrame, least: int, work_dir: str) -> DataFrame:
     """(doc, version, starts): the windows of ``least`` words that also start earlier; -1 stands for all of a text."""
-    spark = docs.sparkSession
-    # Rows without an id come last. Texts that share an id are told apart by version.
-    texts = docs.select(
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST)).alias("doc"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    ).withColumn("version", F.hash("text"))
+    spark = texts.sparkSession
     keys = texts.select("doc", "version", F.md5("text").alias("key"))
     first = keys.groupBy("key").agg(F.min("doc").alias("first"), F.count("*").alias("rows")).where("rows > 1")
     keys.join(first, "key").where("doc > first").select("doc", "version").distinct().write.parquet(f"{work_dir}/copies")
@@ -228,13 +231,16 @@ def without_repeats(docs: DataFrame, work_dir: str, least: int = 20) -> DataFram
     share its result; of different texts with one id, one counts as the earlier. An empty table
     gives none. ``work_dir`` is a new shared folder.
     """
-    windows = repeated_windows(docs, least, work_dir)
+    if least <= PREFIX:
+        raise ValueError(f"passages need more than {PREFIX} words, got {least}")
+    texts = _texts(docs)
+    windows = _repeated_windows(texts, least, work_dir)
 
     def take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for doc_id, text, starts in zip(*batch.columns, strict=True):
-                words = (text.as_py() or "").encode("utf-8", "replace").split()
+                words = text.as_py().encode("utf-8", "replace").split()
                 n, kept = len(words), words
                 if starts.is_valid:
                     at = starts.values.to_numpy()
@@ -248,9 +254,7 @@ def without_repeats(docs: DataFrame, work_dir: str, least: int = 20) -> DataFram
             if out:
                 yield _kept(out)
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    same = (F.coalesce("doc_id", F.lit(_LAST)) == F.col("doc")) & (F.hash(F.coalesce("text", F.lit(""))) == F.col("version"))
-    return rows.join(windows, same, "left").select("doc_id", "text", "starts").mapInArrow(
+    return texts.join(windows, ["doc", "version"], "left").select("doc_id", "text", "starts").mapInArrow(
         take_out, "doc_id bigint, n_words bigint, n_removed bigint, kept string"
     )
 

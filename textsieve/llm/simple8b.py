@@ -38,17 +38,19 @@ BLOCKS = (
 def pack_words(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(words, escapes) of unsigned 64-bit ids; every word takes as many of the next ids as fit."""
     n = len(ids)
-    width = np.frexp(ids.astype(np.float64))[1]
+    width = np.frexp(ids.astype(np.float64))[1].astype(np.uint8)
     choice = np.where(width > BITS[15], 0, 15)
-    place = np.arange(n)
+    # The widest of an id and those after it; past the end anything fits, as readers stop there.
+    widest, held = np.concatenate([width, np.zeros(COUNTS.max(), np.uint8)]), 1
     for selector in range(14, 0, -1):
-        wide = width > BITS[selector]
-        if wide.all():
+        while held < COUNTS[selector]:
+            step = min(held, COUNTS[selector] - held)
+            widest, held = np.maximum(widest[:-step], widest[step:]), held + step
+        fits = widest[:n] <= BITS[selector]
+        if not fits.any():
             break
-        # Where the next id stands that is too wide; past the end anything fits, as readers stop there.
-        stop = np.minimum.accumulate(np.where(wide, place, n + COUNTS.max())[::-1])[::-1]
-        choice[stop - place >= COUNTS[selector]] = selector
-    step = (place + COUNTS[choice]).tolist()
+        choice[fits] = selector
+    step = (np.arange(n) + COUNTS[choice]).tolist()
     starts, at = [], 0
     while at < n:
         starts.append(at)

@@ -11,14 +11,15 @@ import string
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words that a worker remembers in each of two generations, about 200 bytes each.
-REMEMBERED = 400_000
+#: Words that a worker remembers in each of two generations, and their letters at most: about 200 bytes each.
+REMEMBERED, LETTERS = 400_000, 32
 
 
 def default_tokenizer() -> str:
@@ -30,7 +31,8 @@ class Remembered(dict):
     """Values by key, made by ``make`` when first asked for.
 
     Once it holds REMEMBERED of them it starts anew, but takes over from the
-    generation before what is asked for again. So frequent keys stay and the size is bounded.
+    generation before what is asked for again. So frequent keys stay. Keys of more than
+    LETTERS letters are made each time, which bounds the memory in bytes too.
     """
 
     def __init__(self, make: Callable[[str], bytes]):
@@ -38,6 +40,8 @@ class Remembered(dict):
         self.make, self.before = make, {}
 
     def __missing__(self, key: str) -> bytes:
+        if len(key) > LETTERS:
+            return self.make(key)
         if len(self) >= REMEMBERED:
             self.before = dict(self)
             self.clear()
@@ -63,8 +67,9 @@ class TextEncoder:
         whole = self._whole
         # Words can be encoded apart only where the tokenizer drops the white space between them.
         self.apart = whole("a b") == whole("a") + whole("b") == whole(" a \n b ")
-        # Most words are letters and perhaps a mark. Where case doesn't count and marks stand alone, they need no splitting.
-        self.plain = all(whole("Word" + mark) == self._piece("word") + self._piece(mark) for mark in string.punctuation)
+        # Most words are letters and perhaps marks. Where case doesn't count and marks stand together, they need no splitting.
+        marks = [*string.punctuation, *map("".join, product(string.punctuation, repeat=2)), string.punctuation]
+        self.plain = all(whole("Word" + run) == self._piece("word") + self._piece(run) for run in marks)
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -82,8 +87,9 @@ class TextEncoder:
         if self.plain and (word.isascii() or max(word) <= "\xff"):
             if word.isalpha():
                 return self.letters[word.lower()]
-            if word[:-1].isalpha() and word[-1] in string.punctuation:
-                return self.letters[word[:-1].lower()] + self.letters[word[-1]]
+            letters = word.rstrip(string.punctuation)
+            if letters.isalpha():
+                return self.letters[letters.lower()] + self.letters[word[len(letters) :]]
         return self._split(word)
 
     def __call__(self, text: str) -> bytes:
