@@ -146,3 +146,13 @@ def test_numbers_keep_their_spelling_and_nested_names_may_repeat(spark):
     lists = spark.createDataFrame([("t:train", i, p) for i, p in enumerate(cases)], "list_key string, pos bigint, payload string")
     rows = with_reason(decode_payloads(lists)).orderBy("pos").collect()
     assert [(r.id, r.text, r.reason) for r in rows] == list(cases.values())
+
+
+def test_numbers_are_read_from_the_record_itself(spark):
+    payloads = {
+        '{"id": 1.0, "text": "a {b", "meta": {"id": 1, "deep": [{"id": 1.00}]}}': "1.0",
+        ' {"meta": [[{"id": 7}]], "id": 7.0, "text": "c } \\"id\\": 7e0"}': "7.0",
+        '{"id": 1, "id": 2.50, "text": "x", "x": {"id": 2.5}}': "2.50",
+    }
+    rows = spark.createDataFrame([("l", i, p) for i, p in enumerate(payloads)], "list_key string, pos bigint, payload string")
+    assert [r.id for r in decode_payloads(rows).orderBy("pos").collect()] == list(payloads.values())

@@ -170,17 +170,17 @@ def test_inferred_csv_types_and_values(spark, folder):
         for i, r in enumerate(recs[1:], start=1):
             vals = [(r[k] if k < len(r) else None) or None for k in range(3)]
             rows.append((name, i, *vals))
-    num = re.compile(r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$")
-    integer = re.compile(r"^[+-]?[0-9]+$")
+    num = re.compile(r"\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\s*")
     kinds = []
     for c in range(3):
         present = [r[2 + c] for r in rows if r[2 + c] is not None]
-        kinds.append("bigint" if all(integer.match(v) for v in present) else "double" if all(num.match(v) for v in present) else "string")
+        whole = all(re.fullmatch("[+-]?[0-9]+", v) for v in present)
+        kinds.append("integer" if whole else "double" if all(num.fullmatch(v) for v in present) else "string")
+    plain = [lambda v, k=k: str(int(v)) if v is not None and k == "integer" else v for k in kinds]
+    want = [(r[0], r[1], *kinds, *[f(v) for f, v in zip(plain, r[2:])]) for r in rows]
     got = catalog.scan_csv_inferred(spark, folder)
-    assert [f.dataType.simpleString() for f in got.schema.fields][2:] == kinds
-    conv = {"bigint": int, "double": float, "string": str}
-    want = sorted((r[0], r[1], *[None if v is None else conv[k](v) for v, k in zip(r[2:], kinds)]) for r in rows)
-    assert sorted(tuple(r) for r in got.collect()) == want
+    assert got.columns == ["file_name", "rec_no", "id_type", "text_type", "label_type", "id", "text", "label"]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
 
 
 def test_stored_idf_matches_document_counts(spark, folder):

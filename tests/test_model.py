@@ -110,3 +110,15 @@ def test_encoding_refuses_non_finite_numbers_and_keeps_non_ascii(spark):
 def test_regression_learns_from_every_list(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     assert catalog.logreg_fit(spark, tables).first().rows_fit == catalog.labelled_records_job(spark, tables).count()
+
+
+def test_summary_of_the_quarantine_that_training_writes(spark, scratch):
+    from textsieve.plans import list_reports, training
+    from textsieve.sources.lists import StatusLog
+
+    rows = [("t:train", i, f'{{"id": "{i}", "text": "word {i % 4}", "label": {i % 2}}}') for i in range(30)] + [("t:train", 30, "{bad")]
+    lists = spark.createDataFrame(rows, "list_key string, pos bigint, payload string")
+    for run in ("one", "two"):
+        training.train_from_list(spark, lists, "t:train", f"{scratch}/model", StatusLog(spark, f"{scratch}/log"), run, quarantine_dir=f"{scratch}/bad/{run}")
+    found = list_reports.quarantine_summary(spark.read.parquet(f"{scratch}/bad/*")).collect()
+    assert sum(r.new_elements for r in found) == 1 and {(r.list_key, r.reason) for r in found} == {("t:train", "unparsable")}

@@ -2,9 +2,12 @@
 
 import csv
 import io
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from textsieve.operators import ordering
 from textsieve.sources import uploads as up
 
 # Made-up upload files for the test: quoting, CRLF, BOM, fields spanning lines, short rows.
@@ -90,12 +93,17 @@ def _upload_table(spark, folder, files):
     spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(f"{folder}/upload_lines.parquet")
 
 
-def test_long_integers_keep_every_digit(spark, scratch):
+def test_typed_values(spark, scratch):
     from textsieve import catalog
 
-    _upload_table(spark, scratch, {"uploads/t/train-1.csv": "id,text,label\n123456789012345678901234,hi,1\n7,yo,0"})
-    found = catalog.scan_csv_inferred(spark, scratch).collect()
-    assert sorted(int(r.id) for r in found) == [7, 123456789012345678901234]
+    text = "id,text,label\n123456789012345678901234,1, 1\n+007,,NaN\n-0,,0.5\n000,x\n"
+    _upload_table(spark, scratch, {"uploads/t/train-1.csv": text})
+    found = sorted(map(tuple, catalog.scan_csv_inferred(spark, scratch).drop("file_name").collect()))
+    kinds = ("integer", "string", "double")
+    assert found == [
+        (1, *kinds, "123456789012345678901234", "1", " 1"), (2, *kinds, "7", None, "NaN"),
+        (3, *kinds, "0", None, "0.5"), (4, *kinds, "0", "x", None),
+    ]
 
 
 def test_files_without_records_have_an_event_and_empty_their_list(spark, scratch):
@@ -120,13 +128,36 @@ def test_folder_training_uses_records_with_extra_fields(spark, scratch):
     assert found == {"1": None, "2": None, "3": "short_row"}
 
 
-def test_quote_never_closed_spoils_one_record(spark):
-    # Made-up upload for the test, whose second record opens a quote that nothing closes.
-    text = 'id,text,label\n1,"two\nlines",1\n2,"open,0\n3,fine,1\n\n4,"also ""fine""",0'
-    rows = [("uploads/t/train-1.csv", i, line) for i, line in enumerate(text.split("\n"), start=1)]
+@pytest.mark.parametrize("block", [1 << 16, 3])
+def test_quotes_anywhere_match_csv_module(spark, monkeypatch, block):
+    # Random files, most of them with stray or unclosed quotes, also across borders of line blocks.
+    monkeypatch.setattr(up, "int_blocks", lambda column: ordering.int_blocks(column, block))
+    draw = random.Random(1)
+    files = {f"{i}": "".join(draw.choice(['"', '"', '"', "a", ",", "\n", " ", '""']) for _ in range(draw.randrange(1, 60))) for i in range(400)}
+    files["pipes"] = 'id,text\n1,5" pipe\n2,elbow\n3,6" pipe\n'
+    rows = [(name, i, line) for name, text in files.items() for i, line in enumerate(text.split("\n"), start=1)]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
-    found = {r.rec_no: list(r.fields) for r in up.upload_table(lines).collect()}
-    assert found == {1: ["1", "two\nlines", "1"], 2: ["2", '"open', "0"], 3: ["3", "fine", "1"], 4: ["4", 'also "fine"', "0"]}
+    found = {name: {} for name in files}
+    for r in up.csv_records(lines).select("file_name", "rec_no", up.csv_fields(F.col("text")).alias("fields")).collect():
+        found[r.file_name][r.rec_no] = list(r.fields)
+    for name, text in files.items():
+        records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+        assert found[name] == dict(enumerate(records)), text
+
+
+def test_rejected_uploads(spark):
+    # Made-up uploads for the test.
+    files = {
+        "uploads/t/train-1.csv": '\ufeffid,text,label\n1,"two\nlines",1\n2,,1\n3,x\n\n4,x,spam\n5,x, 1.9\n',
+        "uploads/t/train-2.csv": "\nID,text\n1,x\n", "uploads/t/infer-3.csv": "text,id\nx\n,2\nx,3\n",
+    }
+    rows = [(name, i, line) for name, text in files.items() for i, line in enumerate(text.split("\n"), start=1)]
+    found = up.rejected_uploads(spark.createDataFrame(rows, "file_name string, line_no bigint, line string")).collect()
+    assert sorted((r.file_name[8:], r.line_no, r.reason, r.missing, r.id, r.text, r.label) for r in found) == [
+        ("t/infer-3.csv", 2, "short_row", None, None, "x", None), ("t/infer-3.csv", 3, "empty_text", None, "2", "", None),
+        ("t/train-1.csv", 4, "empty_text", None, "2", "", "1"), ("t/train-1.csv", 5, "short_row", None, "3", "x", None),
+        ("t/train-1.csv", 7, "bad_label", None, "4", "x", "spam"), ("t/train-2.csv", 2, "missing_columns", ["id", "label"], None, None, None),
+    ]
 
 
 def test_headers_after_blank_lines_and_over_several_lines(spark):

@@ -32,7 +32,7 @@ from textsieve.operators.records import (
     with_reason,
 )
 from textsieve.operators.split import assign_side, with_fallback
-from textsieve.plans import ingest, list_reports, prediction_reports, scoring, status_reports, training
+from textsieve.plans import ageing, explanations, ingest, lineage, list_reports, prediction_reports, scoring, status_reports, training, tuning
 from textsieve.session import new_work_dir
 from textsieve.sources import uploads as up
 from textsieve.sources.datasets import read_dataset
@@ -518,6 +518,13 @@ def missing_label_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rejected_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every uploaded file and record that loading refuses, with the reason, kept as a table."""
+    path = new_work_dir(spark, "rejected-uploads")
+    up.rejected_uploads(_upload_lines(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def upload_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per upload: lines, records, header check, accepted and quarantined counts by reason."""
     lines = _upload_lines(spark, tables_dir)
@@ -548,38 +555,12 @@ def upload_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_NUM_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-
-
 def scan_csv_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploads with header exactly id,text,label as one table; each column typed from all its values."""
     t = up.upload_table(_upload_lines(spark, tables_dir)).where(
         F.array_join(F.col("header"), "\u0000") == "id\u0000text\u0000label"
     )
-    vals = t.select("file_name", "rec_no", *[F.nullif(F.try_element_at("fields", F.lit(i + 1)), F.lit("")).alias(c) for i, c in enumerate(["id", "text", "label"])])
-    vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
-    stats = vals.agg(*[
-        F.struct(
-            F.bool_and(F.coalesce(F.col(c).rlike(_INT_TEXT), F.lit(True))).alias("int"),
-            F.bool_and(F.coalesce(F.col(c).rlike(_NUM_TEXT), F.lit(True))).alias("num"),
-            F.coalesce(F.max(F.length(c)), F.lit(0)).alias("digits"),
-        ).alias(c)
-        for c in ["id", "text", "label"]
-    ]).first()
-    cols = []
-    for c in ["id", "text", "label"]:
-        s = stats[c]
-        if s["int"] and s["digits"] <= 38:
-            # Integers too long for bigint keep every digit as decimals, and longer ones as text.
-            cols.append(F.col(c).cast("bigint" if s["digits"] <= 18 else "decimal(38,0)").alias(c))
-        elif s["int"]:
-            cols.append(F.col(c))
-        elif s["num"]:
-            cols.append(F.col(c).try_cast("double").alias(c))
-        else:
-            cols.append(F.col(c))
-    return vals.select("file_name", "rec_no", *cols)
+    return up.typed_values(t, ["id", "text", "label"])
 
 
 def train_from_csv_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -726,3 +707,33 @@ def ingest_train_predict_cycle(spark: SparkSession, tables_dir: str) -> DataFram
 def score_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tenant and day, the flagged share of stored predictions against the training label share."""
     return prediction_reports.score_drift(_lists(spark, tables_dir, "train_list"), _preds(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- models over time, explained and tuned
+
+
+def prediction_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored prediction with the training run whose model was current when it was made."""
+    preds = prediction_reports.prediction_elements(_lists(spark, tables_dir, "prediction_list"))
+    return lineage.prediction_lineage(preds, table(spark, tables_dir, "status_stream"))
+
+
+def explain_predictions(spark: SparkSession, tables_dir: str, weights: DataFrame | None = None) -> DataFrame:
+    """How much each word pushes every record to score towards spam or away from it, by its tenant's model."""
+    weights = train_tenants(spark, tables_dir)[1] if weights is None else weights
+    records = _usable_infer(spark, tables_dir).where(F.col("list_key").endswith(":infer"))
+    return explanations.explain_predictions(records.withColumn("tenant", list_reports.tenant_of()), weights)
+
+
+def tune_text_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare hash widths and penalties on the message export by cross-validation; save the best model, fitted on all of it."""
+    wd = new_work_dir(spark, "tune-text-model")
+    return tuning.tune_text_model(_corpus_records(spark, tables_dir), f"{wd}/model", wd)
+
+
+def model_ageing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on all messages up to the end of each month and test on every later month."""
+    rows = table(spark, tables_dir, "corpus_rows")
+    label = truncated_label(F.col("label"), rows.schema["label"].dataType)
+    used = rows.select(F.col("body").alias("text"), label.alias("label"), ageing.month_of(F.col("received_at")).alias("month"))
+    return ageing.model_ageing(used.dropna().where(F.col("label").isin(0, 1)), new_work_dir(spark, "model-ageing"))

@@ -112,14 +112,23 @@ def variant_kind(v: Column) -> Column:
     )
 
 
+# A string (kept), or an object or array that holds no further one.
+_INNERMOST = r'("(?:[^"\\]|\\.)*+")|[{\[](?:[^{}\[\]"]++|"(?:[^"\\]|\\.)*+")*+[}\]]'
+#: Levels of nested objects and arrays that are told from the record's own members.
+NESTING = 4
+
+
 def number_text(payload: Column, name: str, v: Column) -> Column:
     """The digits of a top-level number exactly as the payload spells them.
 
-    Inside a JSON string a quote is always escaped, so ``"name":`` followed by a
-    number is a member. Of several, as in nested objects, the last with the
-    value that was parsed is taken.
+    Nested objects and arrays are taken out from the inside first. Then ``"name":``
+    followed by a number is a member of the record, as a quote inside a string
+    is always escaped. Of several the last counts.
     """
-    spelled = F.regexp_extract_all(payload, F.lit(rf'(?<!\\)"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    own = F.regexp_replace(payload, r"^\s*\{", "")
+    for _ in range(NESTING):
+        own = F.regexp_replace(own, _INNERMOST, "$1")
+    spelled = F.regexp_extract_all(own, F.lit(rf'(?<!\\)"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
     same = F.filter(spelled, lambda s: s.try_cast("double") == F.variant_get(v, "$", "double"))
     return F.get(same, F.size(same) - 1)
 

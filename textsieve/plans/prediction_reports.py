@@ -56,12 +56,17 @@ def latest_per_id(preds: DataFrame) -> DataFrame:
     return agg.select("list_key", "id", "w.pred", "w.prob", "w.ts", "w.pos", F.col("copies").cast("bigint"))
 
 
-_TS_DAY = r"^(\d{4}-\d{2}-\d{2})(?:T\d{2}:\d{2}:\d{2}Z| \d{2}:\d{2}:\d{2})$"
+_TS = r"^(\d{4}-\d{2}-\d{2})(?:T(\d{2}:\d{2}:\d{2})Z| (\d{2}:\d{2}:\d{2}))$"
+
+
+def utc_time(ts: F.Column) -> F.Column:
+    """Time of a ``ts`` written YYYY-MM-DDTHH:MM:SSZ or YYYY-MM-DD HH:MM:SS, both UTC; null for any other or impossible one."""
+    return F.when(ts.rlike(_TS), F.concat(F.substring(ts, 1, 10), F.lit("T"), F.substring(ts, 12, 8), F.lit("Z")).try_cast("timestamp"))
 
 
 def prediction_summary(preds: DataFrame) -> DataFrame:
     """Per prediction list and UTC day of ts: scored, distinct ids, flagged, flagged share, mean prob."""
-    day = F.when(F.col("ts").rlike(_TS_DAY), F.try_to_date(F.regexp_extract("ts", _TS_DAY, 1), "yyyy-MM-dd"))
+    day = F.when(utc_time(F.col("ts")).isNotNull(), F.substring("ts", 1, 10).cast("date"))
     return (
         preds.withColumn("day", day)
         .groupBy("list_key", "day")
@@ -149,7 +154,7 @@ def stored_prediction_quality(train_lists: DataFrame, preds: DataFrame) -> DataF
 # JSON object (DuckDB's parser plus checks for NaN, Infinity and trailing
 # commas outside strings) with a string id, pred 0 or 1, a numeric prob and a
 # non-null ts kept as written.
-_PREDICTION_ELEMENTS_SQL = r"""
+PREDICTION_ELEMENTS_SQL = r"""
 WITH src AS (SELECT list_key, pos, payload, regexp_replace(payload, '"(?:[^"\\]|\\.)*"', '""', 'g') AS bare
              FROM prediction_list),
 strict AS (SELECT *, json_valid(payload) AND NOT regexp_matches(bare, '(NaN|Infinity|,[ \t\n\r]*[\]}])')
@@ -170,16 +175,16 @@ prediction_elements AS (
     AND prob_type IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND ts_type IS NOT NULL AND ts_type <> 'NULL')
 """
 
-LATEST_PREDICTION_PER_ID_SQL = _PREDICTION_ELEMENTS_SQL + """
+LATEST_PREDICTION_PER_ID_SQL = PREDICTION_ELEMENTS_SQL + """
 SELECT list_key, id, arg_max(pred, pos) AS pred, arg_max(prob, pos) AS prob, arg_max(ts, pos) AS ts,
        max(pos) AS pos, count(*) AS copies
 FROM prediction_elements GROUP BY list_key, id
 """
 
-PREDICTION_SUMMARY_SQL = _PREDICTION_ELEMENTS_SQL + r"""
+PREDICTION_SUMMARY_SQL = PREDICTION_ELEMENTS_SQL + r"""
 , dated AS (
   SELECT *, CASE WHEN regexp_matches(ts, '^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}Z| \d{2}:\d{2}:\d{2})$')
-                 THEN TRY_CAST(substr(ts, 1, 10) AS DATE) END AS day
+                 THEN CAST(TRY_CAST(substr(ts, 1, 10) || ' ' || substr(ts, 12, 8) AS TIMESTAMP) AS DATE) END AS day
   FROM prediction_elements)
 SELECT list_key, day, count(*) AS scored, count(DISTINCT id) AS distinct_ids,
        count(*) FILTER (WHERE pred = 1) AS flagged, count(*) FILTER (WHERE pred = 1) / count(*) AS flagged_share,
@@ -190,7 +195,7 @@ FROM dated GROUP BY list_key, day
 UNSCORED_BACKLOG_SQL = """
 WITH r AS (""" + INFER_RECORD_CHECKS_SQL + """
   SELECT list_key, pos, id, regexp_extract(list_key, '^(.*):[^:]*$', 1) AS tenant FROM records WHERE infer_reason IS NULL),
-s AS (""" + _PREDICTION_ELEMENTS_SQL + """
+s AS (""" + PREDICTION_ELEMENTS_SQL + """
   SELECT DISTINCT regexp_extract(list_key, '^(.*):[^:]*$', 1) AS tenant, id FROM prediction_elements)
 SELECT r.list_key, r.pos, r.id FROM r ANTI JOIN s ON r.tenant = s.tenant AND r.id = s.id
 """

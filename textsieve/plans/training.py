@@ -155,16 +155,19 @@ def train_from_list(
     quarantine_dir: str | None = None,
     preset: M.Preset = M.LIST_PRESET,
 ) -> TrainResult:
-    """Train the list preset from one record list, logging read failures and the train event."""
+    """Train the list preset from one record list, logging read failures and the train event.
+
+    ``quarantine_dir`` gets a table (run_at, list_key, pos, reason, payload) of the elements that can't be used.
+    """
+    started = F.timestamp_millis(F.lit(int(time.time() * 1000)))
     status_key = status_key or in_key.rsplit(":", 1)[0] + ":status"
     decoded = with_reason(decode_payloads(lists.where(F.col("list_key") == in_key)), labelled=True)
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         log_read_failures(log, decoded, f"{run_id}:read")
         if quarantine_dir:
-            decoded.where(F.col("reason").isNotNull()).select("list_key", "pos", "reason", "payload").write.mode(
-                "overwrite"
-            ).parquet(quarantine_dir)
+            bad = decoded.where(F.col("reason").isNotNull())
+            bad.select(started.alias("run_at"), "list_key", "pos", "reason", "payload").write.mode("overwrite").parquet(quarantine_dir)
         records = decoded.where(F.col("reason").isNull()).select("pos", "id", "text", F.col("label").cast("int"))
         n = records.count()
         if n < TRAIN_MIN_ROWS:
