@@ -71,11 +71,14 @@ def log_ratios(docs: DataFrame, good: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, hashes = np.zeros((2, BUCKETS), np.int64), _Hashes()
         for batch in batches:
-            for text, is_good in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                found = np.bincount(ngram_buckets(text or "", hashes), minlength=BUCKETS)
+            for text, is_good in zip(batch.column(0), batch.column(1), strict=True):
+                found = np.bincount(ngram_buckets(text.as_py() or "", hashes), minlength=BUCKETS)
                 counts[0] += found
-                if is_good:
+                if is_good.as_py():
                     counts[1] += found
+        # The worker outlives its task, so what texts took goes back now.
+        del hashes
+        pa.default_memory_pool().release_unused()
         used = np.flatnonzero(counts[0])
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used])], ["bucket", "every", "target"])
 
@@ -99,6 +102,7 @@ def log_weight(text: Column, ratios: np.ndarray) -> Column:
         for texts in batches:
             found = (ngram_buckets(t or "", hashes) for t in texts)
             yield pd.Series([LENGTH * ratios[b].mean() if len(b) else 0.0 for b in found], dtype="float64")
+        pa.default_memory_pool().release_unused()
 
     return weigh(text.cast("string"))
 

@@ -10,6 +10,7 @@ of subtrees within the allowed distance are made.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +38,12 @@ def fingerprint(text: str, words: int) -> int:
     size = min(words, len(found))
     hashed = xxhash.xxh64_intdigest
     spans = zip((ends - lengths)[: len(found) - size + 1].tolist(), ends[size - 1 :].tolist(), strict=True)
-    hashes = np.array([hashed(line[a:b], 42) for a, b in spans], "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
-    return int(np.packbits(2 * bits > len(hashes), bitorder="little").view("<i8")[0])
+    bits, n = np.zeros(64, np.int64), 0
+    # Some thousand shingles at a time, as each takes 64 bytes once its bits are apart.
+    while part := [hashed(line[a:b], 42) for a, b in islice(spans, 1 << 14)]:
+        apart = np.unpackbits(np.array(part, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        bits, n = bits + apart.sum(0, dtype=np.int64), n + len(part)
+    return int(np.packbits(2 * bits > n, bitorder="little").view("<i8")[0])
 
 
 def fingerprints(docs: DataFrame, words: int) -> DataFrame:
@@ -47,10 +51,12 @@ def fingerprints(docs: DataFrame, words: int) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [fingerprint(t or "", words) for t in batch.column(2).to_pylist()]
+            values = [fingerprint(t.as_py() or "", words) for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(values, pa.int64())], ["doc_id", "text_hash", "fingerprint"]
             )
+        # The worker outlives its task, so what texts took goes back now.
+        pa.default_memory_pool().release_unused()
 
     text = F.col("text").cast("string")
     return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("text_hash"), text.alias("text")).mapInArrow(
