@@ -32,7 +32,7 @@ from textsieve.operators.records import (
     with_reason,
 )
 from textsieve.operators.split import assign_side, with_fallback
-from textsieve.plans import ageing, explanations, ingest, lineage, list_reports, prediction_reports, scoring, status_reports, training, tuning
+from textsieve.plans import ageing, calibration, explanations, ingest, intervals, lineage, list_reports, prediction_reports, scoring, status_reports, training, tuning
 from textsieve.session import new_work_dir
 from textsieve.sources import uploads as up
 from textsieve.sources.datasets import read_dataset
@@ -737,3 +737,20 @@ def model_ageing(spark: SparkSession, tables_dir: str) -> DataFrame:
     label = truncated_label(F.col("label"), rows.schema["label"].dataType)
     used = rows.select(F.col("body").alias("text"), label.alias("label"), ageing.month_of(F.col("received_at")).alias("month"))
     return ageing.model_ageing(used.dropna().where(F.col("label").isin(0, 1)), new_work_dir(spark, "model-ageing"))
+
+
+def _evaluated(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stored prediction elements, and the labelled records that have one."""
+    preds = prediction_reports.prediction_elements(_lists(spark, tables_dir, "prediction_list"))
+    return preds, prediction_reports.evaluation_rows(_lists(spark, tables_dir, "train_list"), preds)
+
+
+def metric_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tenant's quality metrics with the range that chance alone gives them."""
+    return intervals.metric_intervals(_evaluated(spark, tables_dir)[1])
+
+
+def calibrated_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored spam probability, corrected to how often such messages of its tenant are spam."""
+    preds, rows = _evaluated(spark, tables_dir)
+    return calibration.calibrated_probabilities(preds, rows)

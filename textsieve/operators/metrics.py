@@ -101,24 +101,33 @@ def exact_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score:
     )
 
 
-def binned_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score", num_bins: int = 1000) -> DataFrame:
-    """ROC AUC through groups of consecutive distinct scores, at most ``num_bins`` groups.
+def score_bins(df: DataFrame, groups: Sequence[str], label: str, score: str, num_bins: int) -> DataFrame:
+    """Groups of consecutive distinct scores, at most about ``num_bins`` per group, from the highest scores (``_c`` 0) down.
 
-    With D distinct scores, each group holds D / num_bins of them, rounded up, when that
-    is at least 2; otherwise every distinct score is its own point and the
-    result is exact. Only groups with both classes get a row.
+    ``_cp`` and ``_cn`` count a bin's labels, and ``_won`` the pairs that its label-1 rows win
+    against all label-0 rows, ties counting half, by their exact scores.
     """
-    out_groups = list(groups)
-    df, groups = _keyed(df, groups)
     per = _score_counts(df, groups, label, score)
     distinct = per.groupBy(*groups).agg(F.count(F.lit(1)).alias("_d"))
     per = per.join(distinct, list(groups))
     grouping = F.ceil(F.col("_d") / F.lit(num_bins))
     rank_desc = F.col("_d") - 1 - F.col("_rank")
     chunk = F.when(grouping >= 2, F.floor(rank_desc / grouping)).otherwise(rank_desc)
-    chunks = per.withColumn("_c", chunk).groupBy(*groups, "_c").agg(
-        F.sum("_pos").alias("_cp"), F.sum("_neg").alias("_cn")
+    return per.withColumn("_c", chunk).groupBy(*groups, "_c").agg(
+        F.sum("_pos").alias("_cp"), F.sum("_neg").alias("_cn"), F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / 2.0)).alias("_won")
     )
+
+
+def binned_auc(df: DataFrame, groups: Sequence[str], label: str = "label", score: str = "score", num_bins: int = 1000) -> DataFrame:
+    """ROC AUC through groups of consecutive distinct scores, at most ``num_bins`` groups.
+
+    With D distinct scores, each group holds D / num_bins of them, rounded up, when that
+    is at least 2; otherwise every distinct score is its own point and the
+    result is exact. Only groups with both classes get a row.
+    """
+    out_groups = list(groups)
+    df, groups = _keyed(df, groups)
+    chunks = score_bins(df, groups, label, score, num_bins)
     w = Window.partitionBy(*groups).orderBy("_c")
     cum = chunks.withColumn("_tp", F.sum("_cp").over(w)).withColumn("_fp", F.sum("_cn").over(w))
     cum = cum.withColumn("_tp0", F.col("_tp") - F.col("_cp")).withColumn("_fp0", F.col("_fp") - F.col("_cn"))
