@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from textsieve import catalog
 from textsieve.operators.metrics import confusion_metrics, exact_auc
-from textsieve.plans import calibration, intervals
+from textsieve.plans import calibration, intervals, score_shift, suspects
+from textsieve.session import new_work_dir
 
 SCHEMA = "tenant string, label int, score double, prediction int"
 
@@ -85,3 +86,47 @@ def test_given_tables(spark, data_dir, scale):
     for r in quality:
         want = stored[r.tenant][r.metric]
         assert r.n == stored[r.tenant].n and (r.value is None if want is None else round(r.value, 4) == pytest.approx(want, abs=1e-4))
+
+
+def test_shift_from_daily_summaries(spark):
+    draw = random.Random(5)
+    rows = []
+    for month, centre, sure in ((3, 0.3, 0.1), (4, 0.3, 0.4), (6, 0.7, 0.4)):
+        for i in range(6000):
+            prob = 1.0 if draw.random() < sure else min(0.999, max(0.0, draw.gauss(centre, 0.1)))
+            rows.append(("a:predictions", i, "x", 1, prob, f"2026-0{month}-{i % 28 + 1:02}T12:00:00Z"))
+    rows += [("b:predictions", 0, "x", 1, 0.5, "2026-03-01 00:00:00"), ("b:predictions", 1, "x", 1, 0.9, "2026-03-41 00:00:00")]
+    preds = spark.createDataFrame(rows, "list_key string, pos bigint, id string, pred int, prob double, ts string").repartition(5)
+    summaries = score_shift.daily_summaries(preds)
+    assert summaries.count() == 3 * 28 + 1
+    found = {(r.list_key[0], r.month.month): r for r in score_shift.monthly_shift(summaries).collect()}
+    assert found["b", 3][2:] == (1, 0.5, 0.5, 0.5, None) and found["a", 3]["shift"] is None
+    probs = {m: np.sort([r[4] for r in rows if r[5][6] == str(m) and r[0][0] == "a"]) for m in (3, 4, 6)}
+    for month, own in probs.items():
+        assert found["a", month].scored == 6000
+        for share, name in ((0.1, "q10"), (0.5, "q50"), (0.9, "q90")):
+            value = found["a", month][name]
+            assert (own < value).mean() <= share + 0.01 and (own <= value).mean() >= share - 0.01
+    for before, month in ((3, 4), (4, 6)):
+        at = np.concatenate([probs[before], probs[month]])
+        shares = [np.searchsorted(probs[m], at, "right") / 6000 for m in (before, month)]
+        assert found["a", month]["shift"] == pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=0.02)
+
+
+def test_labels_turned_on_purpose_are_found(spark):
+    draw = random.Random(6)
+    spam, good = "win cash prize now free offer click".split(), "lunch meeting report tomorrow thanks see draft".split()
+    rows = []
+    for i in range(400):
+        label, turned = i % 2, i % 20 < 2
+        text = " ".join(draw.choice(spam if label else good) for _ in range(12))
+        rows.append((i, text, label ^ turned, turned))
+    rows += [(900, rows[0][1].replace(" ", "  "), 0, False)]
+    records = spark.createDataFrame(rows, "msg_id bigint, text string, label int, turned boolean")
+    found = suspects.suspect_labels(records, new_work_dir(spark, "test-suspects")).collect()
+    by_id = {r.msg_id: r for r in found}
+    assert len(found) == 401 and by_id[0].prob == by_id[900].prob and by_id[0].fold == by_id[900].fold
+    caught = [r.turned for r in found if r.suspect]
+    assert sum(caught) >= 32 and sum(r.suspect for r in found if not r.turned) <= 20
+    one = suspects.suspect_labels(records.where("label = 1"), new_work_dir(spark, "test-suspects")).collect()
+    assert {(r.prob, r.suspect) for r in one} == {(None, False)}

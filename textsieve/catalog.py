@@ -32,7 +32,8 @@ from textsieve.operators.records import (
     with_reason,
 )
 from textsieve.operators.split import assign_side, with_fallback
-from textsieve.plans import ageing, calibration, explanations, ingest, intervals, lineage, list_reports, prediction_reports, scoring, status_reports, training, tuning
+from textsieve.plans import ageing, calibration, explanations, ingest, intervals, lineage, list_reports, prediction_reports, score_shift, scoring, status_reports, suspects
+from textsieve.plans import training, tuning
 from textsieve.session import new_work_dir
 from textsieve.sources import uploads as up
 from textsieve.sources.datasets import read_dataset
@@ -754,3 +755,20 @@ def calibrated_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored spam probability, corrected to how often such messages of its tenant are spam."""
     preds, rows = _evaluated(spark, tables_dir)
     return calibration.calibrated_probabilities(preds, rows)
+
+
+def monthly_score_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, how each list's spam probabilities are spread and how far they moved, from stored daily summaries."""
+    path = new_work_dir(spark, "score-summaries")
+    preds = prediction_reports.prediction_elements(_lists(spark, tables_dir, "prediction_list"))
+    score_shift.daily_summaries(preds).write.parquet(path)
+    return score_shift.monthly_shift(spark.read.parquet(path))
+
+
+def suspect_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages of the export whose label is probably wrong, for a person to check."""
+    rows = table(spark, tables_dir, "corpus_rows")
+    label = truncated_label(F.col("label"), rows.schema["label"].dataType)
+    used = rows.select("msg_id", F.col("body").alias("text"), label.alias("label")).where(F.col("text").isNotNull() & F.col("label").isin(0, 1))
+    found = suspects.suspect_labels(used, new_work_dir(spark, "suspect-labels"))
+    return found.select("msg_id", F.col("text").alias("body"), "label", "fold", "prob", "suspect")
