@@ -39,6 +39,22 @@ def test_hourly_counts_equal_batch_counts(spark, scratch):
     assert got == {(0, 7), (1, 4)}
 
 
+def test_late_events_join_sessions_after_a_restart(spark, scratch):
+    day = 86_400_000
+
+    def arrive(part, *events):
+        rows = [(stream, f"{ms}-0", stage, ok, msg) for stream, ms, stage, ok, msg in events]
+        spark.createDataFrame(rows, jobs.STATUS_SCHEMA).write.parquet(f"{scratch}/src/{part}")
+        stream = spark.readStream.schema(jobs.STATUS_SCHEMA).parquet(f"{scratch}/src/*")
+        found = jobs.run_sessions(stream, f"{scratch}/out").collect()
+        return sorted((r.tenant, r.events, r.failures, r.loaded, r.trained, r.scored) for r in found)
+
+    push = '{"key": "t:train", "rows": 5}'
+    first = arrive("a", ("ops:status", 0, "push", "1", push), ("t:status", day, "train", "1", "{}"), ("ops:status", 9, "push", "1", '{"key": "t:x", "rows": 1}'))
+    assert first == [("t", 1, 0, 0, 1, 0), ("t", 1, 0, 5, 0, 0)]
+    assert arrive("b", ("t:status", day // 2, "predict", "0", '{"rows": 3}'), ("t:status", 2 * day - 1, "predict", "1", '{"rows": 4}')) == [("t", 4, 1, 5, 1, 4)]
+
+
 def test_tables_stream_alike_as_a_file_and_as_a_folder(spark, data_dir, scratch):
     file = f"{data_dir}/sf0.001/train_list.parquet"
     spark.read.parquet(file).repartition(3).write.parquet(f"{scratch}/train_list.parquet")

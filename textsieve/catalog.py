@@ -663,6 +663,12 @@ def status_event_stream_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return jobs.status_event_counts(spark, src, wd)
 
 
+def run_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tenant's run-log events, read as a stream and grouped into sessions of activity."""
+    log = jobs.table_stream(spark, f"{tables_dir}/status_stream.parquet", jobs.STATUS_SCHEMA)
+    return jobs.run_sessions(log, new_work_dir(spark, "run-sessions"))
+
+
 def predict_stream(spark: SparkSession, tables_dir: str, weights: DataFrame | None = None) -> DataFrame:
     """Inference elements read as a stream and scored with each tenant's model."""
     wd = new_work_dir(spark, "predict-stream")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textsieve.operators.records import decode_payloads, with_reason
-from textsieve.plans import ingest, scoring, training
+from textsieve.plans import ingest, scoring, status_reports, training
 from textsieve.sources.lists import ListStore, StatusLog
 
 LIST_SCHEMA = "list_key string, pos bigint, payload string"
@@ -81,15 +81,29 @@ def status_event_counts(spark: SparkSession, log: DataFrame, out_dir: str) -> Da
         .select(F.col("w.start").alias("window_start"), "stream_key", "stage", "ok", "events")
     )
 
+    return _newest(counts, ["window_start", "stream_key", "stage", "ok"], out_dir)
+
+
+def _newest(totals: DataFrame, keys: list[str], out_dir: str) -> DataFrame:
+    """Run a streaming aggregation without a watermark and return the newest row of each of its groups."""
+    spark, values = totals.sparkSession, [c for c in totals.columns if c not in keys]
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint"))
-    upd = spark.read.parquet(f"{out_dir}/updates")
-    latest = upd.groupBy("window_start", "stream_key", "stage", "ok").agg(
-        F.max(F.struct("batch", "events")).alias("x")
-    )
-    return latest.select("window_start", "stream_key", "stage", "ok", F.col("x.events").alias("events"))
+    _run(totals.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint"))
+    latest = spark.read.parquet(f"{out_dir}/updates").groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("x"))
+    return latest.select(*keys, *[F.col("x")[v].alias(v) for v in values])
+
+
+def run_sessions(log: DataFrame, out_dir: str) -> DataFrame:
+    """Each tenant's sessions of run-log activity, kept up to date as events arrive in any order.
+
+    The stream's checkpointed state holds one summary per tenant and hour, which a late event
+    still changes. Events of one hour always share a session, so sessions follow
+    from the summaries, and one late event may join two of them.
+    """
+    return status_reports.sessions(_newest(status_reports.hourly_activity(log), ["tenant", "hour"], out_dir))
 
 
 def predict_stream(
