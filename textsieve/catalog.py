@@ -32,8 +32,8 @@ from textsieve.operators.records import (
     with_reason,
 )
 from textsieve.operators.split import assign_side, with_fallback
-from textsieve.plans import ageing, calibration, explanations, ingest, intervals, lineage, list_reports, prediction_reports, score_shift, scoring, status_reports, suspects
-from textsieve.plans import training, tuning
+from textsieve.plans import ageing, calibration, explanations, ingest, intervals, lineage, list_reports, mending, prediction_reports, score_shift, scoring
+from textsieve.plans import status_reports, suspects, thresholds, training, tuning
 from textsieve.session import new_work_dir
 from textsieve.sources import uploads as up
 from textsieve.sources.datasets import read_dataset
@@ -778,3 +778,26 @@ def suspect_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     used = rows.select("msg_id", F.col("body").alias("text"), label.alias("label")).where(F.col("text").isNotNull() & F.col("label").isin(0, 1))
     found = suspects.suspect_labels(used, new_work_dir(spark, "suspect-labels"))
     return found.select("msg_id", F.col("text").alias("body"), "label", "fold", "prob", "suspect")
+
+
+def flag_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tenant's spam probability above which messages are flagged, so that at most 1 % of good ones are lost."""
+    return thresholds.flag_thresholds(_evaluated(spark, tables_dir)[1])
+
+
+def mend_train_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every training list rebuilt with one record per id, the last one pushed."""
+    wd, lists = new_work_dir(spark, "mend-lists"), _lists(spark, tables_dir, "train_list")
+    return mending.mend_lists(lists, ListStore(spark, f"{wd}/lists", base=lists), wd, wd)
+
+
+def score_with_shared_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tenant's records scored by one model that learns from all training lists; nothing with too few labels."""
+    wd = new_work_dir(spark, "shared-model")
+    log = StatusLog(spark, f"{wd}/status", base=table(spark, tables_dir, "status_stream"))
+    res = training.train_from_list(spark, _lists(spark, tables_dir, "train_list"), None, f"{wd}/model", log, f"{wd}:train", "shared:status")
+    if not res.ok:
+        return spark.createDataFrame([], "list_key string, " + scoring.PREDICTION_COLUMNS)
+    return scoring.predict_with_shared_model(
+        _lists(spark, tables_dir, "infer_list"), res.model_dir, ListStore(spark, f"{wd}/lists"), log, wd, datetime.now(timezone.utc), wd
+    )

@@ -200,7 +200,7 @@ s AS (""" + PREDICTION_ELEMENTS_SQL + """
 SELECT r.list_key, r.pos, r.id FROM r ANTI JOIN s ON r.tenant = s.tenant AND r.id = s.id
 """
 
-_EVALUATION_ROWS_SQL = """
+EVALUATION_ROWS_SQL = """
 WITH lab AS (""" + TRAIN_RECORD_CHECKS_SQL + """
   SELECT regexp_extract(list_key, '^(.*):[^:]*$', 1) AS tenant, id, label FROM records
   WHERE reason IS NULL AND list_key LIKE '%:train'),
@@ -228,10 +228,10 @@ auc AS (SELECT tenant, sum(pos) AS p, sum(neg) AS q,
 stale AS (SELECT tenant, sum(copies - 1) AS stale_predictions FROM lp GROUP BY tenant)
 """
 
-ACCURACY_SQL = _EVALUATION_ROWS_SQL + "SELECT tenant, n, accuracy FROM metrics"
-WEIGHTED_F1_SQL = _EVALUATION_ROWS_SQL + "SELECT tenant, n, f1 FROM metrics"
-ROC_AUC_SQL = _EVALUATION_ROWS_SQL + "SELECT tenant, p, q, auc FROM auc"
-STORED_PREDICTION_QUALITY_SQL = _EVALUATION_ROWS_SQL + """
+ACCURACY_SQL = EVALUATION_ROWS_SQL + "SELECT tenant, n, accuracy FROM metrics"
+WEIGHTED_F1_SQL = EVALUATION_ROWS_SQL + "SELECT tenant, n, f1 FROM metrics"
+ROC_AUC_SQL = EVALUATION_ROWS_SQL + "SELECT tenant, p, q, auc FROM auc"
+STORED_PREDICTION_QUALITY_SQL = EVALUATION_ROWS_SQL + """
 SELECT m.tenant, m.n, round(m.accuracy, 4) AS accuracy, round(a.auc, 4) AS auc, round(m.f1, 4) AS f1,
        coalesce(s.stale_predictions, 0) AS stale_predictions
 FROM metrics m JOIN auc a ON m.tenant = a.tenant LEFT JOIN stale s ON m.tenant = s.tenant

@@ -62,8 +62,8 @@ def read_failure_events(decoded: DataFrame, stream_key: str = OPS_STREAM) -> Dat
     )
 
 
-def log_read_failures(log: StatusLog, decoded: DataFrame, write_id: str) -> None:
-    events = read_failure_events(decoded)
+def log_read_failures(log: StatusLog, decoded: DataFrame, write_id: str, stream_key: str = OPS_STREAM) -> None:
+    events = read_failure_events(decoded, stream_key)
     log.append(events, write_id, order=["list_key", "pos"], blocks=[F.col("list_key"), int_blocks("pos")])
 
 
@@ -147,7 +147,7 @@ def _r4(x):
 def train_from_list(
     spark: SparkSession,
     lists: DataFrame,
-    in_key: str,
+    in_key: str | None,
     model_dir: str,
     log: StatusLog,
     run_id: str,
@@ -157,23 +157,26 @@ def train_from_list(
 ) -> TrainResult:
     """Train the list preset from one record list, logging read failures and the train event.
 
+    Without ``in_key`` the model learns from all of ``lists``, and all events go to ``status_key``.
     ``quarantine_dir`` gets a table (run_at, list_key, pos, reason, payload) of the elements that can't be used.
     """
     started = F.timestamp_millis(F.lit(int(time.time() * 1000)))
+    read_key = OPS_STREAM if in_key else status_key
     status_key = status_key or in_key.rsplit(":", 1)[0] + ":status"
-    decoded = with_reason(decode_payloads(lists.where(F.col("list_key") == in_key)), labelled=True)
+    used = lists.where(F.col("list_key") == in_key) if in_key else lists
+    decoded = with_reason(decode_payloads(used), labelled=True)
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        log_read_failures(log, decoded, f"{run_id}:read")
+        log_read_failures(log, decoded, f"{run_id}:read", read_key)
         if quarantine_dir:
             bad = decoded.where(F.col("reason").isNotNull())
             bad.select(started.alias("run_at"), "list_key", "pos", "reason", "payload").write.mode("overwrite").parquet(quarantine_dir)
-        records = decoded.where(F.col("reason").isNull()).select("pos", "id", "text", F.col("label").cast("int"))
+        records = decoded.where(F.col("reason").isNull()).select("list_key", "pos", "id", "text", F.col("label").cast("int"))
         n = records.count()
         if n < TRAIN_MIN_ROWS:
             log_event(spark, log, status_key, "train", 0, {"error": "not_enough_rows", "rows": n}, f"{run_id}:train")
             return TrainResult(ok=False, rows_total=n)
-        res = fit_and_evaluate(records, preset, model_dir, ["id", "text", "label"], order=["pos"])
+        res = fit_and_evaluate(records, preset, model_dir, ["id", "text", "label"], order=["list_key", "pos"])
         msg = {
             "rows_total": res.rows_total,
             "rows_train": res.rows_train,

@@ -157,19 +157,19 @@ class ListStore:
         self._write(ranked.select("list_key", (first + F.col("_i")).alias("pos"), "payload"), write_id, last + 1)
         return True
 
-    def replace(self, keys: list[str], new: DataFrame, write_id: str, order: str = "pos") -> bool:
-        """Replace the lists named in ``keys`` with the rows of ``new`` for them, in ``order``.
+    def replace(self, keys: list[str] | DataFrame, new: DataFrame, write_id: str, order: str = "pos") -> bool:
+        """Replace the lists named in ``keys``, a list or a table's list_key, with the rows of ``new`` for them, in ``order``.
 
         Lists not named are untouched; a named list with no new rows becomes empty.
         """
         with self._lock:
             return self._replace(keys, new, write_id, order)
 
-    def _replace(self, keys: list[str], new: DataFrame, write_id: str, order: str) -> bool:
+    def _replace(self, keys: list[str] | DataFrame, new: DataFrame, write_id: str, order: str) -> bool:
         last = _last_number(self.spark, self.root, write_id)
         if last is None:
             return False
-        key_df = self.spark.createDataFrame([(k,) for k in keys], "list_key string")
+        key_df = keys if isinstance(keys, DataFrame) else self.spark.createDataFrame([(k,) for k in keys], "list_key string")
         ranked = dense_index(
             new.join(key_df, "list_key", "left_semi").select("list_key", order, "payload"), ["list_key"], order, "_i"
         )
