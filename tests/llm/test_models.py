@@ -17,7 +17,7 @@ def test_documents_without_labels_are_judged_alike(spark, data_dir):
     tables = f"{data_dir}/sf0.1"
     docs, labels = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "labels"))
     seen = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
-    draw = importance.fit_draw(docs, importance.good_documents(labels.where(seen)))
+    draw, _ = importance.draw_documents(docs, importance.good_documents(labels.where(seen)))
     rest = docs.join(labels.where(~seen), "doc_id")
     kept = dict(rest.groupBy("quality").agg(F.avg(draw.kept(rest).cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.02
@@ -25,13 +25,22 @@ def test_documents_without_labels_are_judged_alike(spark, data_dir):
 
 def test_draw_of_k_rows(spark, odd_documents, no_documents):
     good = spark.createDataFrame([(7,)], "doc_id bigint")
-    draw = importance.fit_draw(odd_documents, good, k=4)
-    keys = sorted((r.key for r in odd_documents.select(draw.key(odd_documents).alias("key")).collect()), reverse=True)
-    assert draw.least == keys[3]
+    draw, rows = importance.draw_documents(odd_documents, good, k=4)
+    assert draw.least == sorted((r.key for r in rows.collect()), reverse=True)[3]
+    assert odd_documents.where(draw.kept(odd_documents)).count() == rows.where("kept").count() >= 4
     assert odd_documents.where(draw.kept(odd_documents)).columns == odd_documents.columns
     none = spark.createDataFrame([], "doc_id bigint")
-    assert odd_documents.where(importance.fit_draw(odd_documents, none).kept(odd_documents)).count() == 10
-    assert no_documents.where(importance.fit_draw(no_documents, good).kept(no_documents)).count() == 0
+    assert odd_documents.where(importance.draw_documents(odd_documents, none)[0].kept(odd_documents)).count() == 10
+    assert no_documents.where(importance.draw_documents(no_documents, good)[0].kept(no_documents)).count() == 0
+
+
+def test_exactly_k_documents_are_drawn_by_chance(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    good = importance.good_documents(spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet"))
+    first, second = ({r.doc_id: r for r in importance.draw_documents(docs, good, 300, seed)[1].collect()} for seed in (1, 2))
+    drawn = [{i for i, r in rows.items() if r.kept} for rows in (first, second)]
+    assert len(drawn[0]) == len(drawn[1]) == 300 and len(drawn[0] & drawn[1]) < 250
+    assert drawn[0] == set(sorted(first, key=lambda i: -first[i].key)[:300])
 
 
 def test_kth_largest(spark):
@@ -44,7 +53,7 @@ def test_kth_largest(spark):
 
 def test_noise_draws_in_proportion_to_weight(spark):
     rows = spark.range(20_000).select("id", F.lit("t").alias("text"), F.when(F.col("id") % 2 == 0, F.log(F.lit(3.0))).otherwise(0.0).alias("w"))
-    keys = rows.select("id", importance.gumbel_key(F.col("id"), F.col("text"), F.col("w"), 3).alias("key"))
+    keys = rows.select("id", (F.col("w") + importance.gumbel_noise(F.col("id"), F.col("text"), 3)).alias("key"))
     first = keys.orderBy(F.desc("key")).limit(400).agg(F.avg((F.col("id") % 2 == 0).cast("int"))).first()[0]
     assert 0.68 < first < 0.82
 
@@ -100,3 +109,10 @@ def test_samples_take_any_text_with_a_letter(spark):
     rows = [(1, "Un sou", "fr"), (2, "12: 30", "fr"), (3, "да", "ru"), (4, None, "ru"), (5, "no one", None)]
     found = language.language_samples(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
     assert found == {"fr": "Un sou", "ru": "да"}
+
+
+def test_samples_come_from_anywhere_in_a_text(spark):
+    rows = [(i, f"{'x' * 50}{i:03}{'y' * 50}", "en") for i in range(60)]
+    found = language.language_samples(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), characters=10)["en"].split("\n")
+    assert len(found) == 60 and all(len(p) == 10 for p in found)
+    assert "x" * 10 in found and "y" * 10 in found

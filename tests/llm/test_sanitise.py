@@ -98,3 +98,13 @@ def test_odd_rows(spark, odd_documents, no_documents):
     clean = sanitise.sanitised(odd_documents, new_work_dir(spark, "test-clean"))
     assert sorted(clean.collect(), key=str) == sorted(odd_documents.collect(), key=str)
     assert sanitise.sanitised(no_documents, new_work_dir(spark, "test-clean")).count() == 0
+
+
+def test_very_long_runs_are_read_once():
+    # Made-up values after a million digits, which took hours when read from each digit.
+    text = "7" * 1_000_000 + " 10.0.0.1 " + "x" * 1_000_000 + " ann@mail.test"
+    spans = sanitise.personal_spans(text)
+    assert [(kind, text[a:b]) for kind, a, b in spans] == [("email", "ann@mail.test"), ("ip", "10.0.0.1")]
+    # The nearest words count, however long they are.
+    beside = [(r["entity"], r["term"][:1], len(r["term"])) for r in sanitise._words_beside(text, spans)]
+    assert beside == [(v, c, 1_000_000) for v in ("ann@mail.test", "10.0.0.1") for c in "7x"]

@@ -145,3 +145,16 @@ def test_long_unbroken_strings_take_no_room(tokenizer):
     text = " ".join(f"{i}" + "x" * 5000 for i in range(40)) + " short, short***"
     assert ids_of(encode(text)) == tokenizer(text)
     assert set(encode.words) == {"short,", "short***"}
+
+
+def test_very_long_words_are_encoded_as_the_library_does():
+    encoder = bytepair.ByteEncoder(bytepair.default_ranks())
+    library = tiktoken.Encoding("ranks", pat_str=bytepair.PATTERN, mergeable_ranks=encoder.merges.ranks, special_tokens={})
+    draw = np.random.default_rng(4)
+    for n in (900, 1100, 20_000):
+        for letters in ("ab", "etaoinshrdlu", "aé日x"):
+            word = "".join(draw.choice(list(letters), n))
+            assert np.frombuffer(encoder([word])[0], "<u4").tolist() == library.encode_ordinary(word)
+    for text in ("7" * 1_000_000, "etaoin" * 170_000):
+        assert encoder.merges.decode(encoder([text])[0]) == text.encode()
+    assert not encoder.parts and not encoder.words

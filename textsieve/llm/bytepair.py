@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,10 @@ from pyspark.sql import functions as F
 
 #: How the rank files split a text.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a worker keeps, about 200 bytes each.
-REMEMBERED = 300_000
+#: Words whose ids a worker keeps, about 200 bytes each, and their letters at most.
+REMEMBERED, LETTERS = 300_000, 64
+#: Bytes from which a word is merged alone, as side by side each merge would move all that follows it.
+LONG = 1000
 #: Cells (words x bytes) that are merged side by side at once.
 CELLS = 1 << 17
 
@@ -48,6 +52,7 @@ class RankedMerges:
             for i in range(1, len(t))
             if t[:i] in ranks and t[i:] in ranks
         }
+        self.merges = merges
         self.none = len(ranks) + max(ranks.values())
         keys = np.array(sorted(merges), np.int64)
         # A hash table with linear probing, so that a lookup touches a slot or two.
@@ -77,8 +82,8 @@ class RankedMerges:
 
     def encode(self, words: list[bytes]) -> list[bytes]:
         """Ids of each non-empty word as little-endian unsigned 32-bit integers."""
-        out: list[bytes] = [b""] * len(words)
-        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        out = [self._merge_long(w) if len(w) >= LONG else b"" for w in words]
+        order = sorted((i for i, w in enumerate(words) if len(w) < LONG), key=lambda i: len(words[i]))
         while order:
             longest = len(words[order[-1]])
             take = order[-max(1, CELLS // longest) :]
@@ -87,6 +92,31 @@ class RankedMerges:
                 out[i] = ids
         return out
 
+    def _merge_long(self, word: bytes) -> bytes:
+        """Ids of one word, whose possible merges wait in a heap while its tokens are linked to their neighbours."""
+        merges, n = self.merges, len(word)
+        ids = array("q", self.single[np.frombuffer(word, np.uint8)].tolist())
+        left, right = array("q", range(-1, n - 1)), array("q", range(1, n + 1))
+        pairs = (merges.get(ids[i] << 32 | ids[i + 1]) for i in range(n - 1))
+        # Rank and place in one number, which orders them.
+        waiting = [rank << 40 | i for i, rank in enumerate(pairs) if rank is not None]
+        heapify(waiting)
+        while waiting:
+            rank, at = divmod(heappop(waiting), 1 << 40)
+            after = right[at]
+            # Merges whose tokens have changed since are passed over; a token that went has id -1.
+            if ids[at] < 0 or after == n or merges.get(ids[at] << 32 | ids[after]) != rank:
+                continue
+            ids[at], ids[after], right[at] = rank, -1, right[after]
+            if right[at] < n:
+                left[right[at]] = at
+            for first, second in ((left[at], at), (at, right[at])):
+                if first >= 0 and second < n:
+                    found = merges.get(ids[first] << 32 | ids[second])
+                    if found is not None:
+                        heappush(waiting, found << 40 | first)
+        return np.array([i for i in ids if i >= 0], "<u4").tobytes()
+
     def _merge(self, words: list[bytes], width: int) -> list[bytes]:
         ids = np.full((len(words), width + 1), -1)
         lengths = np.array([len(w) for w in words])
@@ -150,6 +180,9 @@ class ByteEncoder:
         rest = [w for w in new if w not in self.words]
         self.words.update(zip(rest, self.merges.encode([w.encode() for w in rest]), strict=True))
         self.parts.update((p, b"".join([self.words[w] for w in words])) for p, words in zip(parts, split, strict=True))
+        for word in new:
+            if len(word) > LETTERS:
+                del self.words[word]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         cut = []
@@ -162,7 +195,12 @@ class ByteEncoder:
         if len(self.parts) + len(new) > REMEMBERED:
             new = list(met)
         self._learn(new)
-        return [b"".join(map(self.parts.__getitem__, parts)) for parts in cut]
+        ids = [b"".join(map(self.parts.__getitem__, parts)) for parts in cut]
+        # Long parts are encoded anew each time, which bounds the memory in bytes too.
+        for part in new:
+            if len(part) > LETTERS:
+                del self.parts[part]
+        return ids
 
 
 @lru_cache(maxsize=2)

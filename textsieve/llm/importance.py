@@ -21,12 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textsieve.session import new_work_dir
+
 #: Hash buckets that n-grams share.
 BUCKETS = 1 << 15
 #: Labelled good documents that the target model is counted from, at most.
 TARGET_DOCUMENTS = 20_000
-#: N-grams of the document length that weights are taken for.
-LENGTH = 500
+#: N-grams of the document length that weights are taken for. Short enough for chance to choose between documents that
+#: fit the target about as well, long enough to tell junk.
+LENGTH = 30
 #: Parts of texts whose hashes a task keeps, and their letters at most.
 REMEMBERED, LETTERS = 400_000, 32
 
@@ -107,10 +110,10 @@ def log_weight(text: Column, ratios: np.ndarray) -> Column:
     return weigh(text.cast("string"))
 
 
-def gumbel_key(doc_id: Column, text: Column, weight: Column, seed: int) -> Column:
-    """Log weight plus Gumbel noise drawn from the seed and the row's id and text."""
+def gumbel_noise(doc_id: Column, text: Column, seed: int) -> Column:
+    """Gumbel noise drawn from the seed and the row's id and text."""
     drawn = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, text), 12) + 0.5) / F.lit(float(1 << 52))
-    return weight - F.log(-F.log(drawn))
+    return -F.log(-F.log(drawn))
 
 
 def kth_largest(keys: DataFrame, k: int) -> float:
@@ -155,35 +158,38 @@ class Draw:
         """Log importance weight of each row."""
         return log_weight(docs["text"], self.ratios)
 
-    def key(self, docs: DataFrame) -> Column:
-        """Log weight with the row's noise."""
-        return gumbel_key(docs["doc_id"], docs["text"], self.log_weight(docs), self.seed)
+    def noise(self, docs: DataFrame) -> Column:
+        """What chance adds to each row's log weight."""
+        return gumbel_noise(docs["doc_id"], docs["text"], self.seed)
 
     def kept(self, docs: DataFrame) -> Column:
         """Whether the row is drawn."""
-        return self.key(docs) >= F.lit(self.least)
+        return self.log_weight(docs) + self.noise(docs) >= F.lit(self.least)
 
 
-def fit_draw(docs: DataFrame, good: DataFrame, k: int | None = None, seed: int = 1) -> Draw:
-    """Fit the draw of the k rows of ``docs`` with the largest keys, with those that tie with the last.
+def draw_documents(docs: DataFrame, good: DataFrame, k: int | None = None, seed: int = 1) -> tuple[Draw, DataFrame]:
+    """Draw the k rows of ``docs`` with the largest keys, log weight plus noise: the draw, and every row's doc_id, log_weight, key and kept.
 
-    Without ``k``, the draw is as large as it takes to keep clean text: it goes as
-    far below the lowest hundredth of the good documents (doc_id) as that lies below
-    their median. A null text and one without words have weight 0; rows that repeat
-    id and text share their fate; without any good document all weights are 0 and,
-    without ``k``, all rows stay.
+    Rows that tie with the last one are drawn too. Without ``k``, as many rows are drawn as read like
+    the good documents (doc_id): those whose weight lies no further below the lowest
+    hundredth of the good ones than that lies below their median. A null text and one without
+    words have weight 0; rows that repeat id and text share their fate; without any good
+    document all weights are 0 and, without ``k``, all rows stay.
     """
     draw = Draw(log_ratios(docs, good), seed)
-    if k is not None:
-        return replace(draw, least=kth_largest(docs.select(draw.key(docs).alias("key")), k))
-    marks = F.broadcast(good.select(F.col("doc_id").alias("good_id")).distinct())
-    known = docs.join(marks, docs["doc_id"] == marks["good_id"], "left_semi")
-    low, middle = known.select(draw.key(docs).alias("key")).agg(F.percentile("key", F.lit(0.01)), F.percentile("key", F.lit(0.5))).first()
-    return draw if low is None else replace(draw, least=2 * low - middle)
+    path = new_work_dir(docs.sparkSession, "importance")
+    docs.select(F.col("doc_id").cast("bigint"), draw.log_weight(docs).alias("log_weight"), draw.noise(docs).alias("noise")).write.parquet(path)
+    rows = docs.sparkSession.read.schema("doc_id bigint, log_weight double, noise double").parquet(path)
+    rows = rows.select("doc_id", "log_weight", (F.col("log_weight") + F.col("noise")).alias("key"))
+    if k is None:
+        marks = F.broadcast(good.select(F.col("doc_id").cast("bigint")).distinct())
+        low, middle = rows.join(marks, "doc_id", "left_semi").agg(*(F.percentile("log_weight", F.lit(p)) for p in (0.01, 0.5))).first()
+        k = rows.count() if low is None else rows.where(F.col("log_weight") >= 2 * low - middle).count()
+    draw = replace(draw, least=kth_largest(rows.select("key"), k))
+    return draw, rows.withColumn("kept", F.col("key") >= F.lit(draw.least))
 
 
 def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's importance weight and whether it is drawn, with good documents as labelled."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    draw = fit_draw(docs, good_documents(spark.read.parquet(f"{tables_dir}/labels.parquet")))
-    return docs.select("doc_id", draw.log_weight(docs).alias("log_weight"), draw.key(docs).alias("key"), draw.kept(docs).alias("kept"))
+    return draw_documents(docs, good_documents(spark.read.parquet(f"{tables_dir}/labels.parquet")))[1]

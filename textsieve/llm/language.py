@@ -174,11 +174,16 @@ def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
 
 
 def language_samples(labelled: DataFrame, texts: int = SAMPLE_TEXTS, characters: int = SAMPLE_CHARACTERS) -> dict[str, str]:
-    """Sample text per language from rows (doc_id, text, lang): at most ``texts`` passages of ``characters`` each."""
+    """Sample text per language from rows (doc_id, text, lang): at most ``texts`` passages of ``characters`` each.
+
+    A passage lies anywhere in its text, at a place chosen by hash; one without a letter gives way to the text's first letters.
+    """
+    passage = F.substring("text", F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.length("text") - (characters - 1))).cast("int") + 1, F.lit(characters))
+    lettered = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{characters - 1}}}", 0)
     chosen = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "doc_id")
     rows = (
         labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("lang", "doc_id", F.substring("text", 1, characters).alias("text"))
+        .select("lang", "doc_id", F.when(passage.rlike(r"\p{L}"), passage).otherwise(lettered).alias("text"))
         .withColumn("place", F.row_number().over(chosen))
         .where(F.col("place") <= texts)
         .collect()

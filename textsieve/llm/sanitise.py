@@ -14,6 +14,8 @@ from __future__ import annotations
 import math
 import re
 import string
+from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -38,7 +40,8 @@ SPELLED = ""
 
 _LOCAL = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+){3,}")
+# Runs of digits are taken whole and from their start, so that long ones are read once.
+_DOTTED = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3,}")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -92,13 +95,22 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _words_beside(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Words close to each span that aren't personal data themselves."""
+    """The nearest words on either side of each span, but those that are personal data themselves."""
+    if not spans:
+        return []
+    starts, ends = array("q"), array("q")
+    for m in _WORD.finditer(text):
+        starts.append(m.start())
+        ends.append(m.end())
+    taken = bytearray(len(starts))
+    for _, start, end in spans:
+        first, last = bisect_right(ends, start), bisect_left(starts, end)
+        taken[first:last] = b"\1" * (last - first)
     rows = []
     for _, start, end in spans:
-        low, high = max(0, start - 120), min(len(text), end + 120)
-        before = [m.span() for m in _WORD.finditer(text, low, start) if m.start() > low or low == 0][-BESIDE:]
-        after = [m.span() for m in _WORD.finditer(text, end, high) if m.end() < high or high == len(text)][:BESIDE]
-        words = [(a, b) for a, b in before + after if not any(a < y and x < b for _, x, y in spans)]
+        first, last = bisect_right(ends, start), bisect_left(starts, end)
+        beside = [*range(max(0, first - BESIDE), first), *range(last, min(len(starts), last + BESIDE))]
+        words = [(starts[i], ends[i]) for i in beside if not taken[i]]
         around = " ".join(text[a:b].lower() for a, b in words)
         rows += [{"entity": text[start:end].lower(), "term": text[a:b].lower(), "around": around} for a, b in words]
     return rows
