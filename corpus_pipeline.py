@@ -18,7 +18,7 @@ from textsieve.session import new_work_dir
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that read like those labelled good; junk goes. Null and blank texts, which hold no junk, stay."""
     good = importance.good_documents(spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return docs.where(importance.fit_draw(docs, good).kept(docs))
+    return docs.where(importance.draw_documents(docs, good)[0].kept(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
