@@ -113,6 +113,6 @@ def test_samples_take_any_text_with_a_letter(spark):
 
 def test_samples_come_from_anywhere_in_a_text(spark):
     rows = [(i, f"{'x' * 50}{i:03}{'y' * 50}", "en") for i in range(60)]
-    found = language.language_samples(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), characters=10)["en"].split("\n")
+    found = language.language_samples(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), 60, 10)["en"].split("\n")
     assert len(found) == 60 and all(len(p) == 10 for p in found)
     assert "x" * 10 in found and "y" * 10 in found

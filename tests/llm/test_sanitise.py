@@ -107,4 +107,5 @@ def test_very_long_runs_are_read_once():
     assert [(kind, text[a:b]) for kind, a, b in spans] == [("email", "ann@mail.test"), ("ip", "10.0.0.1")]
     # The nearest words count, however long they are.
     beside = [(r["entity"], r["term"][:1], len(r["term"])) for r in sanitise._words_beside(text, spans)]
-    assert beside == [(v, c, 1_000_000) for v in ("ann@mail.test", "10.0.0.1") for c in "7x"]
+    # Two of the three words before the address are parts of the IP, and so personal data themselves.
+    assert beside == [("ann@mail.test", "x", 1_000_000), ("10.0.0.1", "7", 1_000_000), ("10.0.0.1", "x", 1_000_000)]
