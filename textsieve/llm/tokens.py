@@ -62,14 +62,18 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.letters = Remembered(lambda word: self._piece(word) if word.isascii() else self._split(word))
+        # How the model's vocabulary spells the letters beyond ASCII whose case and form don't depend on their neighbours.
+        self.spelled = {i: self._spelling(chr(i)) for i in range(0x80, 0x100) if chr(i).isalpha()}
+        self.letters = Remembered(lambda word: self._piece(word if word.isascii() else word.translate(self.spelled)))
         self.words = Remembered(self._word)
         whole = self._whole
         # Words can be encoded apart only where the tokenizer drops the white space between them.
         self.apart = whole("a b") == whole("a") + whole("b") == whole(" a \n b ")
         # Most words are letters and perhaps marks. Where case doesn't count and marks stand together, they need no splitting.
         marks = [*string.punctuation, *map("".join, product(string.punctuation, repeat=2)), string.punctuation]
-        self.plain = all(whole("Word" + run) == self._piece("word") + self._piece(run) for run in marks)
+        self.plain = all(whole("Word" + run) == self._piece("word") + self._piece(run) for run in marks) and all(
+            whole("Wo" + chr(i) + "rd") == self.letters["wo" + chr(i).lower() + "rd"] for i in self.spelled
+        )
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -77,10 +81,16 @@ class TextEncoder:
     def _piece(self, piece: str) -> bytes:
         return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
 
-    def _split(self, word: str) -> bytes:
+    def _pieces(self, word: str) -> list[str]:
         t = self.tokenizer
         clean = t.normalizer.normalize_str(word) if t.normalizer else word
-        return b"".join([self._piece(p) for p, _ in t.pre_tokenizer.pre_tokenize_str(clean)])
+        return [piece for piece, _ in t.pre_tokenizer.pre_tokenize_str(clean)]
+
+    def _spelling(self, letter: str) -> str:
+        return "".join(self._pieces(letter))
+
+    def _split(self, word: str) -> bytes:
+        return b"".join(map(self._piece, self._pieces(word)))
 
     def _word(self, word: str) -> bytes:
         # Beyond Latin-1, lower case can depend on a letter's place.
