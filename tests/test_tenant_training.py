@@ -47,3 +47,13 @@ def test_tenants_fitted_at_once_get_the_models_of_single_fits(spark, scratch):
         texts = spark.createDataFrame([("win noon 3",), ("lunch now",), ("unseen",)], "text string")
         found, wanted = ([r.margin for r in M.score(M.load(r.model_dir), texts).collect()] for r in (many, one))
         assert found == pytest.approx(wanted, rel=1e-4)
+
+
+def test_weights_of_tenants_fitted_at_once(spark, scratch):
+    lists = _tenants(spark, ["a", "b", "c"])
+    _train(spark, lists, scratch)
+    rows = spark.read.schema(M.WEIGHTS_SCHEMA).parquet(f"{scratch}/weights/*").where(F.col("tenant") != "c").collect()
+    assert len(rows) == 2
+    for row in rows:
+        _, w, intercept, _ = M.weight_row(row.tenant, M.load(row.model_dir), row.model_dir)
+        assert row.w == pytest.approx(w) and row.intercept == pytest.approx(intercept)
