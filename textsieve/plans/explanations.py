@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from textsieve.operators import model as M
 from textsieve.operators.features import collapse_whitespace, tokenize
-from textsieve.plans.scoring import dealt_weights, record_part
+from textsieve.plans.scoring import meet_weights
 
 
 def explain_predictions(records: DataFrame, weights: DataFrame, num_features: int = M.LIST_PRESET.num_features) -> DataFrame:
@@ -26,7 +26,7 @@ def explain_predictions(records: DataFrame, weights: DataFrame, num_features: in
     hashed = HashingTF(inputCol="alone", outputCol="tf", numFeatures=num_features).transform(counted)
     bucket = F.unwrap_udt("tf")["indices"][0].alias("bucket")
     whole = hashed.groupBy(*keys).agg(F.collect_list(F.struct("token", "times", bucket)).alias("words"))
-    met = whole.withColumn("_part", record_part()).join(dealt_weights(weights), ["tenant", "_part"])
+    met = meet_weights(whole, weights, records)
     parts = F.transform(
         "words", lambda w: F.struct(w["token"].alias("token"), w["times"].alias("times"), (w["times"] * F.element_at("w", w["bucket"] + 1)).alias("contribution"))
     )
