@@ -22,3 +22,10 @@ def test_only_large_tenants_are_cut_into_parts(spark, monkeypatch):
     met = scoring.meet_weights(records, _weights(spark, ["large", "small", "idle"]), records)
     parts = {r.tenant: (r.parts, r.n) for r in met.groupBy("tenant").agg(F.countDistinct("_part").alias("parts"), F.count("*").alias("n")).collect()}
     assert parts["small"] == (1, 5) and parts["large"][1] == 95 and 5 < parts["large"][0] <= 10
+
+
+def test_words_of_a_record_are_counted_where_they_are(spark):
+    found = explanations.explain_predictions(_records(spark, {"a": 5}), _weights(spark, ["a"]), 16)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # One shuffle of records, then one of each side of the join with the weights.
+    assert plan.count("Exchange hashpartitioning") <= 3

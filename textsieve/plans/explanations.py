@@ -21,7 +21,9 @@ def explain_predictions(records: DataFrame, weights: DataFrame, num_features: in
     counted before anything meets a weight array, and each record's meet it at once.
     """
     keys = ["tenant", "list_key", "pos", "id"]
-    words = tokenize(records.withColumn("text", collapse_whitespace(F.col("text")))).select(*keys, F.explode("tokens").alias("token"))
+    # Dealt by record first: its words then stay together while they are counted and gathered.
+    dealt = records.repartition(*keys).withColumn("text", collapse_whitespace(F.col("text")))
+    words = tokenize(dealt).select(*keys, F.explode("tokens").alias("token"))
     counted = words.groupBy(*keys, "token").agg(F.count("*").alias("times")).withColumn("alone", F.array("token"))
     hashed = HashingTF(inputCol="alone", outputCol="tf", numFeatures=num_features).transform(counted)
     bucket = F.unwrap_udt("tf")["indices"][0].alias("bucket")
