@@ -29,3 +29,13 @@ def test_words_of_a_record_are_counted_where_they_are(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     # One shuffle of records, then one of each side of the join with the weights.
     assert plan.count("Exchange hashpartitioning") <= 3
+
+
+def test_many_small_files_make_one_batch(spark, scratch):
+    spark.range(12).select(F.lit("a:infer").alias("list_key"), F.col("id").alias("pos"), F.lit("{}").alias("payload")).repartition(12).write.option(
+        "maxRecordsPerFile", 1
+    ).parquet(f"{scratch}/list")
+    seen = []
+    stream = jobs.table_stream(spark, f"{scratch}/list", jobs.LIST_SCHEMA)
+    jobs._run(stream.writeStream.foreachBatch(lambda batch, i: seen.append(batch.count())).option("checkpointLocation", f"{scratch}/checkpoint"))
+    assert seen == [12]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +20,14 @@ from textsieve.sources.lists import ListStore, StatusLog
 
 LIST_SCHEMA = "list_key string, pos bigint, payload string"
 STATUS_SCHEMA = "stream_key string, entry_id string, stage string, ok string, msg string"
+#: Size of the new files that a micro-batch takes. Every batch has fixed costs, so it goes by size, however many files there are.
+BATCH_SIZE = 1 << 30
 
 
 def table_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table, stored as one file or as a folder of part files, read as a stream of new files."""
     # Spark streams a plain path only if it is a folder, but any path that a pattern finds.
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 8).parquet(f"{path[:-1]}[{path[-1]}]")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_SIZE).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(stream_writer) -> None:
@@ -119,7 +122,8 @@ def predict_stream(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ts = scoring.started_at(spark, f"{out_dir}/batches/{batch_id}", f"{out_dir}:{batch_id}", datetime.now(timezone.utc))
-        decoded = with_reason(decode_payloads(batch), labelled=False)
+        # Decoded once for the read-failure log, the sizes of tenants and scoring.
+        decoded = with_reason(decode_payloads(batch), labelled=False).persist(StorageLevel.MEMORY_AND_DISK)
         training.log_read_failures(log, decoded, f"{out_dir}:{batch_id}:read")
         tenant = F.regexp_extract(F.col("list_key"), r"^(.*):[^:]*$", 1)
         records = decoded.where(F.col("reason").isNull()).select(tenant.alias("tenant"), "list_key", "pos", "id", "text")
@@ -127,6 +131,7 @@ def predict_stream(
         scored.select("tenant", "list_key", "pos", "id", "pred", "prob", F.lit(ts).alias("ts")).write.mode(
             "overwrite"
         ).parquet(f"{out_dir}/predictions/batch={batch_id}")
+        decoded.unpersist()
         result = spark.read.parquet(f"{out_dir}/predictions/batch={batch_id}")
         store.append(
             result.select(F.concat("tenant", F.lit(":predictions")).alias("list_key"), "pos", scoring.prediction_payload().alias("payload")),
