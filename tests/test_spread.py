@@ -39,3 +39,16 @@ def test_many_small_files_make_one_batch(spark, scratch):
     stream = jobs.table_stream(spark, f"{scratch}/list", jobs.LIST_SCHEMA)
     jobs._run(stream.writeStream.foreachBatch(lambda batch, i: seen.append(batch.count())).option("checkpointLocation", f"{scratch}/checkpoint"))
     assert seen == [12]
+
+
+def test_many_uploads_make_one_batch(spark, scratch):
+    from textsieve.sources.lists import ListStore, StatusLog
+    from textsieve.sources.uploads import write_upload_files
+
+    # Made-up uploads for the test.
+    rows = [(f"uploads/t/infer-2026-01-01-{i}.csv", n, line) for i in range(70) for n, line in ((1, "id,text"), (2, f"{i},hello"))]
+    write_upload_files(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"), f"{scratch}/landing")
+    store, log = ListStore(spark, f"{scratch}/lists"), StatusLog(spark, f"{scratch}/log")
+    found = jobs.ingest_upload_stream(spark, f"{scratch}/landing", store, log, f"{scratch}/out")
+    assert found.count() == found.select("file_name").distinct().count() == 70
+    assert spark.read.parquet(f"{scratch}/out/accepted").select("batch").distinct().count() == 1

@@ -162,7 +162,7 @@ def ingest_upload_stream(
     files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
-        .option("maxFilesPerTrigger", 64)
+        .option("maxBytesPerTrigger", BATCH_SIZE)
         .option("recursiveFileLookup", "true")
         .load(landing)
         .select(F.col("_metadata.file_path").alias("path"), "value")
@@ -175,6 +175,8 @@ def ingest_upload_stream(
         lines = batch.select(name.alias("file_name"), F.posexplode(F.split(body, "\n")).alias("i", "line")).select(
             "file_name", (F.col("i") + 1).cast("bigint").alias("line_no"), "line"
         )
+        # The files are read once, for both kinds of uploads.
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
         run = f"{out_dir}/batches/{batch_id}"
         for kind in ("train", "infer"):
             acc = ingest.ingest_uploads(spark, lines, kind, store, log, f"{run}/{kind}", f"{run}/{kind}/quarantine")
@@ -183,6 +185,7 @@ def ingest_upload_stream(
             if kind == "infer":
                 out = out.withColumn("label", F.lit(None).cast("int"))
             out.write.mode("overwrite").parquet(f"{out_dir}/accepted/batch={batch_id}/kind={kind}")
+        lines.unpersist()
 
     _run(files.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint"))
     schema = "list_key string, file_name string, rec_no bigint, id string, text string, label int, batch bigint, kind string"
