@@ -52,3 +52,17 @@ def test_many_uploads_make_one_batch(spark, scratch):
     found = jobs.ingest_upload_stream(spark, f"{scratch}/landing", store, log, f"{scratch}/out")
     assert found.count() == found.select("file_name").distinct().count() == 70
     assert spark.read.parquet(f"{scratch}/out/accepted").select("batch").distinct().count() == 1
+
+
+def test_fits_send_one_array_per_running_task(spark):
+    # Made-up messages for the test, in far more partitions than run at once.
+    rows = [("win a prize" if i % 2 else "lunch at noon", i % 2) for i in range(60)]
+    spread = spark.createDataFrame(rows, "text string, label int").repartition(30)
+    spark.sparkContext.setJobGroup("one-fit", "")
+    try:
+        M.fit(spread, M.Preset("small", 64, 3, 0.2))
+    finally:
+        spark.sparkContext._jsc.sc().clearJobGroup()
+    tracker = spark.sparkContext.statusTracker()
+    last = tracker.getJobInfo(max(tracker.getJobIdsForGroup("one-fit")))
+    assert max(tracker.getStageInfo(s).numTasks for s in last.stageIds) <= spark.sparkContext.defaultParallelism

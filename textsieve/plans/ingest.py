@@ -100,17 +100,16 @@ def _file_order(payloads: DataFrame) -> DataFrame:
 def read_upload_folder(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
     """Write labelled uploads as CSV files and read them back with Spark's CSV reader.
 
-    Files are grouped by header; each group is read with its own header and
+    Files are grouped by header into folders; each is read once, with its own header and
     schema (the dialect is declared, multi-line quoted fields allowed), so
     column order may differ between files. Returns every record as
     (id, text, label, reason); the reason is null where it can be trained on.
     """
     h = up.headers(lines).where(up.has_columns(["id", "text", "label"]))
-    h = h.select("file_name", F.array_join("header", "\u0000").alias("_layout"), "header")
+    h = h.select("file_name", F.md5(F.array_join("header", "\u0000")).alias("layout"), "header")
     # Only the distinct header layouts reach the driver; files are matched by a join.
-    layouts = h.select("_layout", "header").dropDuplicates(["_layout"]).collect()
-    labelled = lines.join(h.select("file_name"), "file_name", "left_semi")
-    up.write_upload_files(labelled, folder)
+    layouts = h.select("layout", "header").dropDuplicates(["layout"]).collect()
+    up.write_upload_files(lines.join(h.select("file_name", "layout"), "file_name"), folder, ["layout"])
     parts = []
     for g in layouts:
         names = list(g["header"])
@@ -124,13 +123,12 @@ def read_upload_folder(spark: SparkSession, lines: DataFrame, folder: str) -> Da
             .option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", "_corrupt")
             .option("encoding", "UTF-8")
-            .csv(folder)
+            .csv(f"{folder}/layout={g['layout']}")
         )
         pos = {n: i for i, n in reversed(list(enumerate(names)))}
-        files = h.where(F.col("_layout") == g["_layout"]).select("file_name")
         # The reader marks short and overlong records alike; only a short one lacks its last field.
         whole = F.col("_corrupt").isNull() | F.col(f"c{len(names) - 1}").isNotNull()
-        part = df.join(files, "file_name", "left_semi").select(
+        part = df.select(
             F.col(f"c{pos['id']}").alias("id"),
             F.col(f"c{pos['text']}").alias("text"),
             text_label(F.col(f"c{pos['label']}")).alias("label"),

@@ -18,6 +18,8 @@ each file's header maps names to positions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -237,15 +239,18 @@ def rejected_uploads(lines: DataFrame) -> DataFrame:
     return out.select("file_name", "line_no", "reason", "missing", "id", "text", "label")
 
 
-def write_upload_files(lines: DataFrame, folder: str) -> None:
-    """Write each upload as one text file (its lines joined by newlines) under ``folder/file_name=...``."""
+def write_upload_files(lines: DataFrame, folder: str, groups: Sequence[str] = ()) -> None:
+    """Write each upload as one text file (its lines joined by newlines) under ``folder/file_name=...``.
+
+    ``groups`` names columns, alike in all of a file's lines, that get a level of folders each above the files.
+    """
     (
-        lines.select("file_name", "line_no", "line")
+        lines.select(*groups, "file_name", "line_no", "line")
         .repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line")
+        .sortWithinPartitions(*groups, "file_name", "line_no")
+        .select(*groups, "file_name", "line")
         .write.mode("overwrite")
-        .partitionBy("file_name")
+        .partitionBy(*groups, "file_name")
         .text(folder)
     )
 
