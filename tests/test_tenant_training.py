@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from textsieve.operators import model as M
+from textsieve.operators.records import decode_payloads
 from textsieve.plans import training
 from textsieve.sources.lists import StatusLog
 
@@ -57,3 +58,15 @@ def test_weights_of_tenants_fitted_at_once(spark, scratch):
     for row in rows:
         _, w, intercept, _ = M.weight_row(row.tenant, M.load(row.model_dir), row.model_dir)
         assert row.w == pytest.approx(w) and row.intercept == pytest.approx(intercept)
+
+
+def test_a_small_table_is_decoded_by_all_cores(spark, scratch, monkeypatch):
+    seen = []
+
+    def decode(lists):
+        seen.append(lists.rdd.getNumPartitions())
+        return decode_payloads(lists)
+
+    monkeypatch.setattr(training, "decode_payloads", decode)
+    assert _train(spark, _tenants(spark, ["a"]).coalesce(1), scratch)["a:train"].ok
+    assert seen == [spark.sparkContext.defaultParallelism]

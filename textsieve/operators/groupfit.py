@@ -13,12 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from textsieve.operators.features import whitespace_stage
 
 MEMORY, TOLERANCE = 10, 1e-6
 #: What is kept of a group's model: an item per used bucket in ``buckets``, ``df`` and ``coefficients``, the scoring weight of
@@ -30,14 +25,6 @@ FITTED = (
 _Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def hashed_entries(records: DataFrame, num_features: int) -> DataFrame:
-    """``records`` with their text as ``indices`` and ``values`` of its hashed token counts."""
-    stages = [whitespace_stage(), Tokenizer(inputCol="clean_text", outputCol="tokens"), HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features)]
-    tf = F.unwrap_udt("tf")
-    kept = [c for c in records.columns if c != "text"]
-    return Pipeline(stages=stages).fit(records).transform(records).select(*kept, tf["indices"].alias("indices"), tf["values"].alias("values"))
-
-
 def _step(at: Callable[[float], tuple[float, float]], value: float, slope: float, step: float) -> float | None:
     """A step that meets the strong Wolfe conditions, or None. ``at`` gives value and slope after a step."""
 
