@@ -1,9 +1,15 @@
 """How work is spread: parts of tenants, micro-batches and partitions of fits."""
 
+import random
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from textsieve.operators import model as M
-from textsieve.plans import explanations, scoring
+from textsieve.operators import spreadfit
+from textsieve.plans import explanations, scoring, suspects
+from textsieve.session import new_work_dir
 from textsieve.streaming import jobs
 
 
@@ -66,3 +72,36 @@ def test_fits_send_one_array_per_running_task(spark):
     tracker = spark.sparkContext.statusTracker()
     last = tracker.getJobInfo(max(tracker.getJobIdsForGroup("one-fit")))
     assert max(tracker.getStageInfo(s).numTasks for s in last.stageIds) <= spark.sparkContext.defaultParallelism
+
+
+def _messages(spark, n):
+    """Made-up messages for the test; every fifth label is wrong, so that fits have an end."""
+    draw = random.Random(3)
+    rows = [(" ".join(draw.choice("abcdefgh" if i % 2 else "efghijkl") for _ in range(6)), i % 2 ^ (i % 5 == 0)) for i in range(n)]
+    return spark.createDataFrame(rows, "text string, label int").repartition(6)
+
+
+def test_large_fits_agree_with_mllib(spark, monkeypatch):
+    monkeypatch.setattr(spreadfit, "PART_ROWS", 50)
+    records, preset = _messages(spark, 300), M.Preset("small", 256, 30, 0.2)
+    one, other = (M.logistic_stage(fit(records, preset)) for fit in (M.fit, M.fit_large))
+    assert other.intercept == pytest.approx(one.intercept, abs=1e-5)
+    assert other.coefficients.toArray() == pytest.approx(one.coefficients.toArray(), abs=1e-5)
+
+
+def test_searching_labels_sends_no_gradient_to_the_driver(spark, monkeypatch):
+    sizes, minimise = [], spreadfit.minimise
+
+    def watched(objective, x, max_iter):
+        def seen(at):
+            value, gradient = objective(at)
+            sizes.append(np.count_nonzero(gradient))
+            return value, gradient
+
+        return minimise(seen, x, max_iter)
+
+    monkeypatch.setattr(spreadfit, "minimise", watched)
+    found = suspects.suspect_labels(_messages(spark, 200), new_work_dir(spark, "test-suspects"), M.Preset("small", 256, 2, 0.2))
+    assert found.where("prob is not null").count() == 200
+    # Twelve words have a bucket each; two steps have a few numbers.
+    assert len(sizes) >= 10 and max(sizes) <= 8

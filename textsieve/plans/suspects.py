@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +28,17 @@ def suspect_labels(records: DataFrame, work_dir: str, preset: M.Preset = M.FILES
     folded.drop("clean").write.parquet(f"{work_dir}/folds")
     rows = spark.read.parquet(f"{work_dir}/folds")
     counts = {(r.fold, r.label): r["count"] for r in rows.groupBy("fold", "label").count().collect()}
-    scored = rows.limit(0).withColumn("prob", F.lit(None).cast("double"))
-    for fold in sorted({f for f, _ in counts}):
+
+    def judge(fold: int) -> DataFrame:
         own = rows.where(F.col("fold") == fold)
         if {label for f, label in counts if f != fold} == {0, 1}:
-            found = M.score(M.fit(rows.where(F.col("fold") != fold), preset), own).select(*rows.columns, "prob")
-        else:
-            found = own.withColumn("prob", F.lit(None).cast("double"))
-        scored = scored.unionByName(found)
+            return M.score(M.fit_large(rows.where(F.col("fold") != fold), preset), own).select(*rows.columns, "prob")
+        return own.withColumn("prob", F.lit(None).cast("double"))
+
+    scored = rows.limit(0).withColumn("prob", F.lit(None).cast("double"))
+    with ThreadPoolExecutor(FOLDS) as pool:
+        for found in pool.map(judge, sorted({f for f, _ in counts})):
+            scored = scored.unionByName(found)
     scored.write.parquet(f"{work_dir}/scored")
     scored = spark.read.parquet(f"{work_dir}/scored")
     means = {r.label: r.mean for r in scored.groupBy("label").agg(F.avg("prob").alias("mean")).collect()}
